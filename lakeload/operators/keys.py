@@ -83,3 +83,25 @@ def ntile_by_position(position: Column, total: Column, groups: int) -> Column:
         .otherwise(r + F.floor((position - big - 1) / q) + 1)
         .cast("int")
     )
+
+
+def append_with_keys(
+    spark,
+    table: str,
+    batch: DataFrame,
+    key: str,
+    order_by: Sequence[str | Column],
+) -> DataFrame:
+    """Append ``batch`` to ``table``, numbering new rows after the largest key.
+
+    New rows get ``M+1, M+2, ...`` in ``order_by`` order, where ``M`` is the
+    table's largest key (0 when empty).  Existing files are not rewritten:
+    the batch is added as new files.  Assumes a single writer at a time.
+    """
+    target = spark.table(table)
+    largest = target.agg(F.max(key)).first()[0]
+    start = (largest or 0) + 1
+    keyed = assign_surrogate_keys(batch, key, order_by, start=start)
+    keyed.select(*target.columns).write.insertInto(table)
+    spark.sql(f"REFRESH TABLE {table}")
+    return spark.table(table)

@@ -103,3 +103,34 @@ def well_formed_distinct(lines: DataFrame, spec: TableSpec, fmt: TextFormat = Te
     classified = classify_lines(lines.withColumn("table_name", F.lit(spec.name)), {spec.name: spec}, fmt)
     good = classified.where(F.col("reason").isNull()).select("line").distinct()
     return typed_lines(good, spec, fmt)
+
+
+def register_landed_tables(
+    spark,
+    database: str,
+    specs: Mapping[str, TableSpec],
+    folders: Mapping[str, str],
+    fmt: TextFormat = TextFormat(mode="plain"),
+) -> DataFrame:
+    """Register each folder of landed lines as a typed table and report it.
+
+    One row per table: ``lines`` the table returns (every landed line,
+    blank and repeated ones included) and ``null_keys`` among them.
+    """
+    from lakeload.sources import catalog
+
+    parts = []
+    for name, spec in specs.items():
+        table = catalog.external_table(
+            spark, database, name, spec.lake_schema(), folders[name], fmt, versioned=False
+        )
+        key = spec.primary_key or spec.column_names[0]
+        parts.append(
+            table.agg(
+                F.count(F.lit(1)).alias("lines"), F.count_if(F.col(key).isNull()).alias("null_keys")
+            ).select(F.lit(name).alias("table_name"), "lines", "null_keys")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -109,6 +109,7 @@ def external_table(
     root: str,
     fmt: TextFormat = TextFormat(),
     database_location: str | None = None,
+    versioned: bool = True,
 ) -> DataFrame:
     """Register the current snapshot under ``root`` as table ``database.name``.
 
@@ -116,10 +117,14 @@ def external_table(
     and makes the database current.  Raises if ``name`` is already
     registered over another root or with another schema or format.  After a
     new snapshot it moves the table to it and refreshes cached listings.
+    With ``versioned=False`` ``root`` is itself the folder of lines, as the
+    legacy import tool leaves it; files are read in place, never copied.
     Returns the table.
     """
-    ensure_database(spark, database, database_location or f"{root.rstrip('/')}/_database")
-    snapshot = delimited.current_snapshot(spark, root)
+    ensure_database(
+        spark, database, database_location or f"{root.rstrip('/')}_{database}_catalog"
+    )
+    snapshot = delimited.current_snapshot(spark, root) if versioned else root
     raw = f"{_quote(database)}.{_quote(name + RAW_SUFFIX)}"
     view = f"{_quote(database)}.{_quote(name)}"
     props = {
@@ -129,7 +134,7 @@ def external_table(
             str(ord(ch)) for ch in fmt.delimiter + fmt.escape + fmt.null_string
         ),
     }
-    if spark.catalog.tableExists(name + RAW_SUFFIX, database):
+    if spark.catalog.tableExists(f"{database}.{name}{RAW_SUFFIX}"):
         have = _properties(spark, raw)
         for key, want in props.items():
             if have.get(key) != want:
@@ -141,7 +146,7 @@ def external_table(
             spark.sql(f"ALTER TABLE {raw} SET LOCATION '{snapshot}'")
         spark.sql(f"REFRESH TABLE {raw}")
     else:
-        if spark.catalog.tableExists(name, database):
+        if spark.catalog.tableExists(f"{database}.{name}"):
             raise ValueError(f"table {database}.{name} exists and is not a landed table")
         prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
         spark.sql(

@@ -45,9 +45,15 @@ def has_snapshot(spark: SparkSession, root: str) -> bool:
 def register_table(spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Register (or move) table ``database.name`` over the folder ``path``."""
     q = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {q}")
     else:
         spark.sql(f"CREATE TABLE {q} USING {fmt} LOCATION '{path}'")
     return spark.table(q)
+
+
+def ensure_table(spark: SparkSession, table: str, ddl: str, location: str, fmt: str = "parquet") -> DataFrame:
+    """Create ``table`` with the declared columns at ``location`` if absent."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING {fmt} LOCATION '{location}'")
+    return spark.table(table)
