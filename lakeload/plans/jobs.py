@@ -28,6 +28,7 @@ from lakeload.operators import (
     importlog,
     keys,
     landed,
+    models,
     reconcile,
     retail,
     sketches,
@@ -528,3 +529,23 @@ def approx_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(load(spark, data_dir, "receipt_lines"), "product_id", 0.01)
+
+
+# ------------------------------------------------------------- learned
+
+
+def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category predicted from name and description for every product."""
+    return models.predict_product_category(load(spark, data_dir, "products"))
+
+
+def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded revenue forecast for the four weeks after the last sale day."""
+    return models.forecast_daily_revenue(load(spark, data_dir, "receipts"))
+
+
+def receipt_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts whose total is abnormal for the shopper or the basket."""
+    return models.receipt_amount_anomalies(
+        load(spark, data_dir, "receipts"), load(spark, data_dir, "receipt_lines")
+    )
