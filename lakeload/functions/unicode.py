@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -43,7 +44,7 @@ def _text_udf(accent_blind: bool):
 
         return values.map(key, na_action="ignore")
 
-    return pandas_udf(key_batch, "string")
+    return pandas_udf(key_batch, T.StringType())
 
 
 _fold_udf = _text_udf(accent_blind=True)

@@ -66,9 +66,12 @@ def fit_category_model(labelled: DataFrame) -> PipelineModel:
 
 
 def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Predict with the fitted stages; the label indexer is left out so rows
+    without a label (the ones to predict) are kept."""
     labels = next(st.labels for st in model.stages if isinstance(st, StringIndexerModel))
+    scoring = PipelineModel([st for st in model.stages if not isinstance(st, StringIndexerModel)])
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    return to_label.transform(model.transform(rows))
+    return to_label.transform(scoring.transform(rows))
 
 
 def predict_product_category(products: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ def predict_product_category(products: DataFrame) -> DataFrame:
     """
     rows = _product_text(products)
     model = fit_category_model(rows.where(F.col("label").isNotNull()))
-    return _predict(model, rows.withColumn("label", F.lit(None).cast("string"))).select(
+    return _predict(model, rows).select(
         "product_id", "predicted_category"
     )
 
