@@ -173,3 +173,48 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def reconcile_column_checksums(
+    sources: Mapping[str, DataFrame], landed: DataFrame, fmt: TextFormat = PLAIN
+) -> DataFrame:
+    """Per table and column: value counts and hash sums on both sides.
+
+    The source side is each field exactly as the writer renders it; the
+    landed side is the raw field at the same position of each landed line.
+    When a table's checksum differs, this shows which columns drifted (a
+    comma inside a value shifts every later column).  Extra landed fields
+    beyond the layout are not compared.
+    """
+    parts = []
+    for name, df in sources.items():
+        names = [f.name for f in df.schema.fields]
+        fields = F.array(*[tx.field_text(f.name, f.dataType, fmt) for f in df.schema.fields])
+        src = (
+            df.select(F.posexplode(fields).alias("pos", "v"))
+            .groupBy("pos")
+            .agg(F.count("v").alias("source_values"), F.sum(line_hash("v")).alias("source_checksum"))
+        )
+        dst = (
+            landed.where(F.col("table_name") == name)
+            .select(F.posexplode(tx.split_fields("line", fmt)).alias("pos", "v"))
+            .where(F.col("pos") < len(names))
+            .groupBy("pos")
+            .agg(F.count("v").alias("landed_values"), F.sum(line_hash("v")).alias("landed_checksum"))
+        )
+        zero = F.lit(0).cast("decimal(38,0)")
+        parts.append(
+            src.join(dst, "pos", "left").select(
+                F.lit(name).alias("table_name"),
+                F.element_at(F.array(*[F.lit(n) for n in names]), F.col("pos") + 1).alias("column_name"),
+                F.col("source_values").cast("long").alias("source_values"),
+                F.coalesce("landed_values", F.lit(0)).cast("long").alias("landed_values"),
+                F.coalesce("source_checksum", zero).cast("decimal(38,0)").alias("source_checksum"),
+                F.coalesce("landed_checksum", zero).cast("decimal(38,0)").alias("landed_checksum"),
+            )
+        )
+    return _union(parts).withColumn(
+        "same",
+        (F.col("source_values") == F.col("landed_values"))
+        & (F.col("source_checksum") == F.col("landed_checksum")),
+    )

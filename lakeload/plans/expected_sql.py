@@ -602,3 +602,53 @@ w AS (
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, table_name, error_lines, failed_runs
 FROM w WHERE error_lines > 0 OR failed_runs > 0
 """
+
+_PLAIN_FIELDS = {
+    "shoppers": (
+        f"[CAST(shopper_id AS VARCHAR), coalesce({_clean('last_name')}, {NULL_TOKEN}), "
+        f"coalesce({_clean('first_name')}, {NULL_TOKEN}), coalesce({_clean('email')}, {NULL_TOKEN}), "
+        f"coalesce(strftime(signup_date, '%Y-%m-%d'), {NULL_TOKEN})]",
+        ["shopper_id", "last_name", "first_name", "email", "signup_date"],
+    ),
+    "products": (
+        f"[CAST(product_id AS VARCHAR), coalesce({_clean('name')}, {NULL_TOKEN}), "
+        f"coalesce({_clean('description')}, {NULL_TOKEN}), coalesce(CAST(price AS VARCHAR), {NULL_TOKEN}), "
+        f"coalesce({_clean('category')}, {NULL_TOKEN})]",
+        ["product_id", "name", "description", "price", "category"],
+    ),
+    "receipts": (
+        f"[CAST(receipt_id AS VARCHAR), coalesce(CAST(shopper_id AS VARCHAR), {NULL_TOKEN}), "
+        f"coalesce(strftime(sold_at, '%Y-%m-%d %H:%M:%S'), {NULL_TOKEN}), "
+        f"coalesce(CAST(total_amount AS VARCHAR), {NULL_TOKEN})]",
+        ["receipt_id", "shopper_id", "sold_at", "total_amount"],
+    ),
+}
+
+
+def _column_sums(t: str) -> str:
+    fields, names = _PLAIN_FIELDS[t]
+    name_list = "[" + ", ".join(f"'{n}'" for n in names) + "]"
+    return f"""
+SELECT '{t}' AS table_name, {name_list}[s.i] AS column_name, s.n AS source_values,
+       coalesce(l.n, 0) AS landed_values, s.h AS source_checksum, coalesce(l.h, 0) AS landed_checksum
+FROM (SELECT i, count(*) AS n, CAST(sum(CAST(('0x' || substr(md5(f[i]), 1, 15))::BIGINT AS DECIMAL(38,0))) AS DECIMAL(38,0)) AS h
+      FROM (SELECT {fields} AS f FROM {t}), range(1, {len(names)} + 1) AS r(i) GROUP BY i) s
+LEFT JOIN (SELECT i, count(*) AS n, CAST(sum(CAST(('0x' || substr(md5(f[i]), 1, 15))::BIGINT AS DECIMAL(38,0))) AS DECIMAL(38,0)) AS h
+      FROM {_fields(t)}, range(1, least(len(f), {len(names)}) + 1) AS r(i) GROUP BY i) l ON l.i = s.i
+"""
+
+
+RECONCILE_COLUMN_CHECKSUMS_SQL = (
+    "SELECT *, source_values = landed_values AND source_checksum = landed_checksum AS same FROM ("
+    + _union([_column_sums(t) for t in ("shoppers", "products", "receipts")])
+    + ")"
+)
+
+QUARANTINE_REPORT_SQL = (
+    "SELECT table_name, count(*) FILTER (WHERE reason IS NULL) AS good_lines, "
+    "count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines FROM ("
+    + _union(
+        [f"SELECT table_name, {_reason(t)} AS reason FROM {_fields(t)}" for t in ("shoppers", "products", "receipts")]
+    )
+    + ") GROUP BY table_name"
+)

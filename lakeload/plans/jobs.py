@@ -414,6 +414,11 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_rows(expected, landed_lines(spark, data_dir, "receipts"))
 
 
+def reconcile_column_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of each landed table differ from the source."""
+    return reconcile.reconcile_column_checksums(_plain_sources(spark, data_dir), landed_lines(spark, data_dir))
+
+
 def approx_landed_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = delimited.render_lines(_plain_sources(spark, data_dir)["receipts"], PLAIN)
     return reconcile.estimate_mismatch_rate(expected, landed_lines(spark, data_dir, "receipts"))

@@ -23,7 +23,8 @@ JOBS = [
     "failed_imports_to_retry", "parse_import_log_counts", "daily_revenue",
     "monthly_revenue_by_category", "top_products_by_revenue", "shopper_lifetime_value",
     "basket_size_distribution", "repeat_purchase_rate", "signup_cohort_retention", "rfm_scores",
-    "receipt_total_mismatch", "product_pair_cooccurrence",
+    "receipt_total_mismatch", "product_pair_cooccurrence", "reconcile_column_checksums",
+    "quarantine_report",
 ]
 
 
