@@ -110,8 +110,8 @@ def estimate_mismatch_rate(
     """Estimate the share of source lines found in no landed line.
 
     A Bernoulli sample of about ``sample_rows`` source lines is checked
-    against the landed lines.  The sample has a fixed size bound, so it is
-    broadcast and the landed side is only scanned, never shuffled.  With the
+    against the landed lines by 60-bit line hashes, a few hundred kilobytes
+    whatever the table size.  With the
     default size the estimate is within 0.005 of the exact rate with 95%
     probability whatever the rate; small tables are checked whole.
     """
@@ -120,8 +120,9 @@ def estimate_mismatch_rate(
     sample = expected_lines.select(line_hash("line").alias("h"))
     if fraction < 1.0:
         sample = sample.sample(fraction=fraction, seed=seed)
-    # Fixed-width hashes of a bounded sample: safe to broadcast.
-    wanted = F.broadcast(sample.distinct())
+    # Fixed-width hashes of the sample; adaptive execution broadcasts them
+    # once it has measured them small, so the landed side is not shuffled.
+    wanted = sample.distinct()
     found = (
         landed_lines.select(line_hash("line").alias("h"))
         .join(wanted, "h", "left_semi")
