@@ -14,9 +14,11 @@ applied yields the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.operators.keys import next_in_order
+
 IMAGE = ("shopper_id", "sold_at", "total_amount")
 
 
@@ -71,18 +73,18 @@ def change_history(changes: DataFrame, key: str = "receipt_id") -> DataFrame:
     """Versions of each key from inserts and updates, with validity intervals.
 
     ``valid_to`` is the commit time of the key's next change of any kind,
-    NULL for the current version.
+    NULL for the current version.  The next change is found by position in
+    the global order, so a key with a huge share of all changes is still
+    spread over many tasks.
     """
-    w = Window.partitionBy(key).orderBy("committed_at", "change_id")
     return (
-        distinct_changes(changes)
-        .withColumn("valid_to", F.lead("committed_at").over(w))
+        next_in_order(distinct_changes(changes), key, ["committed_at", "change_id"], ["committed_at"])
         .where(F.col("op").isin("I", "U"))
         .select(
             key,
             "change_id",
             F.col("committed_at").alias("valid_from"),
-            "valid_to",
+            F.col("next_committed_at").alias("valid_to"),
             *IMAGE,
         )
     )

@@ -105,3 +105,35 @@ def append_with_keys(
     keyed.select(*target.columns).write.insertInto(table)
     spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table)
+
+
+def next_in_order(
+    df: DataFrame,
+    group: str,
+    order_by: Sequence[str],
+    take: Sequence[str],
+    prefix: str = "next_",
+) -> DataFrame:
+    """Add, per row, columns ``take`` of the next row of its group in order.
+
+    The same answer as ``lead`` over a window partitioned by ``group``, but
+    without gathering a group into one task: rows get consecutive positions
+    in the global order (group, then ``order_by``), and each row is joined
+    to the row at the next position, a join on a unique key that spreads
+    evenly whatever the group sizes.  The next row counts only if it is in
+    the same group; otherwise the added columns are NULL.
+    """
+    numbered = assign_surrogate_keys(df, "_pos", [group, *order_by])
+    following = numbered.select(
+        (F.col("_pos") - 1).alias("_pos"),
+        F.col(group).alias("_next_group"),
+        *[F.col(c).alias(prefix + c) for c in take],
+    )
+    same = F.col("_next_group").eqNullSafe(F.col(group))
+    return (
+        numbered.join(following, "_pos", "left")
+        .select(
+            *[F.col(c) for c in df.columns],
+            *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in take],
+        )
+    )

@@ -46,3 +46,20 @@ def test_ntile_by_position_matches_sql_ntile(spark, n):
     got = df.select("pos", ntile_by_position(F.col("pos"), F.lit(n), 5).alias("b"))
     want = df.select("pos", F.ntile(5).over(Window.orderBy("pos")).alias("b"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_next_in_order_matches_window_lead_with_hot_group(spark):
+    rnd = random.Random(11)
+    # One group holds a third of the rows; order ties are broken by id.
+    rows = [(i, 1 if i % 3 == 0 else rnd.randint(2, 40), rnd.randint(0, 20)) for i in range(600)]
+    rows += [(1000, None, 1), (1001, None, 2)]
+    df = spark.createDataFrame(rows, "id long, g long, t int").repartition(7)
+    from lakeload.operators.keys import next_in_order
+
+    got = next_in_order(df, "g", ["t", "id"], ["t", "id"])
+    want = df.select(
+        "id", "g", "t",
+        F.lead("t").over(Window.partitionBy("g").orderBy("t", "id")).alias("next_t"),
+        F.lead("id").over(Window.partitionBy("g").orderBy("t", "id")).alias("next_id"),
+    )
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

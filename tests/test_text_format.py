@@ -95,3 +95,31 @@ def test_datetime_text_ignores_session_zone(spark):
         assert df.select(tx.datetime_text("t")).first()[0] == "2023-03-26 02:30:00"
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+# Text drawn from the characters the format treats specially, plus ordinary
+# and non-ASCII letters.
+_TEXT = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list(",\\N\n\r\x01 aé日\"")), max_size=12),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(_TEXT, _TEXT), min_size=1, max_size=8))
+def test_escaped_round_trip_property(spark, pairs):
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    df = spark.createDataFrame(pairs, schema)
+    back = df.select(tx.render_line(schema, ESCAPED).alias("line")).select(
+        *tx.typed_fields(tx.split_fields("line"), schema)
+    )
+
+    def clean(v):
+        return None if v is None else v.replace("\n", "").replace("\r", "").replace("\x01", "")
+
+    got = sorted((tuple(r) for r in back.collect()), key=repr)
+    want = sorted(((clean(a), clean(b)) for a, b in pairs), key=repr)
+    assert got == want
