@@ -312,10 +312,12 @@ def quarantine_bad_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame
     """
     root = job_folder(spark, "quarantine_bad_landed_lines", data_dir)
     specs = source_specs(spark, data_dir)
-    classified = landed.classify_lines(landed_lines(spark, data_dir), specs).checkpoint()
     for name in LANDED_TABLES:
-        good = classified.where((F.col("table_name") == name) & F.col("reason").isNull())
+        # Each table's pass reads only its own lines: the filter reaches the scan.
+        lines = landed.classify_lines(landed_lines(spark, data_dir, name), {name: specs[name]})
+        good = lines.where(F.col("reason").isNull())
         lake.write_version(landed.typed_lines(good, specs[name], keep=("file_path", "line_no")), f"{root}/{name}")
+    classified = landed.classify_lines(landed_lines(spark, data_dir), specs)
     bad = classified.where(F.col("reason").isNotNull()).select(
         "table_name", "file_path", "line_no", "line", "reason"
     )
