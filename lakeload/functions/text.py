@@ -145,9 +145,14 @@ def decode_null(raw, fmt: TextFormat = TextFormat()) -> Column:
 
 
 def unescape(c, fmt: TextFormat = TextFormat()) -> Column:
-    """Remove each escape character and keep the character it protects."""
+    """Remove each escape character and keep the character it protects.
+
+    Fields without the escape character, nearly all of them, skip the
+    regular expression.
+    """
+    c = _col(c)
     e = re.escape(fmt.escape)
-    return F.regexp_replace(_col(c), f"(?s){e}(.)", "$1")
+    return F.when(F.instr(c, fmt.escape) > 0, F.regexp_replace(c, f"(?s){e}(.)", "$1")).otherwise(c)
 
 
 def decode_field(raw, fmt: TextFormat = TextFormat()) -> Column:
@@ -186,6 +191,16 @@ def parses_as(raw, dtype: T.DataType, fmt: TextFormat = TextFormat()) -> Column:
     return (raw == F.lit(fmt.null_string)) | lenient_value(raw, dtype).isNotNull()
 
 
+def decoded_fields(fields, schema: T.StructType, fmt: TextFormat = TextFormat()) -> list[Column]:
+    """Field ``i`` of a field array decoded as text, named after column ``i``."""
+    return [decode_field(field_at(fields, i), fmt).alias(f.name) for i, f in enumerate(schema.fields)]
+
+
+def typed_from_text(schema: T.StructType) -> list[Column]:
+    """Cast decoded text columns (named as ``schema``) leniently to their types."""
+    return [lenient_value(f.name, f.dataType).alias(f.name) for f in schema.fields]
+
+
 def typed_fields(fields, schema: T.StructType, fmt: TextFormat = TextFormat()) -> list[Column]:
     """Bind a field array to ``schema`` by position, casting leniently.
 

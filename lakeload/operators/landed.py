@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions import text as tx
+from lakeload.operators.transforms import lenient_typed, with_split
 from lakeload.spec import TableSpec, TextFormat
 
 
@@ -35,9 +36,17 @@ def preview_landed(landed: DataFrame, n: int = 5, fmt: TextFormat = TextFormat()
     Each table's preview is a top-n (each task keeps its best ``n``), so
     no table is gathered into one task.
     """
-    keyed = landed.select(
-        "table_name", first_field_key("line", fmt).alias("key"), "file_path", "line_no", "line"
-    ).where(F.col("key").isNotNull())
+    keyed = (
+        with_split(landed, fmt)
+        .select(
+            "table_name",
+            tx.parse_integer(tx.field_at("_f", 0), T.LongType()).alias("key"),
+            "file_path",
+            "line_no",
+            "line",
+        )
+        .where(F.col("key").isNotNull())
+    )
     tables = [r[0] for r in landed.select("table_name").distinct().collect()]
     parts = [
         keyed.where(F.col("table_name") == t).orderBy("key", "file_path", "line_no").limit(n)
@@ -54,12 +63,13 @@ def classify_lines(
 ) -> DataFrame:
     """Add ``reason`` to each landed line: NULL when good, else why it is bad.
 
+    The raw fields are kept as ``_f`` so later steps reuse them.
+
     field_count: not exactly the table's column count; bad_key: the key
     field is the NULL token or not an integer; bad_value: another non-NULL
     field does not parse as its lake type.  Tables without a spec are
     reported as ``unknown_table``.
     """
-    fields = tx.split_fields("line", fmt)
     reason = F.lit("unknown_table")
     for name in sorted(specs, reverse=True):
         spec = specs[name]
@@ -81,16 +91,19 @@ def classify_lines(
             .when(~values_ok, "bad_value")
         )
         reason = F.when(F.col("table_name") == name, table_reason).otherwise(reason)
-    return landed.withColumn("_f", fields).withColumn("reason", reason).drop("_f")
+    split = landed if "_f" in landed.columns else with_split(landed, fmt)
+    return split.withColumn("reason", reason)
 
 
 def typed_lines(
     lines: DataFrame, spec: TableSpec, fmt: TextFormat = TextFormat(), keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Lines of one table typed by its lake schema (lenient)."""
-    return lines.select(*keep, tx.split_fields("line", fmt).alias("_f")).select(
-        *keep, *tx.typed_fields("_f", spec.lake_schema(), fmt)
-    )
+    """Lines of one table typed by its lake schema (lenient).
+
+    Reuses the raw fields in ``_f`` when an earlier step split the lines.
+    """
+    split = lines if "_f" in lines.columns else with_split(lines, fmt)
+    return lenient_typed(split, "_f", spec.lake_schema(), keep, fmt)
 
 
 def well_formed_distinct(lines: DataFrame, spec: TableSpec, fmt: TextFormat = TextFormat()) -> DataFrame:
@@ -101,7 +114,7 @@ def well_formed_distinct(lines: DataFrame, spec: TableSpec, fmt: TextFormat = Te
     text appears once, so re-landed copies collapse.
     """
     classified = classify_lines(lines.withColumn("table_name", F.lit(spec.name)), {spec.name: spec}, fmt)
-    good = classified.where(F.col("reason").isNull()).select("line").distinct()
+    good = classified.where(F.col("reason").isNull()).select("line", "_f").dropDuplicates(["line"])
     return typed_lines(good, spec, fmt)
 
 

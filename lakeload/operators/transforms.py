@@ -82,6 +82,19 @@ def encode_nulls(
     return df.withColumns(out)
 
 
+def with_split(
+    lines: DataFrame, fmt: TextFormat = TextFormat(), line_col: str = "line", out: str = "_f"
+) -> DataFrame:
+    """Add each line's raw fields as column ``out``, computed once per line.
+
+    The split is produced through a one-element generator.  Filters on
+    values derived from the fields then stay above it; a plain projection
+    would let the optimizer push such a filter below it and repeat the
+    regular-expression split once per reference in the predicate.
+    """
+    return lines.select("*", F.explode(F.array(tx.split_fields(line_col, fmt))).alias(out))
+
+
 def split_landed_lines(
     lines: DataFrame, fmt: TextFormat = TextFormat(), line_col: str = "line", out: str = "fields"
 ) -> DataFrame:
@@ -117,6 +130,23 @@ def decode_nulls(
     )
 
 
+def lenient_typed(
+    lines: DataFrame,
+    fields: str,
+    schema: T.StructType,
+    keep: Sequence[str] = (),
+    fmt: TextFormat = TextFormat(),
+) -> DataFrame:
+    """Bind the field array ``fields`` to ``schema``, casting leniently.
+
+    Two projections: each field is decoded once, then cast; a single
+    projection would decode a field once per reference in its cast.
+    """
+    return lines.select(*keep, *tx.decoded_fields(fields, schema, fmt)).select(
+        *keep, *tx.typed_from_text(schema)
+    )
+
+
 def lenient_cast(
     lines: DataFrame,
     schema: T.StructType,
@@ -125,6 +155,5 @@ def lenient_cast(
     line_col: str = "line",
 ) -> DataFrame:
     """Type each line by ``schema``; bad or missing values become NULL."""
-    return lines.select(*keys, tx.split_fields(line_col, fmt).alias("_f")).select(
-        *keys, *tx.typed_fields("_f", schema, fmt)
-    )
+    split = lines.select(*keys, tx.split_fields(line_col, fmt).alias("_f"))
+    return lenient_typed(split, "_f", schema, keys, fmt)

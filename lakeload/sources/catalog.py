@@ -50,9 +50,13 @@ def typed_view_sql(raw_table: str, schema: T.StructType, fmt: TextFormat) -> str
     )
     unescape = _raw("(?s)" + re.escape(fmt.escape) + "(.)")
     decoded = [
-        f"regexp_replace(nullif(get(_f, {i}), {_raw(fmt.null_string)}), {unescape}, '$1') AS _d{i}"
+        f"CASE WHEN instr(_r{i}, {_raw(fmt.escape)}) > 0 THEN regexp_replace(_r{i}, {unescape}, '$1') "
+        f"ELSE _r{i} END AS _d{i}"
         for i in range(len(schema.fields))
     ]
+    raw_fields = [
+        f"nullif(get(_f, {i}), {_raw(fmt.null_string)}) AS _r{i}" for i in range(len(schema.fields))
+    ]
     typed = []
     for i, f in enumerate(schema.fields):
         d = f"_d{i}"
@@ -68,7 +72,8 @@ def typed_view_sql(raw_table: str, schema: T.StructType, fmt: TextFormat) -> str
         typed.append(f"{expr} AS {_quote(f.name)}")
     return (
         f"SELECT {', '.join(typed)} FROM "
-        f"(SELECT {', '.join(decoded)} FROM (SELECT {split} AS _f FROM {raw_table}))"
+        f"(SELECT {', '.join(decoded)} FROM (SELECT {', '.join(raw_fields)} FROM "
+        f"(SELECT {split} AS _f FROM {raw_table})))"
     )
 
 

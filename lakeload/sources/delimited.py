@@ -89,10 +89,9 @@ def scan_lines(
     become NULL, so no line is dropped or fails.  ``keep`` names columns of
     ``lines`` to carry along (such as a file name and line number).
     """
-    fields = tx.split_fields(line_col, fmt)
-    return lines.select(*keep, fields.alias("_fields")).select(
-        *keep, *tx.typed_fields("_fields", schema, fmt)
-    )
+    fields = lines.select(*keep, tx.split_fields(line_col, fmt).alias("_fields"))
+    decoded = fields.select(*keep, *tx.decoded_fields("_fields", schema, fmt))
+    return decoded.select(*keep, *tx.typed_from_text(schema))
 
 
 def delimited_scan(
