@@ -242,15 +242,15 @@ def lake_schema_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_receipts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land receipts in one folder per sale month; rows per partition."""
+    """Land receipts in one folder per sale month; rows per partition.
+
+    Reading one month back reads only its folder (partition pruning).
+    """
     root = job_folder(spark, "land_receipts_by_month", data_dir)
-    receipts = _receipts_text(load(spark, data_dir, "receipts"))
-    lines = receipts.select(
-        tx.render_line(receipts.schema, ESCAPED).alias("value"),
-        F.substring("sold_at", 1, 7).alias("sale_month"),
+    receipts = _receipts_text(load(spark, data_dir, "receipts")).withColumn(
+        "sale_month", F.substring("sold_at", 1, 7)
     )
-    path = storage.new_version_path(root)
-    lines.write.mode("errorifexists").partitionBy("sale_month").text(path)
+    path = delimited.partitioned_snapshot(receipts, root, "sale_month", "receipt_id", ESCAPED)
     back = spark.read.schema("value string, sale_month string").text(path)
     return back.groupBy("sale_month").agg(F.count(F.lit(1)).alias("rows"))
 

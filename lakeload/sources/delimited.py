@@ -63,6 +63,36 @@ def snapshot_overwrite(
     return SnapshotResult(path=path, rows=int(obs.get["rows"]))
 
 
+def partitioned_snapshot(
+    df: DataFrame,
+    root: str,
+    partition_col: str,
+    order_col: str,
+    fmt: TextFormat = TextFormat(),
+) -> str:
+    """Land ``df`` as a new snapshot with one folder per ``partition_col`` value.
+
+    Rows are range-partitioned on (``partition_col``, ``order_col``) first,
+    so each task writes a contiguous slice: a large partition value is
+    spread over several tasks, and no task writes a small file for every
+    value.  NULL values go to Spark's default partition folder.  The
+    partition column is not repeated inside the lines.
+    """
+    content = df.drop(partition_col)
+    lines = df.select(
+        tx.render_line(content.schema, fmt).alias("value"), F.col(partition_col), F.col(order_col)
+    )
+    path = storage.new_version_path(root)
+    (
+        lines.repartitionByRange(partition_col, order_col)
+        .drop(order_col)
+        .write.mode("errorifexists")
+        .partitionBy(partition_col)
+        .text(path)
+    )
+    return path
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str:
     """The folder of the current snapshot under ``root``; raises if none."""
     path = storage.current_version(spark, root)
