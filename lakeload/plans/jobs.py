@@ -372,26 +372,32 @@ def check_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every column the source declares NOT NULL, zeros included."""
     return constraints.check_not_null(source_tables(spark, data_dir), source_specs(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose non-NULL foreign key has no parent, for every declared foreign key."""
     return constraints.check_foreign_keys(source_tables(spark, data_dir), source_specs(spark, data_dir))
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per declared column, non-NULL values that break the declared source type."""
     return constraints.check_domains(source_tables(spark, data_dir), source_specs(spark, data_dir))
 
 
 def constraint_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts for every declared primary, unique, foreign and NOT NULL constraint."""
     return constraints.constraint_report(source_tables(spark, data_dir), source_specs(spark, data_dir))
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, exact distinct values and text lengths of every declared column."""
     return constraints.profile_columns(source_tables(spark, data_dir), source_specs(spark, data_dir))
 
 
 def shopper_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shopper accounts of one person: components linked by email or name and sign-up date."""
     return identity.duplicate_clusters(load(spark, data_dir, "shoppers"))
 
 
@@ -404,14 +410,17 @@ def _plain_sources(spark, data_dir) -> dict[str, DataFrame]:
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows against landed lines per table, blank and repeated lines included."""
     return reconcile.reconcile_counts(_plain_sources(spark, data_dir), landed_lines(spark, data_dir))
 
 
 def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and order-free sums of line hashes, source against landed copy."""
     return reconcile.reconcile_checksums(_plain_sources(spark, data_dir), landed_lines(spark, data_dir))
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt lines whose number of copies differs between source and landed copy."""
     expected = delimited.render_lines(_plain_sources(spark, data_dir)["receipts"], PLAIN)
     return reconcile.reconcile_rows(expected, landed_lines(spark, data_dir, "receipts"))
 
@@ -422,11 +431,13 @@ def reconcile_column_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_landed_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled estimate of the share of receipts missing or altered in the landed copy."""
     expected = delimited.render_lines(_plain_sources(spark, data_dir)["receipts"], PLAIN)
     return reconcile.estimate_mismatch_rate(expected, landed_lines(spark, data_dir, "receipts"))
 
 
 def audit_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines per table and field count, and those with an unparsable value."""
     specs = source_specs(spark, data_dir)
     return reconcile.audit_structure(
         landed_lines(spark, data_dir), {t: specs[t] for t in LANDED_TABLES}
@@ -453,16 +464,19 @@ def apply_receipt_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts inserted, deleted or updated by the change feed, old against new snapshot."""
     old = load(spark, data_dir, "receipts")
     new = changes.apply_changes(old, load(spark, data_dir, "receipt_changes"))
     return changes.snapshot_diff(old, new)
 
 
 def receipt_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each receipt from the change feed with their validity intervals."""
     return changes.change_history(load(spark, data_dir, "receipt_changes"))
 
 
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commit day: changes, changes over an hour late, and the largest delay."""
     return changes.late_change_report(load(spark, data_dir, "receipt_changes"))
 
 
@@ -470,14 +484,17 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per import run: table, first and last log time, final status and first error."""
     return importlog.run_status(load(spark, data_dir, "import_log"))
 
 
 def failed_imports_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables whose most recent finished import failed, to re-import only those."""
     return importlog.tables_to_retry(load(spark, data_dir, "import_log"))
 
 
 def parse_import_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, seconds and megabytes that each import run reports."""
     return importlog.import_volumes(load(spark, data_dir, "import_log"))
 
 
@@ -485,56 +502,69 @@ def parse_import_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale date: receipts, recorded revenue and distinct shoppers."""
     return retail.daily_revenue(load(spark, data_dir, "receipts"))
 
 
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line revenue, units and lines per sale month and product category."""
     return retail.monthly_revenue_by_category(
         load(spark, data_dir, "receipt_lines"), load(spark, data_dir, "receipts"), load(spark, data_dir, "products")
     )
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the highest line revenue."""
     return retail.top_products_by_revenue(load(spark, data_dir, "receipt_lines"), load(spark, data_dir, "products"))
 
 
 def shopper_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper account: receipts, recorded spend, first and last purchase."""
     return retail.shopper_lifetime_value(load(spark, data_dir, "shoppers"), load(spark, data_dir, "receipts"))
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many receipts have each number of lines."""
     return retail.basket_size_distribution(load(spark, data_dir, "receipts"), load(spark, data_dir, "receipt_lines"))
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: buying shoppers and the share who bought in an earlier month."""
     return retail.repeat_purchase_rate(load(spark, data_dir, "receipts"))
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active shoppers of each sign-up-month cohort per month after sign-up."""
     return retail.signup_cohort_retention(load(spark, data_dir, "shoppers"), load(spark, data_dir, "receipts"))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per shopper with 1-5 scores."""
     return retail.rfm_scores(load(spark, data_dir, "receipts"))
 
 
 def receipt_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts whose recorded total differs from the sum of their lines."""
     return retail.receipt_total_mismatch(load(spark, data_dir, "receipts"), load(spark, data_dir, "receipt_lines"))
 
 
 def product_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought together in at least ten receipts."""
     return retail.product_pair_cooccurrence(load(spark, data_dir, "receipt_lines"), min_receipts=10)
 
 
 def approx_distinct_shoppers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buying shoppers per month, small fixed memory per month."""
     return sketches.approx_distinct_shoppers_by_month(load(spark, data_dir, "receipts"))
 
 
 def approx_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of line unit prices in one pass."""
     return sketches.approx_quantiles(load(spark, data_dir, "receipt_lines"), "unit_price")
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on at least 1% of all sale lines, with their share."""
     return sketches.heavy_hitters(load(spark, data_dir, "receipt_lines"), "product_id", 0.01)
 
 

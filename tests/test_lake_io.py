@@ -135,3 +135,11 @@ def test_failure_message_hides_credentials(spark, scratch_dir):
     with pytest.raises(migrate.MigrationError) as err:
         migrate.migrate_tables(spark, source, [spec], scratch_dir, "lake_" + uuid.uuid4().hex[:8])
     assert "hunter2-made-up" not in str(err.value)
+
+
+def test_split_sized_by_rows(spark):
+    source = JdbcSource(url=f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true")
+    source.create_table(spark, "items", spark.range(0, 1000).selectExpr("id * 3 AS k"))
+    df = source.read_split(spark, source.ident("items"), "k", rows_per_partition=300)
+    assert df.rdd.getNumPartitions() == 4
+    assert df.count() == 1000
