@@ -83,13 +83,24 @@ def reconcile_rows(expected_lines: DataFrame, landed_lines: DataFrame) -> DataFr
     """Lines whose number of copies differs between source and landed copy.
 
     ``side`` is ``missing`` when the source has more copies and ``extra``
-    when the landed copy has; ``copies`` is the difference.  One shuffle on
-    the line text with map-side combining, so repeated lines cost little.
+    when the landed copy has; ``copies`` is the difference.
+
+    Two phases keep the shuffle small: net copy counts are first taken per
+    128-bit line digest (16-byte keys, combined map-side), and only lines
+    whose digest does not net to zero are then counted exactly by their
+    text.  Equal lines always share a digest, so no difference is missed.
     """
-    both = expected_lines.select("line", F.lit(1).alias("d")).unionByName(
-        landed_lines.select("line", F.lit(-1).alias("d"))
+    def signed(df: DataFrame, d: int) -> DataFrame:
+        return df.select(F.unhex(F.md5(F.encode("line", "UTF-8"))).alias("h"), "line", F.lit(d).alias("d"))
+
+    both = signed(expected_lines, 1).unionByName(signed(landed_lines, -1))
+    changed = both.groupBy("h").agg(F.sum("d").alias("n")).where(F.col("n") != 0).select("h")
+    diff = (
+        both.join(changed, "h", "left_semi")
+        .groupBy("line")
+        .agg(F.sum("d").alias("n"))
+        .where(F.col("n") != 0)
     )
-    diff = both.groupBy("line").agg(F.sum("d").alias("n")).where(F.col("n") != 0)
     return diff.select(
         F.when(F.col("n") > 0, "missing").otherwise("extra").alias("side"),
         "line",
