@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions import text as tx
+from lakeload.operators.sizing import measured_broadcast
 from lakeload.sources.delimited import render_lines
 from lakeload.spec import PLAIN, TableSpec, TextFormat
 
@@ -89,12 +90,16 @@ def reconcile_rows(expected_lines: DataFrame, landed_lines: DataFrame) -> DataFr
     128-bit line digest (16-byte keys, combined map-side), and only lines
     whose digest does not net to zero are then counted exactly by their
     text.  Equal lines always share a digest, so no difference is missed.
+    The changed digests are broadcast only when measured small enough.
     """
     def signed(df: DataFrame, d: int) -> DataFrame:
         return df.select(F.unhex(F.md5(F.encode("line", "UTF-8"))).alias("h"), "line", F.lit(d).alias("d"))
 
     both = signed(expected_lines, 1).unionByName(signed(landed_lines, -1))
-    changed = both.groupBy("h").agg(F.sum("d").alias("n")).where(F.col("n") != 0).select("h")
+    changed, _ = measured_broadcast(
+        both.groupBy("h").agg(F.sum("d").alias("n")).where(F.col("n") != 0).select("h"),
+        row_bytes=32,
+    )
     diff = (
         both.join(changed, "h", "left_semi")
         .groupBy("line")
@@ -131,9 +136,9 @@ def estimate_mismatch_rate(
     sample = expected_lines.select(line_hash("line").alias("h"))
     if fraction < 1.0:
         sample = sample.sample(fraction=fraction, seed=seed)
-    # Fixed-width hashes of the sample; adaptive execution broadcasts them
-    # once it has measured them small, so the landed side is not shuffled.
-    wanted = sample.distinct()
+    # Fixed-width hashes of the sample, broadcast once measured small, so
+    # the landed side is only scanned.
+    wanted, _ = measured_broadcast(sample.distinct(), row_bytes=16)
     found = (
         landed_lines.select(line_hash("line").alias("h"))
         .join(wanted, "h", "left_semi")
