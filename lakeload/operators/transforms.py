@@ -30,6 +30,16 @@ def project_columns(df: DataFrame, columns: Sequence[str | tuple[str, str] | Col
     return df.select(*out)
 
 
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """Up to ``n`` rows with all columns, as a post-load look at a table.
+
+    Without ``order_by`` any ``n`` rows are returned; with it the first
+    ``n`` in that order, repeatably.  Either way each task keeps at most
+    ``n`` rows (a top-n), so the table is never gathered in one place.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def map_column_types(df: DataFrame, types: Mapping[str, T.DataType | str]) -> DataFrame:
     """Override the type of chosen columns (integer, text or exact decimal).
 

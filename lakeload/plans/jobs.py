@@ -221,7 +221,7 @@ def preview_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     source = migrate.FrameSource({"receipts": load(spark, data_dir, "receipts")})
     migrate.migrate_tables(spark, source, [spec], lake_root, db)
     table = migrate.registered_rows(spark, db, "receipts")
-    return table.orderBy("receipt_id").limit(5)
+    return transforms.preview(table, 5, ["receipt_id"])
 
 
 def preview_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
