@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.operators.keys import assign_surrogate_keys, ntile_by_position
+from lakeload.operators.sizing import measured_broadcast
+from lakeload.session import work_root
 
 MONEY = "decimal(20,2)"
 
@@ -225,10 +227,21 @@ def receipt_total_mismatch(receipts: DataFrame, lines: DataFrame) -> DataFrame:
 def product_pair_cooccurrence(lines: DataFrame, min_receipts: int = 10) -> DataFrame:
     """Pairs of distinct products bought together in at least ``min_receipts``.
 
-    Exact, with Apriori pruning: a pair can only reach the threshold if each
-    product alone does, so only frequent products of each receipt are paired.
-    A receipt's product set is made distinct first, so repeated lines add
-    nothing.  Adaptive skew handling splits a receipt with very many lines.
+    Exact, without pairing up the products of the largest baskets:
+
+    1. Each receipt's product set is made distinct, and only products in at
+       least ``min_receipts`` receipts are kept (a pair cannot be more
+       frequent than either of its products).
+    2. The ``min_receipts - 1`` largest baskets are set aside.  A pair found
+       only in them is in fewer than ``min_receipts`` receipts, so every
+       qualifying pair also occurs in the remaining baskets, whose pairs are
+       counted by a self-join on the receipt.
+    3. For the candidate pairs that can still qualify, the set-aside baskets
+       add their share through two membership joins, at most
+       ``min_receipts - 1`` rows per candidate.
+
+    A receipt holding a huge share of all lines therefore never has its
+    products paired up.
     """
     basket = lines.select("receipt_id", "product_id").distinct()
     frequent = (
@@ -237,13 +250,43 @@ def product_pair_cooccurrence(lines: DataFrame, min_receipts: int = 10) -> DataF
         .where(F.col("n") >= min_receipts)
         .select("product_id")
     )
-    kept = basket.join(frequent, "product_id", "left_semi")
-    a = kept.select("receipt_id", F.col("product_id").alias("product_a"))
-    b = kept.select("receipt_id", F.col("product_id").alias("product_b"))
-    return (
+    work_root(lines.sparkSession)
+    # Read three times below: materialize it once.
+    kept = basket.join(frequent, "product_id", "left_semi").checkpoint(eager=True)
+    sizes = kept.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("k"))
+    # At most min_receipts - 1 receipt ids: a bound fixed by the parameter.
+    largest, set_aside = measured_broadcast(
+        sizes.orderBy(F.desc("k"), "receipt_id").limit(max(min_receipts - 1, 0)).select("receipt_id"),
+        row_bytes=8,
+    )
+    rest = kept.join(largest, "receipt_id", "left_anti")
+    a = rest.select("receipt_id", F.col("product_id").alias("product_a"))
+    b = rest.select("receipt_id", F.col("product_id").alias("product_b"))
+    counted = (
         a.join(b, "receipt_id")
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("receipts"))
+        .agg(F.count(F.lit(1)).alias("n_rest"))
+        .where(F.col("n_rest") >= min_receipts - set_aside)
+    )
+    if set_aside == 0:
+        return counted.select("product_a", "product_b", F.col("n_rest").alias("receipts"))
+    members, _ = measured_broadcast(kept.join(largest, "receipt_id", "left_semi"), row_bytes=32)
+    in_a = members.select(F.col("receipt_id").alias("r"), F.col("product_id").alias("product_a"))
+    in_b = members.select(F.col("receipt_id").alias("r"), F.col("product_id").alias("product_b"))
+    extra = (
+        counted.select("product_a", "product_b")
+        .join(in_a, "product_a")
+        .join(in_b, ["r", "product_b"])
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("n_set_aside"))
+    )
+    return (
+        counted.join(extra, ["product_a", "product_b"], "left")
+        .select(
+            "product_a",
+            "product_b",
+            (F.col("n_rest") + F.coalesce("n_set_aside", F.lit(0))).alias("receipts"),
+        )
         .where(F.col("receipts") >= min_receipts)
     )

@@ -152,3 +152,37 @@ def test_constraint_report_counts(spark, scale):
     assert report[("receipts", "shopper_id", "foreign_key")] == orphans
     assert report[("receipts", "sold_at", "not_null")] == sum(1 for r in receipts if r["sold_at"] is None)
     assert len(report) == 4 + 1 + 3 + 18
+
+
+def test_pair_counts_with_a_giant_basket(spark):
+    import itertools
+    import random
+
+    from lakeload.operators.retail import product_pair_cooccurrence
+
+    rnd = random.Random(3)
+    rows, line = [], 0
+    # Made-up sales: one giant receipt holding every product, two large ones,
+    # and many small baskets, some with repeated lines.
+    for p in range(60):
+        rows.append((line, 0, p)); line += 1
+    for r in (1, 2):
+        for p in range(0, 60, 2):
+            rows.append((line, r, p)); line += 1
+    for r in range(3, 400):
+        for p in rnd.sample(range(60), rnd.randint(1, 5)):
+            rows.append((line, r, p)); line += 1
+            if rnd.random() < 0.1:
+                rows.append((line, r, p)); line += 1
+    df = spark.createDataFrame(rows, "line_id long, receipt_id long, product_id long").repartition(5)
+    for m in (1, 3, 10):
+        baskets = defaultdict(set)
+        for _, r, p in rows:
+            baskets[r].add(p)
+        counts = defaultdict(int)
+        for items in baskets.values():
+            for x, y in itertools.combinations(sorted(items), 2):
+                counts[(x, y)] += 1
+        want = {(x, y, n) for (x, y), n in counts.items() if n >= m}
+        got = {tuple(r) for r in product_pair_cooccurrence(df, m).collect()}
+        assert got == want, m
