@@ -88,3 +88,61 @@ def test_window_counts_include_late_rows(spark, scratch_dir):
     assert got[(_t(5), "U")] == 1  # redelivered copy counted once
     assert got[(_t(7), "U")] == 2 and got[(_t(7), "D")] == 1
     assert sum(got.values()) == len({r[0] for r in feed})
+
+
+def test_landed_ingest_processes_each_file_once(spark, scratch_dir):
+    from lakeload.spec import specs_from_rows
+    from lakeload.streaming.landed import LINE_SCHEMA, ingest_landed_files
+
+    spec = specs_from_rows(
+        [
+            dict(table_name="receipts", position=i + 1, column_name=c, source_type=st, lake_type=lt,
+                 nullable=True, max_length=None, constraint_kind=ck, ref_table=None, ref_column=None)
+            for i, (c, st, lt, ck) in enumerate(
+                [("receipt_id", "INT", "INT", "primary"), ("shopper_id", "INT", "INT", "foreign"),
+                 ("sold_at", "DATETIME", "STRING", None), ("total_amount", "DECIMAL(10,2)", "DECIMAL(10,2)", None)]
+            )
+        ]
+    )["receipts"]
+    incoming, sink, checkpoint = f"{scratch_dir}/in", f"{scratch_dir}/sink", f"{scratch_dir}/cp"
+    # Made-up landed lines, including a blank, a short and a damaged one.
+    first = [("receipts", "f1", 1, "1,7,2024-01-01 10:00:00,5.00"), ("receipts", "f1", 2, ""), ("receipts", "f1", 3, "x2,\\N,t,1")]
+    second = [("receipts", "f2", 1, "3,8,2024-01-02 11:00:00"), ("receipts", "f2", 2, "4,9,t,1.005,extra")]
+    spark.createDataFrame(first, LINE_SCHEMA).coalesce(1).write.parquet(f"{incoming}/a")
+    ingest_landed_files(spark, f"{incoming}/*", spec, sink, checkpoint)
+    spark.createDataFrame(second, LINE_SCHEMA).coalesce(1).write.parquet(f"{incoming}/b")
+    out = ingest_landed_files(spark, f"{incoming}/*", spec, sink, checkpoint)
+    again = ingest_landed_files(spark, f"{incoming}/*", spec, sink, checkpoint)
+    rows = sorted(map(tuple, out.collect()), key=repr)
+    assert rows == sorted(map(tuple, again.collect()), key=repr)
+    assert len(rows) == 5
+    got = {(r[0], r[1]): r[2:] for r in rows}
+    assert got[("f1", 1)] == (1, 7, "2024-01-01 10:00:00", Decimal("5.00"))
+    assert got[("f1", 2)] == (None, None, None, None)
+    assert got[("f1", 3)] == (None, None, "t", Decimal("1.00"))
+    assert got[("f2", 1)] == (3, 8, "2024-01-02 11:00:00", None)
+    assert got[("f2", 2)] == (4, 9, "t", Decimal("1.01"))
+
+
+def test_import_failures_count_late_and_repeated_lines_once(spark, scratch_dir):
+    from lakeload.streaming.importlog import LOG_SCHEMA, failures_by_hour
+
+    failed = "import job finished with status FAILED"
+    # Made-up log lines of two runs of one table.
+    early = [
+        (1, "t", _t(0.1), "INFO", "starting"),
+        (1, "t", _t(0.2), "ERROR", "boom\ntrace line"),
+        (1, "t", _t(0.3), "ERROR", failed),
+    ]
+    late = [
+        (1, "t", _t(0.2), "ERROR", "boom\ntrace line"),  # redelivered
+        (2, "t", _t(5.5), "INFO", failed),
+        (3, "t", _t(0.9), "WARN", "late warning"),  # late, nothing to count
+    ]
+    incoming, sink, checkpoint = f"{scratch_dir}/in", f"{scratch_dir}/sink", f"{scratch_dir}/cp"
+    spark.createDataFrame(early, LOG_SCHEMA).coalesce(1).write.parquet(f"{incoming}/a")
+    failures_by_hour(spark, f"{incoming}/*", sink, checkpoint)
+    spark.createDataFrame(late, LOG_SCHEMA).coalesce(1).write.parquet(f"{incoming}/b")
+    out = failures_by_hour(spark, f"{incoming}/*", sink, checkpoint)
+    got = {(r["window_start"], r["table_name"]): (r["error_lines"], r["failed_runs"]) for r in out.collect()}
+    assert got == {(_t(0), "t"): (2, 1), (_t(5), "t"): (0, 1)}
