@@ -25,11 +25,6 @@ def _check_type(t: T.DataType) -> T.DataType:
     return T.LongType() if isinstance(t, T.IntegerType) else t
 
 
-def first_field_key(line_col: str = "line", fmt: TextFormat = TextFormat()) -> F.Column:
-    """A line's first field as an integer key: sign and digits, else NULL."""
-    return tx.parse_integer(tx.field_at(tx.split_fields(line_col, fmt), 0), T.LongType())
-
-
 def preview_landed(landed: DataFrame, n: int = 5, fmt: TextFormat = TextFormat()) -> DataFrame:
     """First ``n`` lines of each table by key, file and line number.
 

@@ -105,13 +105,6 @@ def with_split(
     return lines.select("*", F.explode(F.array(tx.split_fields(line_col, fmt))).alias(out))
 
 
-def split_landed_lines(
-    lines: DataFrame, fmt: TextFormat = TextFormat(), line_col: str = "line", out: str = "fields"
-) -> DataFrame:
-    """Add the raw fields of each line, split at unescaped delimiters."""
-    return lines.withColumn(out, tx.split_fields(line_col, fmt))
-
-
 def decode_fields(
     lines: DataFrame, fmt: TextFormat = TextFormat(), line_col: str = "line", out: str = "fields"
 ) -> DataFrame:
