@@ -143,15 +143,21 @@ class ChangeTable:
             "receipt_id", *[F.col(f"v.{c}").alias(c) for c in IMAGE]
         )
 
-    def compact(self) -> None:
-        """Fold all committed deltas into a new base snapshot."""
+    def compact(self, min_deltas: int = 1) -> bool:
+        """Fold the committed deltas into a new base once there are enough.
+
+        Compaction rewrites the whole table, so it waits for ``min_deltas``
+        deltas; until then readers merge the deltas on read.  Returns
+        whether it compacted.
+        """
         _, deltas = self._parts()
-        if not deltas:
-            return
+        if len(deltas) < max(min_deltas, 1):
+            return False
         last = deltas[-1].rsplit("/", 1)[-1]
         # Sorts right after the last folded delta, before any newer one.
         name = f"{last}-{uuid.uuid4().hex[:8]}"
         self._merged().write.mode("errorifexists").parquet(f"{self.base_root}/{name}")
+        return True
 
 
 def upsert_changes(
@@ -160,13 +166,14 @@ def upsert_changes(
     incoming: str,
     table_root: str,
     checkpoint: str,
-    compact: bool = True,
+    compact_after: int = 16,
 ) -> DataFrame:
     """Keep a receipts table current from the change feed stream.
 
     The table starts from ``snapshot``; every micro-batch of changes is
     merged in.  Progress lives in ``checkpoint``, so a stopped job resumes
-    without losing or double-applying a change.
+    without losing or double-applying a change.  The deltas are folded into
+    the base once ``compact_after`` of them have accumulated.
     """
     table = ChangeTable(spark, table_root)
     table.initialise(snapshot)
@@ -176,6 +183,5 @@ def upsert_changes(
         table.apply_batch(batch)
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
-    if compact:
-        table.compact()
+    table.compact(min_deltas=compact_after)
     return table.read()

@@ -48,9 +48,9 @@ def test_upsert_restart_equals_batch_merge(spark, scratch_dir):
     incoming = f"{scratch_dir}/incoming"
     table, checkpoint = f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"
     _write_file(spark, incoming, feed[:3], 0)
-    stream_changes.upsert_changes(spark, snapshot, f"{incoming}/*", table, checkpoint, compact=True)
+    stream_changes.upsert_changes(spark, snapshot, f"{incoming}/*", table, checkpoint, compact_after=1)
     _write_file(spark, incoming, feed[3:6], 1)
-    stream_changes.upsert_changes(spark, snapshot, f"{incoming}/*", table, checkpoint, compact=False)
+    stream_changes.upsert_changes(spark, snapshot, f"{incoming}/*", table, checkpoint, compact_after=100)
     _write_file(spark, incoming, feed[6:], 2)
     got = stream_changes.upsert_changes(spark, snapshot, f"{incoming}/*", table, checkpoint)
     again = stream_changes.upsert_changes(spark, snapshot, f"{incoming}/*", table, checkpoint)
