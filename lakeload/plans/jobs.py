@@ -48,9 +48,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+_SPECS: dict[tuple[str, str], dict[str, TableSpec]] = {}
+
+
 def source_specs(spark: SparkSession, data_dir: str) -> dict[str, TableSpec]:
-    """The four tables' specs, from their declared columns."""
-    return specs_from_frame(load(spark, data_dir, "column_specs"))
+    """The four tables' specs, from their declared columns.
+
+    The declaration is fixed, so it is read once per application and folder.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _SPECS:
+        _SPECS[key] = specs_from_frame(load(spark, data_dir, "column_specs"))
+    return dict(_SPECS[key])
 
 
 def source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
