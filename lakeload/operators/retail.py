@@ -254,12 +254,15 @@ def product_pair_cooccurrence(lines: DataFrame, min_receipts: int = 10) -> DataF
     # Read three times below: materialize it once.
     kept = basket.join(frequent, "product_id", "left_semi").checkpoint(eager=True)
     sizes = kept.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("k"))
-    # At most min_receipts - 1 receipt ids: a bound fixed by the parameter.
-    largest, set_aside = measured_broadcast(
-        sizes.orderBy(F.desc("k"), "receipt_id").limit(max(min_receipts - 1, 0)).select("receipt_id"),
-        row_bytes=8,
-    )
-    rest = kept.join(largest, "receipt_id", "left_anti")
+    # At most min_receipts - 1 receipt ids (a top-n, a bound fixed by the
+    # parameter), so they are brought to the driver and used as a filter.
+    largest = [
+        r["receipt_id"]
+        for r in sizes.orderBy(F.desc("k"), "receipt_id").limit(max(min_receipts - 1, 0)).collect()
+    ]
+    set_aside = len(largest)
+    in_largest = F.col("receipt_id").isin(largest) if largest else F.lit(False)
+    rest = kept.where(~in_largest)
     a = rest.select("receipt_id", F.col("product_id").alias("product_a"))
     b = rest.select("receipt_id", F.col("product_id").alias("product_b"))
     counted = (
@@ -271,7 +274,7 @@ def product_pair_cooccurrence(lines: DataFrame, min_receipts: int = 10) -> DataF
     )
     if set_aside == 0:
         return counted.select("product_a", "product_b", F.col("n_rest").alias("receipts"))
-    members, _ = measured_broadcast(kept.join(largest, "receipt_id", "left_semi"), row_bytes=32)
+    members, _ = measured_broadcast(kept.where(in_largest), row_bytes=32)
     in_a = members.select(F.col("receipt_id").alias("r"), F.col("product_id").alias("product_a"))
     in_b = members.select(F.col("receipt_id").alias("r"), F.col("product_id").alias("product_b"))
     extra = (
