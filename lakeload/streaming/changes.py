@@ -35,10 +35,32 @@ CHANGE_SCHEMA = (
 
 
 def dedupe_changes(
-    spark: SparkSession, incoming: str, sink: str, checkpoint: str
+    spark: SparkSession,
+    incoming: str,
+    sink: str,
+    checkpoint: str,
+    max_redelivery_delay: str | None = None,
 ) -> DataFrame:
-    """Stream the feed into ``sink`` once per change_id; return the sink."""
-    changes = file_stream(spark, incoming, CHANGE_SCHEMA).dropDuplicates(["change_id"])
+    """Stream the feed into ``sink`` once per change_id; return the sink.
+
+    By default every seen change_id stays in state, since a copy may arrive
+    any time later.  Given ``max_redelivery_delay`` (such as ``"7 days"``),
+    ids are forgotten once the arrival watermark has passed them by that
+    much, which bounds the state; a copy arriving later than that would
+    then be emitted again.
+    """
+    stream = file_stream(spark, incoming, CHANGE_SCHEMA)
+    if max_redelivery_delay:
+        # Watermarks need a zoned timestamp; a fixed zone shift of the
+        # arrival time does not matter for a bound measured in days.
+        changes = (
+            stream.withColumn("_arrival", F.col("arrived_at").cast("timestamp"))
+            .withWatermark("_arrival", max_redelivery_delay)
+            .dropDuplicatesWithinWatermark(["change_id"])
+            .drop("_arrival")
+        )
+    else:
+        changes = stream.dropDuplicates(["change_id"])
     run_until_caught_up(
         changes.writeStream.format("parquet").option("path", sink).outputMode("append"),
         checkpoint,

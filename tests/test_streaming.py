@@ -146,3 +146,15 @@ def test_import_failures_count_late_and_repeated_lines_once(spark, scratch_dir):
     out = failures_by_hour(spark, f"{incoming}/*", sink, checkpoint)
     got = {(r["window_start"], r["table_name"]): (r["error_lines"], r["failed_runs"]) for r in out.collect()}
     assert got == {(_t(0), "t"): (2, 1), (_t(5), "t"): (0, 1)}
+
+
+def test_dedupe_with_bounded_state(spark, scratch_dir):
+    feed = _changes()
+    incoming = f"{scratch_dir}/incoming"
+    sink, checkpoint = f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint"
+    _write_file(spark, incoming, feed[:5], 0)
+    stream_changes.dedupe_changes(spark, f"{incoming}/*", sink, checkpoint, max_redelivery_delay="7 days")
+    _write_file(spark, incoming, feed[5:], 1)
+    out = stream_changes.dedupe_changes(spark, f"{incoming}/*", sink, checkpoint, max_redelivery_delay="7 days")
+    ids = [r["change_id"] for r in out.collect()]
+    assert sorted(ids) == sorted({r[0] for r in feed})
