@@ -137,3 +137,32 @@ def next_in_order(
             *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in take],
         )
     )
+
+
+def table_load(
+    spark,
+    batch: DataFrame,
+    target: str,
+    spec,
+    location: str,
+    order_by: Sequence[str | Column],
+) -> DataFrame:
+    """Append a batch to the typed table ``target``, generating its keys.
+
+    The table is created with the spec's declared types at ``location`` if
+    it does not exist.  The batch supplies every column but the spec's
+    primary key, which is numbered after the table's largest key in
+    ``order_by`` order, as an auto-increment column would.  Existing files
+    are not rewritten.
+    """
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {target} ({spec.source_ddl()}) USING parquet LOCATION '{location}'"
+    )
+    key = spec.primary_key
+    others = [c for c in spec.column_names if c != key]
+    return append_with_keys(spark, target, batch.select(*others, *order_by_columns(order_by, others)), key, order_by)
+
+
+def order_by_columns(order_by: Sequence[str | Column], present: Sequence[str]) -> list[str]:
+    """Names in ``order_by`` that are plain columns not already in ``present``."""
+    return [c for c in order_by if isinstance(c, str) and c not in present]

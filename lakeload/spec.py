@@ -163,6 +163,12 @@ class TableSpec:
             [T.StructField(c.name, c.lake_spark_type(), True) for c in self.columns]
         )
 
+    def source_ddl(self) -> str:
+        """Column list with the types a faithful copy of the source has."""
+        return ", ".join(
+            f"{c.name} {c.source_spark_type().simpleString().upper()}" for c in self.columns
+        )
+
     def lake_ddl(self) -> str:
         """The lake column list, e.g. ``a INT, b STRING``."""
         return ", ".join(f"{c.name} {c.lake_type}" for c in self.columns)

@@ -63,3 +63,29 @@ def test_next_in_order_matches_window_lead_with_hot_group(spark):
         F.lead("id").over(Window.partitionBy("g").orderBy("t", "id")).alias("next_id"),
     )
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_table_load_creates_and_numbers_after_largest_key(spark, scratch_dir):
+    import uuid
+
+    from lakeload.operators.keys import table_load
+    from lakeload.spec import specs_from_rows
+
+    spec = specs_from_rows(
+        [
+            dict(table_name="t", position=1, column_name="id", source_type="INT", lake_type="INT", nullable=False,
+                 max_length=None, constraint_kind="primary", ref_table=None, ref_column=None),
+            dict(table_name="t", position=2, column_name="label", source_type="VARCHAR(9)", lake_type="STRING",
+                 nullable=True, max_length=9, constraint_kind=None, ref_table=None, ref_column=None),
+        ]
+    )["t"]
+    target = f"default.t_{uuid.uuid4().hex[:8]}"
+    first = spark.createDataFrame([("b", 2), ("a", 1), (None, 3)], "label string, seq int")
+    out = table_load(spark, first, target, spec, f"{scratch_dir}/t", ["seq"])
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, "a"), (2, "b"), (3, None)], key=repr)
+    second = spark.createDataFrame([("d", 9), ("c", 5)], "label string, seq int")
+    out = table_load(spark, second, target, spec, f"{scratch_dir}/t", ["seq"])
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(
+        [(1, "a"), (2, "b"), (3, None), (4, "c"), (5, "d")], key=repr
+    )
+    assert spark.table(target).schema["id"].dataType.simpleString() == "bigint"
