@@ -652,3 +652,12 @@ QUARANTINE_REPORT_SQL = (
     )
     + ") GROUP BY table_name"
 )
+
+IMPORT_THROUGHPUT_SQL = f"""
+WITH r AS ({PARSE_IMPORT_LOG_COUNTS_SQL})
+SELECT table_name, CAST(logged_at AS DATE) AS run_date, count(*) AS runs, sum(records) AS records,
+       sum(seconds) AS seconds, sum(megabytes) AS megabytes,
+       CASE WHEN sum(seconds) > 0 THEN sum(records) / sum(seconds) END AS records_per_second,
+       CASE WHEN sum(seconds) > 0 THEN sum(megabytes) / sum(seconds) END AS mb_per_second
+FROM r GROUP BY 1, 2
+"""

@@ -502,6 +502,11 @@ def failed_imports_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     return importlog.tables_to_retry(load(spark, data_dir, "import_log"))
 
 
+def import_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and day: import runs, records, seconds and throughput."""
+    return importlog.import_throughput(load(spark, data_dir, "import_log"))
+
+
 def parse_import_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, seconds and megabytes that each import run reports."""
     return importlog.import_volumes(load(spark, data_dir, "import_log"))
