@@ -37,3 +37,47 @@ def test_anomalies_have_reasons(spark, sf_medium):
     assert out and all(r["reasons"] for r in out)
     negatives = jobs.load(spark, sf_medium, "receipts").where("total_amount < 0").count()
     assert sum("negative_total" in r["reasons"] for r in out) == negatives
+
+
+def test_forecast_on_held_out_weeks(spark, sf_medium):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    receipts = jobs.load(spark, sf_medium, "receipts")
+    daily = models.daily_recorded_revenue(receipts)
+    cutoff = daily.agg(F.max("sale_date")).first()[0] - dt.timedelta(days=28)
+    forecast = models.forecast_daily_revenue(receipts.where(F.to_date("sold_at") <= F.lit(cutoff)), 28)
+    actual = daily.where(F.col("sale_date") > F.lit(cutoff))
+    mean = daily.where(F.col("sale_date") <= F.lit(cutoff)).agg(F.avg("revenue")).first()[0]
+    row = (
+        forecast.join(actual, forecast.forecast_date == actual.sale_date)
+        .agg(
+            F.avg(F.abs(F.col("forecast_revenue") - F.col("revenue"))).alias("model"),
+            F.avg(F.abs(F.lit(mean) - F.col("revenue"))).alias("naive"),
+            F.count(F.lit(1)).alias("days"),
+        )
+        .first()
+    )
+    assert row["days"] == 28
+    assert row["model"] <= 1.1 * row["naive"]
+
+
+def test_planted_anomalies_are_flagged(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    t = dt.datetime(2024, 1, 1)
+    # Made-up receipts: a regular shopper, one outsized total, one refund and
+    # one total far from its lines.
+    receipts = [(i, 7, t, Decimal("100.00") + i) for i in range(1, 11)]
+    receipts += [(11, 7, t, Decimal("9000.00")), (12, 8, t, Decimal("-20.00")), (13, 9, t, Decimal("500.00"))]
+    lines = [(100 + i, i, 1, 1, Decimal("100.00") + i) for i in range(1, 12)]
+    lines += [(200, 13, 1, 1, Decimal("50.00"))]
+    r = spark.createDataFrame(receipts, "receipt_id long, shopper_id long, sold_at timestamp_ntz, total_amount decimal(10,2)")
+    ln = spark.createDataFrame(lines, "line_id long, receipt_id long, product_id long, quantity int, unit_price decimal(10,2)")
+    got = {row["receipt_id"]: set(row["reasons"]) for row in models.receipt_amount_anomalies(r, ln).collect()}
+    assert "unusual_for_shopper" in got[11]
+    assert got[12] == {"negative_total"}
+    assert got[13] == {"total_differs_from_lines"}
+    assert not set(got) & set(range(1, 11))
