@@ -132,7 +132,8 @@ class ChangeTable:
     def initialise(self, snapshot: DataFrame) -> None:
         """Seed the table with a snapshot unless it already has one."""
         if storage.current_version(self.spark, self.base_root) is None:
-            _versions(snapshot, 0).write.mode("errorifexists").parquet(
+            seed = _versions(snapshot, 0).groupBy("receipt_id").agg(F.max("v").alias("v"))
+            seed.write.mode("errorifexists").parquet(
                 f"{self.base_root}/{storage.VERSION_PREFIX}{0:020d}-seed"
             )
 
@@ -153,10 +154,13 @@ class ChangeTable:
         return base, deltas
 
     def _merged(self) -> DataFrame:
+        """One winning version per receipt.  A base already holds exactly
+        that, so without pending deltas it is read as it is, no shuffle."""
         base, deltas = self._parts()
         rows = self.spark.read.parquet(base)
-        if deltas:
-            rows = rows.unionByName(self.spark.read.parquet(*deltas))
+        if not deltas:
+            return rows
+        rows = rows.unionByName(self.spark.read.parquet(*deltas))
         return rows.groupBy("receipt_id").agg(F.max("v").alias("v"))
 
     def read(self) -> DataFrame:
