@@ -47,7 +47,12 @@ def build_parser() -> argparse.ArgumentParser:
     m.add_argument("--property", action="append", default=[], help="extra JDBC property KEY=VALUE")
     m.add_argument("--specs", required=True, help="Parquet table of declared columns")
     m.add_argument("--table", action="append", default=[], help="table to migrate (default: all declared)")
-    m.add_argument("--split", action="append", default=[], help="TABLE=COLUMN:N to read in N key ranges")
+    m.add_argument(
+        "--split",
+        action="append",
+        default=[],
+        help="TABLE=COLUMN:N to read in N key ranges, or TABLE=COLUMN:rows=R for ranges of about R rows",
+    )
     m.add_argument("--query", action="append", default=[], help="TABLE=SQL to extract with a source query")
     m.add_argument("--lake", required=True, help="root folder of the lake")
     m.add_argument("--database", required=True, help="catalog database for the lake tables")
@@ -77,7 +82,10 @@ def migrate_command(spark: SparkSession, args) -> None:
         spec = specs[name]
         if name in splits:
             column, _, n = splits[name].partition(":")
-            spec = replace(spec, split_by=column, num_partitions=int(n or 1))
+            if n.startswith("rows="):
+                spec = replace(spec, split_by=column, rows_per_partition=int(n[5:]))
+            else:
+                spec = replace(spec, split_by=column, num_partitions=int(n or 1))
         if name in queries:
             spec = replace(spec, query=queries[name])
         planned.append(spec)

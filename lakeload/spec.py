@@ -130,8 +130,9 @@ class TableSpec:
     """A table to migrate: its columns in file order and how to extract it.
 
     ``query`` replaces the table with a SELECT the source evaluates.
-    ``split_by`` names an integer column for reading in ``num_partitions``
-    key ranges.
+    ``split_by`` names an integer column for reading in key ranges: either
+    ``num_partitions`` of them, or, when ``rows_per_partition`` is set, as
+    many as the source's row count needs.
     """
 
     name: str
@@ -139,6 +140,7 @@ class TableSpec:
     query: str | None = None
     split_by: str | None = None
     num_partitions: int = 1
+    rows_per_partition: int | None = None
 
     @property
     def column_names(self) -> list[str]:

@@ -33,7 +33,8 @@ def test_migrate_from_database(spark, sf_small, scratch_dir, monkeypatch):
     args = build_parser().parse_args(
         ["migrate", "--url", url, "--password-env", "LAKELOAD_TEST_PASSWORD",
          "--specs", os.path.join(sf_small, "column_specs.parquet"), "--lake", scratch_dir,
-         "--database", db, "--table", "shoppers", "--table", "receipts", "--split", "receipts=receipt_id:4"]
+         "--database", db, "--table", "shoppers", "--table", "receipts", "--split", "receipts=receipt_id:rows=400",
+         "--split", "shoppers=shopper_id:3"]
     )
     migrate_command(spark, args)
     assert spark.table(f"{db}.receipts").count() == spark.read.parquet(os.path.join(sf_small, "receipts.parquet")).count()
