@@ -50,30 +50,31 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest node id) of each node of a node-key graph.
 
     ``edges`` holds (shopper_id, key).  Returns (shopper_id, label) for
-    every node with at least one key.
+    every node sharing at least one key with another node.
     """
     work_root(edges.sparkSession)
-    # Keys shared by a single account link nothing; drop them up front.
+    # The keys are computed once; keys held by a single account link
+    # nothing and are dropped before the rounds.
+    edges = edges.checkpoint(eager=True)
     shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    edges = edges.join(shared.select("key"), "key", "left_semi").distinct().checkpoint()
+    edges = edges.join(shared.select("key"), "key", "left_semi").distinct().checkpoint(eager=True)
     labels = (
-        edges.select("shopper_id").distinct().withColumn("label", F.col("shopper_id")).checkpoint()
+        edges.select("shopper_id").distinct().withColumn("label", F.col("shopper_id")).checkpoint(eager=True)
     )
     for _ in range(max_rounds):
         key_label = edges.join(labels, "shopper_id").groupBy("key").agg(F.min("label").alias("label"))
         proposed = edges.join(key_label, "key").groupBy("shopper_id").agg(F.min("label").alias("proposed"))
-        joined = labels.join(proposed, "shopper_id", "left")
-        new_labels = joined.select(
-            "shopper_id", F.least("label", F.coalesce("proposed", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "shopper_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        step = (
+            labels.join(proposed, "shopper_id", "left")
+            .select(
+                "shopper_id",
+                F.least("label", F.coalesce("proposed", "label")).alias("label"),
+                F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("moved"),
+            )
+            .checkpoint(eager=True)
         )
-        labels = new_labels
-        if changed == 0:
+        labels = step.select("shopper_id", "label")
+        if step.where("moved").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
