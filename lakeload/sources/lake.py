@@ -38,6 +38,14 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(path)
 
 
+def read_all_versions(spark: SparkSession, root: str, schema: str, fmt: str = "json") -> DataFrame:
+    """Every committed version under ``root`` together: an append-only log."""
+    committed = [p for p, ok in storage.versions(spark, root) if ok]
+    if not committed:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).load(committed)
+
+
 def has_snapshot(spark: SparkSession, root: str) -> bool:
     return storage.current_version(spark, root) is not None
 

@@ -143,3 +143,20 @@ def test_split_sized_by_rows(spark):
     df = source.read_split(spark, source.ident("items"), "k", rows_per_partition=300)
     assert df.rdd.getNumPartitions() == 4
     assert df.count() == 1000
+
+
+def test_run_log_records_each_run(spark, sf_small, scratch_dir):
+    specs = jobs.source_specs(spark, sf_small)
+    tables = jobs.source_tables(spark, sf_small)
+    db = "lake_" + uuid.uuid4().hex[:8]
+    log = f"{scratch_dir}/_runs"
+    migrate.migrate_tables(spark, migrate.FrameSource(tables), list(specs.values()), scratch_dir, db, run_log=log)
+    broken = dict(tables, products=tables["products"].withColumn("price", F.raise_error(F.lit("made-up outage"))))
+    with pytest.raises(migrate.MigrationError):
+        migrate.migrate_tables(spark, migrate.FrameSource(broken), list(specs.values()), scratch_dir, db, run_log=log)
+    rows = migrate.read_run_log(spark, log).collect()
+    assert len(rows) == 2 * len(specs) and len({r["run_id"] for r in rows}) == 2
+    failed = [r for r in rows if r["status"] == "FAILED"]
+    assert [r["table_name"] for r in failed] == ["products"] and "outage" in failed[0]["error"]
+    ok = [r for r in rows if r["status"] == "SUCCEEDED"]
+    assert all(r["source_rows"] == r["landed_rows"] and r["snapshot"] for r in ok)
