@@ -34,7 +34,12 @@ def delimited_write(df: DataFrame, path: str, fmt: TextFormat = TextFormat()) ->
     Each task writes its own part file; the folder gets a commit marker only
     once every part is written.  ``path`` must not exist yet.
     """
-    render_lines(df, fmt).write.mode("errorifexists").text(path)
+    (
+        render_lines(df, fmt)
+        .write.mode("errorifexists")
+        .option("compression", fmt.compression)
+        .text(path)
+    )
 
 
 @dataclass(frozen=True)
@@ -87,6 +92,7 @@ def partitioned_snapshot(
         lines.repartitionByRange(partition_col, order_col)
         .drop(order_col)
         .write.mode("errorifexists")
+        .option("compression", fmt.compression)
         .partitionBy(partition_col)
         .text(path)
     )

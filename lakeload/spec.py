@@ -31,6 +31,8 @@ class TextFormat:
     null_string: str = "\\N"
     null_non_string: str = "\\N"
     mode: str = "escaped"
+    # Codec of landed part files: none, or e.g. bzip2 (splittable) or gzip.
+    compression: str = "none"
 
     def __post_init__(self) -> None:
         if self.mode not in ("escaped", "plain"):

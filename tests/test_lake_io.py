@@ -160,3 +160,15 @@ def test_run_log_records_each_run(spark, sf_small, scratch_dir):
     assert [r["table_name"] for r in failed] == ["products"] and "outage" in failed[0]["error"]
     ok = [r for r in rows if r["status"] == "SUCCEEDED"]
     assert all(r["source_rows"] == r["landed_rows"] and r["snapshot"] for r in ok)
+
+
+def test_compressed_snapshot_reads_back(spark, scratch_dir):
+    from lakeload.spec import TextFormat
+
+    fmt = TextFormat(compression="bzip2")
+    written = delimited.snapshot_overwrite(_rows(spark, 50, "z"), f"{scratch_dir}/c", fmt)
+    back = delimited.delimited_scan(spark, written.path, SCHEMA, fmt)
+    assert written.rows == 52 and back.count() == 52
+    db = "lake_" + uuid.uuid4().hex[:8]
+    table = catalog.external_table(spark, db, "c", SCHEMA, f"{scratch_dir}/c", fmt)
+    assert sorted(map(tuple, table.collect()), key=repr) == sorted(map(tuple, back.collect()), key=repr)
