@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -316,22 +316,37 @@ def quarantine_bad_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame
     """Split landed lines into typed good tables and a quarantine of bad ones.
 
     Good lines of each table are written as a typed columnar table and bad
-    lines, with their reason, to a quarantine table; the quarantine is
-    returned.
+    lines, with their reason, to a quarantine table; all are registered in
+    the job's catalog database.  Good and bad counts per table, taken while
+    writing, are written beside them as a report.  Returns the quarantine.
     """
     root = job_folder(spark, "quarantine_bad_landed_lines", data_dir)
+    db = database_name("quarantine_bad_landed_lines", data_dir)
+    catalog.ensure_database(spark, db, f"{root}/_database")
     specs = source_specs(spark, data_dir)
+    good_counts = {}
     for name in LANDED_TABLES:
         # Each table's pass reads only its own lines: the filter reaches the scan.
         lines = landed.classify_lines(landed_lines(spark, data_dir, name), {name: specs[name]})
-        good = lines.where(F.col("reason").isNull())
-        lake.write_version(landed.typed_lines(good, specs[name], keep=("file_path", "line_no")), f"{root}/{name}")
+        good = landed.typed_lines(lines.where(F.col("reason").isNull()), specs[name], keep=("file_path", "line_no"))
+        seen = Observation(f"good_{name}")
+        path = lake.write_version(good.observe(seen, F.count(F.lit(1)).alias("n")), f"{root}/{name}")
+        good_counts[name] = int(seen.get["n"])
+        lake.register_table(spark, db, name, path)
     classified = landed.classify_lines(landed_lines(spark, data_dir), specs)
     bad = classified.where(F.col("reason").isNotNull()).select(
         "table_name", "file_path", "line_no", "line", "reason"
     )
-    lake.write_version(bad, f"{root}/_quarantine")
-    return lake.read_current(spark, f"{root}/_quarantine")
+    seen_bad = Observation("bad")
+    bad = bad.observe(seen_bad, *[F.count_if(F.col("table_name") == t).alias(t) for t in LANDED_TABLES])
+    path = lake.write_version(bad, f"{root}/_quarantine")
+    bad_counts = seen_bad.get
+    report = spark.createDataFrame(
+        [(t, good_counts[t], int(bad_counts[t])) for t in LANDED_TABLES],
+        "table_name string, good_lines bigint, bad_lines bigint",
+    )
+    lake.write_version(report.coalesce(1), f"{root}/_report", fmt="json")
+    return lake.register_table(spark, db, "quarantine", path)
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
