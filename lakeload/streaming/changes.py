@@ -34,6 +34,27 @@ CHANGE_SCHEMA = (
 )
 
 
+def deduplicated(stream: DataFrame, keys: list[str], time_col: str, max_redelivery_delay: str | None) -> DataFrame:
+    """Drop redelivered copies from a stream, keeping the first of each key.
+
+    By default every key seen stays in state, since a copy may arrive any
+    time later.  Given ``max_redelivery_delay`` (such as ``"7 days"``), keys
+    are forgotten once the watermark on ``time_col`` has passed them by that
+    much, which bounds the state; a copy arriving later than that would then
+    be kept again.
+    """
+    if not max_redelivery_delay:
+        return stream.dropDuplicates(keys)
+    # Watermarks need a zoned timestamp; a fixed zone shift does not matter
+    # for a bound measured in hours or days.
+    return (
+        stream.withColumn("_event", F.col(time_col).cast("timestamp"))
+        .withWatermark("_event", max_redelivery_delay)
+        .dropDuplicatesWithinWatermark(keys)
+        .drop("_event")
+    )
+
+
 def dedupe_changes(
     spark: SparkSession,
     incoming: str,
@@ -43,24 +64,11 @@ def dedupe_changes(
 ) -> DataFrame:
     """Stream the feed into ``sink`` once per change_id; return the sink.
 
-    By default every seen change_id stays in state, since a copy may arrive
-    any time later.  Given ``max_redelivery_delay`` (such as ``"7 days"``),
-    ids are forgotten once the arrival watermark has passed them by that
-    much, which bounds the state; a copy arriving later than that would
-    then be emitted again.
+    See ``deduplicated`` for ``max_redelivery_delay``.
     """
-    stream = file_stream(spark, incoming, CHANGE_SCHEMA)
-    if max_redelivery_delay:
-        # Watermarks need a zoned timestamp; a fixed zone shift of the
-        # arrival time does not matter for a bound measured in days.
-        changes = (
-            stream.withColumn("_arrival", F.col("arrived_at").cast("timestamp"))
-            .withWatermark("_arrival", max_redelivery_delay)
-            .dropDuplicatesWithinWatermark(["change_id"])
-            .drop("_arrival")
-        )
-    else:
-        changes = stream.dropDuplicates(["change_id"])
+    changes = deduplicated(
+        file_stream(spark, incoming, CHANGE_SCHEMA), ["change_id"], "arrived_at", max_redelivery_delay
+    )
     run_until_caught_up(
         changes.writeStream.format("parquet").option("path", sink).outputMode("append"),
         checkpoint,
@@ -69,14 +77,22 @@ def dedupe_changes(
 
 
 def change_window_counts(
-    spark: SparkSession, incoming: str, sink_root: str, checkpoint: str
+    spark: SparkSession,
+    incoming: str,
+    sink_root: str,
+    checkpoint: str,
+    max_redelivery_delay: str | None = None,
 ) -> DataFrame:
     """Distinct changes per one-hour commit window and operation.
 
     Each micro-batch writes the complete, final-so-far counts as a new
     committed version of the sink table; the newest version is the answer.
+    The counts are one row per hour and operation; the dedupe state is what
+    grows, and ``max_redelivery_delay`` bounds it (see ``deduplicated``).
     """
-    changes = file_stream(spark, incoming, CHANGE_SCHEMA).dropDuplicates(["change_id"])
+    changes = deduplicated(
+        file_stream(spark, incoming, CHANGE_SCHEMA), ["change_id"], "arrived_at", max_redelivery_delay
+    )
     counts = changes.groupBy(F.window("committed_at", "1 hour"), "op").agg(
         F.count(F.lit(1)).alias("changes")
     )

@@ -13,17 +13,29 @@ from pyspark.sql import functions as F
 
 from lakeload.operators.importlog import FINISHED_PREFIX
 from lakeload.sources import lake
+from lakeload.streaming.changes import deduplicated
 from lakeload.streaming.common import file_stream, run_until_caught_up
 
 LOG_SCHEMA = "run_id bigint, table_name string, logged_at timestamp_ntz, level string, message string"
 
 
 def failures_by_hour(
-    spark: SparkSession, incoming: str, sink_root: str, checkpoint: str
+    spark: SparkSession,
+    incoming: str,
+    sink_root: str,
+    checkpoint: str,
+    max_redelivery_delay: str | None = None,
 ) -> DataFrame:
-    """Error lines and failed runs per one-hour window and table."""
-    log = file_stream(spark, incoming, LOG_SCHEMA).dropDuplicates(
-        ["run_id", "table_name", "logged_at", "level", "message"]
+    """Error lines and failed runs per one-hour window and table.
+
+    ``max_redelivery_delay`` bounds the state kept to recognise repeated
+    lines (see ``lakeload.streaming.changes.deduplicated``).
+    """
+    log = deduplicated(
+        file_stream(spark, incoming, LOG_SCHEMA),
+        ["run_id", "table_name", "logged_at", "level", "message"],
+        "logged_at",
+        max_redelivery_delay,
     )
     hour = F.window("logged_at", "1 hour")
     marks = log.where(

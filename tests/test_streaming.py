@@ -158,3 +158,14 @@ def test_dedupe_with_bounded_state(spark, scratch_dir):
     out = stream_changes.dedupe_changes(spark, f"{incoming}/*", sink, checkpoint, max_redelivery_delay="7 days")
     ids = [r["change_id"] for r in out.collect()]
     assert sorted(ids) == sorted({r[0] for r in feed})
+
+
+def test_window_counts_with_bounded_dedupe_state(spark, scratch_dir):
+    feed = _changes()
+    incoming = f"{scratch_dir}/incoming"
+    sink, checkpoint = f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint"
+    _write_file(spark, incoming, feed[:4], 0)
+    stream_changes.change_window_counts(spark, f"{incoming}/*", sink, checkpoint, max_redelivery_delay="7 days")
+    _write_file(spark, incoming, feed[4:], 1)
+    out = stream_changes.change_window_counts(spark, f"{incoming}/*", sink, checkpoint, max_redelivery_delay="7 days")
+    assert sum(r["changes"] for r in out.collect()) == len({r[0] for r in feed})
