@@ -179,10 +179,16 @@ def escaped_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     written = delimited.snapshot_overwrite(products, root, ESCAPED)
     back = delimited.delimited_scan(spark, written.path, spec.lake_schema(), ESCAPED)
     expected = transforms.drop_record_delimiters(products)
-    b = back.select(F.col("product_id").alias("_id"), F.struct(*[F.col(c).alias(c) for c in spec.column_names]).alias("b"))
-    e = expected.select("product_id", F.struct(*[F.col(c).cast(back.schema[c].dataType).alias(c) for c in spec.column_names]).alias("e"))
+    names = spec.column_names
+    b = back.select(F.col("product_id").alias("_id"), F.struct(*names).alias("b"))
+    e = expected.select(
+        "product_id",
+        F.struct(*[F.col(c).cast(back.schema[c].dataType).alias(c) for c in names]).alias("e"),
+    )
+    # Keys are unique, so the join pairs each product with its read-back row.
     joined = e.join(b, F.col("product_id") == F.col("_id"), "left")
-    return joined.select("product_id", F.coalesce(F.col("e").eqNullSafe(F.col("b")), F.lit(False)).alias("same"))
+    same = F.coalesce(F.col("e").eqNullSafe(F.col("b")), F.lit(False))
+    return joined.select("product_id", same.alias("same"))
 
 
 def format_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
