@@ -172,3 +172,18 @@ def test_compressed_snapshot_reads_back(spark, scratch_dir):
     db = "lake_" + uuid.uuid4().hex[:8]
     table = catalog.external_table(spark, db, "c", SCHEMA, f"{scratch_dir}/c", fmt)
     assert sorted(map(tuple, table.collect()), key=repr) == sorted(map(tuple, back.collect()), key=repr)
+
+
+def test_month_partitions_prune_on_read(spark, scratch_dir):
+    import datetime as dt
+
+    rows = [(i, dt.datetime(2024, 1 + i % 3, 1 + i % 27), Decimal(i)) for i in range(90)] + [(999, None, None)]
+    receipts = spark.createDataFrame(rows, "receipt_id long, sold_at timestamp_ntz, total_amount decimal(10,2)")
+    staged = receipts.withColumn("sale_month", F.date_format("sold_at", "yyyy-MM"))
+    path = delimited.partitioned_snapshot(staged, f"{scratch_dir}/m", "sale_month", "receipt_id", ESCAPED)
+    back = spark.read.schema("value string, sale_month string").text(path)
+    counts = {r[0]: r[1] for r in back.groupBy("sale_month").count().collect()}
+    assert counts == {"2024-01": 30, "2024-02": 30, "2024-03": 30, None: 1}
+    one = back.where(F.col("sale_month") == "2024-02")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_month" in plan and one.count() == 30
