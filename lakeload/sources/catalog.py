@@ -165,3 +165,11 @@ def external_table(
 def refresh(spark: SparkSession, database: str, name: str) -> None:
     """Drop cached file listings of a registered table after a swap."""
     spark.sql(f"REFRESH TABLE {_quote(database)}.{_quote(name + RAW_SUFFIX)}")
+
+
+def registered_location(spark: SparkSession, database: str, name: str) -> str | None:
+    """The folder a registered landed table reads, or None if not registered."""
+    raw = f"{_quote(database)}.{_quote(name + RAW_SUFFIX)}"
+    if not spark.catalog.tableExists(f"{database}.{name}{RAW_SUFFIX}"):
+        return None
+    return _location(spark, raw)

@@ -14,6 +14,7 @@ place.  The current snapshot is the newest version with a marker.  Hence:
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -69,3 +70,35 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 def uncommitted_versions(spark: SparkSession, root: str) -> list[str]:
     """Version folders left by interrupted writes; readers ignore them."""
     return [p for p, ok in versions(spark, root) if not ok]
+
+
+def _plain(path: str) -> str:
+    """A path without a local-file scheme or trailing slash, for comparing."""
+    return re.sub(r"^file:(//)?", "", path).rstrip("/")
+
+
+def inventory(spark: SparkSession, roots: dict[str, str], keep: int = 2, in_use: set[str] | None = None):
+    """One row per version folder of each named root, with retention advice.
+
+    ``expire`` is true for folders never committed (an interrupted write)
+    and for committed ones older than the newest ``keep`` that no
+    registered table points at (``in_use``).  Nothing is removed here;
+    the lake's retention job acts on the list.  Listing is file-system
+    metadata, one entry per version.
+    """
+    in_use = {_plain(p) for p in (in_use or set())}
+    rows = []
+    for name, root in sorted(roots.items()):
+        found = versions(spark, root)
+        committed = [p for p, ok in found if ok]
+        newest = set(committed[-keep:]) if keep > 0 else set()
+        current = committed[-1] if committed else None
+        for path, ok in found:
+            referenced = _plain(path) in in_use
+            expire = (not ok) or (path not in newest and not referenced)
+            rows.append((name, path.rsplit("/", 1)[-1], ok, path == current, referenced, expire))
+    return spark.createDataFrame(
+        rows,
+        "table_name string, version string, committed boolean, current boolean, "
+        "registered boolean, expire boolean",
+    )

@@ -187,3 +187,23 @@ def test_month_partitions_prune_on_read(spark, scratch_dir):
     one = back.where(F.col("sale_month") == "2024-02")
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(sale_month" in plan and one.count() == 30
+
+
+def test_inventory_advises_expiry(spark, scratch_dir):
+    db = "lake_" + uuid.uuid4().hex[:8]
+    root = f"{scratch_dir}/t"
+    old = delimited.snapshot_overwrite(_rows(spark, 3, "a"), root, ESCAPED)
+    new = delimited.snapshot_overwrite(_rows(spark, 3, "b"), root, ESCAPED)
+    catalog.external_table(spark, db, "t", SCHEMA, root, ESCAPED)
+    partial = storage.new_version_path(root)
+    spark.range(3).selectExpr("'junk' AS value").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).text(partial)
+    in_use = {catalog.registered_location(spark, db, "t")}
+    rows = {r["version"]: r for r in storage.inventory(spark, {"t": root}, keep=1, in_use=in_use).collect()}
+    name = lambda p: p.rsplit("/", 1)[-1]
+    assert rows[name(new.path)]["current"] and not rows[name(new.path)]["expire"]
+    assert rows[name(new.path)]["registered"]
+    assert rows[name(old.path)]["expire"] and not rows[name(old.path)]["current"]
+    assert rows[name(partial)]["expire"] and not rows[name(partial)]["committed"]
+    assert storage.exists(spark, old.path)  # advice only: nothing was removed
