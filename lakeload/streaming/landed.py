@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.operators.transforms import lenient_cast
+from lakeload.sources import catalog, lake
 from lakeload.spec import TableSpec, TextFormat
 from lakeload.streaming.common import file_stream, run_until_caught_up
 
@@ -24,12 +25,20 @@ def ingest_landed_files(
     sink: str,
     checkpoint: str,
     fmt: TextFormat = TextFormat(mode="plain"),
+    database: str | None = None,
 ) -> DataFrame:
-    """Parse newly arrived lines of ``spec``'s table and append them to ``sink``."""
+    """Parse newly arrived lines of ``spec``'s table and append them to ``sink``.
+
+    With ``database``, the sink is also registered there as a table named
+    after the source table; readers of it see committed files only.
+    """
     lines = file_stream(spark, incoming, LINE_SCHEMA)
     typed = lenient_cast(lines, spec.lake_schema(), ["file_path", "line_no"], fmt)
     run_until_caught_up(
         typed.writeStream.format("parquet").option("path", sink).outputMode("append"),
         checkpoint,
     )
+    if database:
+        catalog.ensure_database(spark, database, f"{sink.rstrip('/')}_catalog")
+        return lake.register_table(spark, database, spec.name, sink)
     return spark.read.schema(typed.schema).parquet(sink)
