@@ -3,13 +3,9 @@
 Accounts are linked when they share a normalised email or the same name
 and sign-up date; a person is a connected component of those links.
 
-The links are never expanded into pairs.  Each account is attached to its
-match keys, giving a bipartite graph of accounts and keys whose size is
-linear in the accounts.  Components come from min-label propagation:
-every key takes the smallest label of its accounts, every account the
-smallest label of its keys, until no label changes.  Each round is two
-map-side-combined aggregations and two joins, and its result is
-checkpointed so lineage stays short however many rounds are needed.
+The links are never expanded into pairs.  Each account is linked to the
+smallest account holding the same match key, so a key shared by very many
+accounts costs one link each, and people are the components of those links.
 """
 
 from __future__ import annotations
@@ -18,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.unicode import case_folded, folded
+from lakeload.operators.components import connected_components
 from lakeload.session import work_root
 
 
@@ -46,42 +43,30 @@ def match_keys(shoppers: DataFrame) -> DataFrame:
     return by_email.unionByName(by_name)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest node id) of each node of a node-key graph.
+def account_links(keys: DataFrame) -> DataFrame:
+    """Link each account to the smallest account that shares one of its keys.
 
-    ``edges`` holds (shopper_id, key).  Returns (shopper_id, label) for
-    every node sharing at least one key with another node.
+    ``keys`` holds (shopper_id, key).  One row per account and shared key, so
+    the links stay linear in the accounts however many share a key.
     """
-    work_root(edges.sparkSession)
-    # The keys are computed once; keys held by a single account link
-    # nothing and are dropped before the rounds.
-    edges = edges.checkpoint(eager=True)
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    edges = edges.join(shared.select("key"), "key", "left_semi").distinct().checkpoint(eager=True)
-    labels = (
-        edges.select("shopper_id").distinct().withColumn("label", F.col("shopper_id")).checkpoint(eager=True)
+    work_root(keys.sparkSession)
+    keys = keys.checkpoint()
+    first = (
+        keys.groupBy("key")
+        .agg(F.min("shopper_id").alias("first_id"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("key", "first_id")
+        .checkpoint()
     )
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "shopper_id").groupBy("key").agg(F.min("label").alias("label"))
-        proposed = edges.join(key_label, "key").groupBy("shopper_id").agg(F.min("label").alias("proposed"))
-        step = (
-            labels.join(proposed, "shopper_id", "left")
-            .select(
-                "shopper_id",
-                F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("moved"),
-            )
-            .checkpoint(eager=True)
-        )
-        labels = step.select("shopper_id", "label")
-        if step.where("moved").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return keys.join(first, "key").select("shopper_id", "first_id")
 
 
 def duplicate_clusters(shoppers: DataFrame) -> DataFrame:
     """Accounts in clusters of two or more: cluster id (smallest account) and size."""
-    labels = connected_components(match_keys(shoppers))
+    links = account_links(match_keys(shoppers))
+    labels = connected_components(links, "shopper_id", "first_id").select(
+        F.col("node").alias("shopper_id"), F.col("component").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes, "label")
