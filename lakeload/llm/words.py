@@ -11,6 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # Texts are worked on in slices of about this many bytes, whatever the size
@@ -37,7 +38,7 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.Reco
     """Cut batches into slices whose texts hold about SLICE_BYTES."""
     for batch in batches:
         column = batch.column(text_col)
-        sizes = np.array([0 if t is None else t for t in pa.compute.binary_length(column).to_pylist()], dtype=np.int64)
+        sizes = np.array([0 if t is None else t for t in pc.binary_length(column).to_pylist()], dtype=np.int64)
         part = np.cumsum(sizes) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
