@@ -11,6 +11,10 @@ edit only the part up to where the old and new tables agree again is redone.
 from __future__ import annotations
 
 import base64
+import math
+import re
+import sys
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -37,27 +41,62 @@ class PrefixEncoder:
         self._longest = max(map(len, ranks))
         self._adjacent: dict[tuple[int, int], bool] = {}
         # Tokens that the merge rules can't reach only stand for a whole piece.
-        self._reachable = {t: r for t, r in ranks.items() if len(t) == 1 or self._merged(t) == [r]}
-
-    def _merged(self, data: bytes) -> list[int]:
-        """Apply the merge rules one by one; for short data only."""
+        self._reachable: dict[bytes, int] = {}
+        # How the first and the last part of each token grow as it is merged,
+        # with the rank at which each next part comes up.
+        self._heads: dict[int, list[tuple[bytes, float]]] = {}
+        self._tails: dict[int, list[tuple[bytes, float]]] = {}
+        for token, rank in ranks.items():
+            heads, tails = [token[:1]], [token[-1:]]
+            if self._merged(token, heads, tails) == [token]:
+                self._reachable[token] = rank
+                self._heads[rank] = [*zip(heads, [*map(ranks.get, heads[1:]), math.inf])]
+                self._tails[rank] = [*zip(tails, [*map(ranks.get, tails[1:]), math.inf])]
+
+    def _merged(self, data: bytes, heads: list[bytes], tails: list[bytes]) -> list[bytes]:
+        """Apply the merge rules to one token, noting each new first and last part."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranked = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
-            best = min(ranked)
-            if best == len(self.ranks):
-                break
+        ranked = [self.ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+        while ranked and (best := min(ranked)) < math.inf:
             at = ranked.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+            del ranked[at]
+            if at:
+                ranked[at - 1] = self.ranks.get(parts[at - 1] + parts[at], math.inf)
+            else:
+                heads.append(parts[0])
+            if at < len(ranked):
+                ranked[at] = self.ranks.get(parts[at] + parts[at + 1], math.inf)
+            else:
+                tails.append(parts[-1])
+        return parts
 
     def _may_follow(self, before: int, token: int) -> bool:
+        """Whether merging leaves the border between two tokens alone.
+
+        Merges happen in the order of their ranks, leftmost first.  The border
+        falls if the parts beside it merge before either of them grows.
+        """
         pair = before, token
         known = self._adjacent.get(pair)
         if known is None:
             if len(self._adjacent) > 1_000_000:
                 self._adjacent.clear()
-            known = self._adjacent[pair] = self._merged(self.tokens[before] + self.tokens[token]) == [before, token]
+            tails, heads = iter(self._tails[before]), iter(self._heads[token])
+            (left, left_grows), (right, right_grows) = next(tails), next(heads)
+            while True:
+                across = self.ranks.get(left + right, math.inf)
+                if across < left_grows and across <= right_grows and across < math.inf:
+                    known = False
+                    break
+                if left_grows == right_grows == math.inf:
+                    known = True
+                    break
+                if left_grows <= right_grows:
+                    left, left_grows = next(tails)
+                else:
+                    right, right_grows = next(heads)
+            self._adjacent[pair] = known
         return known
 
     def _last_token(self, data: bytes, end: int, last: list[int]) -> int:
@@ -98,24 +137,77 @@ class PrefixEncoder:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
+    def _shown(self, data: bytes, end: int, known: dict[int, int]) -> int:
+        """The last token of one prefix, filling only the entries that it needs."""
+        for start in range(max(0, end - self._longest), end):
+            token = self._reachable.get(data[start:end])
+            if token is None:
+                continue
+            if start:
+                before = known.get(start) or self._shown(data, start, known)
+                follows = self._adjacent.get((before, token))
+                if not (self._may_follow(before, token) if follows is None else follows):
+                    continue
+            known[end] = token
+            return token
+        raise ValueError(f"no token for byte {data[end - 1]}")
+
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
-        return self.from_prefixes(self.prefixes(piece)) if whole is None else [whole]
+        if whole is not None:
+            return [whole]
+        if len(piece) > 200:
+            return self.from_prefixes(self.prefixes(piece))
+        ids, end, known = [], len(piece), {}
+        while end:
+            ids.append(known.get(end) or self._shown(piece, end, known))
+            end -= len(self.tokens[ids[-1]])
+        return ids[::-1]
+
+
+def _bytes_of(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
-class _Pieces(dict):
-    """Packed ids of the pieces met so far."""
+class TextEncoder(dict):
+    """Packed ids of each word after a space met so far, and of whole texts.
+
+    A space between two other characters that aren't white space always starts
+    a new piece, so such words are encoded on their own and remembered.
+    """
 
-    def __init__(self, encoder: PrefixEncoder):
+    def __init__(self, encoder: PrefixEncoder, pattern: str):
         super().__init__()
+        self.tokens = encoder.tokens
         self._encode = encoder.encode
+        self._pieces = regex.compile(pattern).findall
+        self._wide_space = re.compile(r"\s | \s").search
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) > 400_000:
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > 700_000:
             self.clear()
-        ids = self[piece] = np.array(self._encode(piece.encode("utf-8")), "<u4").tobytes()
+        if len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalpha():
+            ids = self[word[:-1]] + self._packed(word[-1])
+        else:
+            ids = self._packed(" " + word)
+        self[word] = ids
         return ids
 
+    def _packed(self, text: str) -> bytes:
+        if text.isalpha() or text[1:].isalpha() and text[0] == " ":
+            return _bytes_of(self._encode(text.encode("utf-8")))
+        return b"".join(_bytes_of(self._encode(piece.encode("utf-8"))) for piece in self._pieces(text))
+
+    def text(self, text: str) -> bytes:
+        if self._wide_space(text):
+            return self._packed(text)
+        first, *words = text.split(" ")
+        return self._packed(first) + b"".join(map(self.__getitem__, words))
+
 
 def codec(
     spark: SparkSession, ranks_file: str, pattern: str = SPLIT_PATTERN
@@ -124,7 +216,8 @@ def codec(
 
     The first turns a string column into ids, as little-endian unsigned 32-bit
     integers in a binary column; the second turns such ids into the bytes they
-    stand for.  Special tokens are ordinary text.  Null gives null, an empty
+    stand for.  ``pattern`` may start a piece with one space, and must not let a
+    piece run on from other text into a space.  Special tokens are ordinary text.  Null gives null, an empty
     text no ids.
     """
     with open(ranks_file, "rb") as file:
@@ -132,14 +225,12 @@ def codec(
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces, split = _shared(content, pattern)
-        return pa.array(
-            (None if t is None else b"".join(map(pieces.__getitem__, split(t))) for t in _each(texts)), pa.binary()
-        )
+        encoder = _shared(content, pattern)
+        return pa.array((None if t is None else encoder.text(t) for t in _each(texts)), pa.binary())
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        tokens = _shared(content, pattern)[0].tokens
+        tokens = _shared(content, pattern).tokens
         return pa.array(
             (
                 None if i is None else b"".join(map(tokens.__getitem__, np.frombuffer(i, "<u4").tolist()))
@@ -155,16 +246,13 @@ def _each(values: pa.Array):
     return (v.as_py() for v in values)
 
 
-_loaded: dict[int, tuple] = {}
+_loaded: dict[int, TextEncoder] = {}
 
 
-def _shared(content, pattern: str) -> tuple[_Pieces, Callable[[str], list[str]]]:
-    """The encoder's tables, made once in each Python worker."""
+def _shared(content, pattern: str) -> TextEncoder:
+    """The encoder and what it remembers, made once in each Python worker."""
     key = hash((content.value, pattern))
     if key not in _loaded:
-        encoder = PrefixEncoder(read_ranks(content.value))
-        pieces = _Pieces(encoder)
-        pieces.tokens = encoder.tokens
         _loaded.clear()
-        _loaded[key] = pieces, regex.compile(pattern).findall
+        _loaded[key] = TextEncoder(PrefixEncoder(read_ranks(content.value)), pattern)
     return _loaded[key]

@@ -13,8 +13,10 @@ is shuffled and the result does not depend on other tasks.
 from __future__ import annotations
 
 import heapq
+import json
 import os
-from itertools import chain
+import struct
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,13 @@ from lakeload.llm.words import slices
 POOL_DOCUMENTS = 2000
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: printable ones as themselves, the rest from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + n) for n, b in enumerate(others)}
+
+
 class WordTokens(dict):
     """Packed token ids of each white-space separated word met so far.
 
@@ -41,18 +50,44 @@ class WordTokens(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_buffer(definition)
-
-    def texts(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [(t or "").encode("utf-8").split() for t in texts]
-        if len(self) > 400_000:
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
+        steps = json.loads(definition)
+        lowers = [s["type"] for s in (steps["normalizer"] or {}).get("normalizers", [])]
+        splits = [s["type"] for s in (steps["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        # Such tokenizers ignore case and keep a run of letters as one unit.
+        self._plain = lowers == ["NFC", "Replace", "Lowercase"] and splits == ["Split", "ByteLevel"]
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _modelled(self, unit: str) -> bytes:
+        return struct.pack(f"<{len(found := self._model.tokenize(unit))}I", *[t.id for t in found])
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > 700_000:
             self.clear()
-        unknown = list(set(chain.from_iterable(words)).difference(self))
-        for start in range(0, len(unknown), 10_000):
-            part = unknown[start : start + 10_000]
-            found = self._tokenizer.encode_batch([w.decode("utf-8") for w in part], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+        text = word.decode("utf-8")
+        if not self._plain:
+            ids = self._encoded(text)
+        elif word.isalpha() and word.islower():
+            ids = self._modelled(text)
+        elif len(text) > 1 and text[-1] in ".,;:!?" and text[-2].isalpha():
+            ids = self[text[:-1].encode("utf-8")] + self[text[-1].encode("utf-8")]
+        elif text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            # The steps before the model would leave these letters as they are.
+            ids = self._modelled("".join(map(self._letters.__getitem__, word)))
+        else:
+            ids = self._encoded(text)
+        self[word] = ids
+        return ids
+
+    def text(self, text: str | None) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers."""
+        data = (text or "").encode("utf-8")
+        if self._plain and b"<|" not in data:
+            data = data.lower()
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 def balanced(sizes: np.ndarray, parts: int) -> tuple[np.ndarray, int]:
@@ -103,7 +138,7 @@ def packed(sizes: np.ndarray, capacity: int) -> np.ndarray:
         part_of, largest = balanced(sizes, parts)
         if largest <= capacity:
             return part_of
-        parts += 1
+        parts = max(parts + 1, parts * largest // capacity)
 
 
 def _packer(definition, end_id: int, capacity: int):
@@ -139,7 +174,7 @@ def _packer(definition, end_id: int, capacity: int):
 
         for batch in slices(batches, "text"):
             rows = []
-            for doc, ids in zip(batch.column("id").to_pylist(), tokens.texts(batch.column("text").to_pylist())):
+            for doc, ids in zip(batch.column("id").to_pylist(), map(tokens.text, batch.column("text").to_pylist())):
                 ids += end
                 total = len(ids) // 4
                 whole = total - total % capacity
