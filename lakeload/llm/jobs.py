@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import archive, bpe, packing, similarity, vectors
+from lakeload.llm import archive, bpe, packing, similarity, substrings, vectors
 from lakeload.session import work_root
 
 
@@ -61,3 +61,10 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the runs of 13 words that an earlier document holds, as counts and a digest."""
+    return substrings.remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
