@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import archive, bpe, packing, similarity, substrings, vectors
+from lakeload.llm import archive, bpe, html, packing, similarity, substrings, vectors
 from lakeload.session import work_root
 
 
@@ -68,3 +68,10 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return substrings.remove_repeated_passages(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of all pages, without what their sites repeat."""
+    return html.main_text(_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long")
+    )
