@@ -23,10 +23,12 @@ from lakeload.llm.grouped import runs
 from lakeload.llm.words import gram_hashes, mixed, slices, word_hashes
 from lakeload.session import work_root
 
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 5
 # Words that one index holds, and passages that one part of a text holds.
 SHARD_WORDS = 700_000
 PART_WINDOWS = 64
+# Distinct parts that a task gathers before it passes them on.
+GATHERED_PARTS = 100_000
 # Documents looked at for very common anchors, and how many of those are kept.
 PROBED_DOCUMENTS = 1000
 COMMON_ANCHORS = 100_000
@@ -192,6 +194,35 @@ def _parts(window: int):
     return cut
 
 
+def _distinct_parts(window: int):
+    """The parts of many texts at once, equal ones as one row with the lowest and highest id."""
+    cut = _parts(window)
+
+    def gathered(found: dict) -> pa.RecordBatch:
+        keys, ids = zip(*found.items())
+        anchors, words = zip(*keys)
+        first, last = zip(*ids)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(anchors), pa.array(words, pa.binary()), pa.array(first), pa.array(last)],
+            names=["anchor", "words", "first_id", "last_id"],
+        )
+
+    def gather(batches):
+        found: dict[tuple[int, bytes], tuple[int, int]] = {}
+        for batch in cut(batches):
+            columns = (batch.column(name).to_pylist() for name in ("anchor", "words", "id"))
+            for anchor, words, doc in zip(*columns):
+                low, high = found.get((anchor, words), (doc, doc))
+                found[anchor, words] = min(low, doc), max(high, doc)
+            if len(found) > GATHERED_PARTS:
+                yield gathered(found)
+                found = {}
+        if found:
+            yield gathered(found)
+
+    return gather
+
+
 def _searched(window: int):
     """For each distinct part, the earliest document with each of its passages."""
 
@@ -210,8 +241,12 @@ def _searched(window: int):
         passages = lengths - window + 1
         offsets = np.concatenate([[0], np.cumsum(passages)])
         earliest = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found[found >= 0]))
+        # A part whose passages all start first in its only document removes nothing.
+        removes = parts.column("last_id").to_numpy() > np.minimum.reduceat(found[found >= 0], offsets[:-1])
         arrays = [parts.column(name).combine_chunks() for name in ("anchor", "content")]
-        return pa.RecordBatch.from_arrays([*arrays, earliest], names=["anchor", "content", "earliest"])
+        return pa.RecordBatch.from_arrays(
+            [*arrays, earliest], names=["anchor", "content", "earliest"]
+        ).filter(pa.array(removes))
 
     def search(batches):
         shard, size = [], 0
@@ -296,15 +331,15 @@ def remove_repeated_passages(
         .checkpoint()
     )
 
-    parts = (
-        docs.join(shared, "id")
-        .mapInArrow(_parts(window), "id long, anchor long, start long, words binary")
-        .withColumn("content", F.xxhash64("words"))
+    candidates = docs.join(shared, "id")
+    parts = candidates.mapInArrow(_parts(window), "id long, anchor long, start long, words binary").select(
+        "id", "anchor", "start", F.xxhash64("words").alias("content")
     )
     earliest = (
-        parts.groupBy("anchor", "content", "words")
-        .agg(F.min("id").alias("first_id"))
+        candidates.mapInArrow(_distinct_parts(window), "anchor long, words binary, first_id long, last_id long")
         .repartition("anchor")
+        .groupBy("anchor", F.xxhash64("words").alias("content"), "words")
+        .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
         .sortWithinPartitions("anchor")
         .mapInArrow(_searched(window), "anchor long, content long, earliest array<long>")
     )
@@ -313,8 +348,7 @@ def remove_repeated_passages(
         lambda at: at.isNotNull(),
     )
     removed = (
-        parts.select("id", "anchor", "content", "start")
-        .join(earliest, ["anchor", "content"])
+        parts.join(earliest, ["anchor", "content"])
         .select("id", repeated.alias("starts"))
         .where(F.size("starts") > 0)
         .groupBy("id")
