@@ -13,11 +13,14 @@ gives the earliest document with that passage.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakeload.llm.grouped import runs
 from lakeload.llm.words import gram_hashes, mixed, slices, word_hashes
@@ -262,46 +265,57 @@ def _searched(window: int):
     return search
 
 
-def _without(window: int):
+def _without(window: int, keep_spacing: bool, names: list[str]):
     """Drop the words that removed passages cover."""
+    spaced = re.compile(r"[^ \t-\r]+[ \t-\r]*").findall
 
     def drop(batches):
         for batch in slices(batches, "text"):
             lengths, removed, kept = [], [], []
             for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts")):
-                words = (text or "").encode("utf-8").split()
-                lengths.append(len(words))
+                many = len((text or "").encode("utf-8").split())
+                lengths.append(many)
                 if starts.is_valid:
+                    words = spaced(text)
                     first = np.unique(starts.values.to_numpy())
-                    change = np.zeros(len(words) + 1, np.int64)
+                    change = np.zeros(many + 1, np.int64)
                     change[first] += 1
                     np.add.at(change, first + window, -1)
-                    words = [w for w, covers in zip(words, np.cumsum(change).tolist()) if not covers]
-                removed.append(lengths[-1] - len(words))
-                kept.append(b" ".join(words).decode("utf-8"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(lengths), pa.array(removed), pa.array(kept, pa.string())],
-                names=["id", "n_words", "n_removed", "kept_text"],
-            )
+                    left = [w for w, covers in zip(words, np.cumsum(change).tolist()) if not covers]
+                    text = "".join(left)
+                    removed.append(many - len(left))
+                else:
+                    removed.append(0)
+                kept.append(text if keep_spacing else " ".join(re.split("[ \t-\r]+", (text or "").strip(" \t\n\v\f\r"))))
+            found = {"n_words": pa.array(lengths), "n_removed": pa.array(removed), "kept_text": pa.array(kept, pa.string())}
+            yield pa.RecordBatch.from_arrays([found[n] if n in found else batch.column(n) for n in names], names=names)
 
     return drop
 
 
 def remove_repeated_passages(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, keep_spacing: bool = False
 ) -> DataFrame:
     """Remove each word in a run of ``window`` words that starts in a document with a smaller id too.
 
     Words are runs of characters other than ASCII white space, compared
     unchanged.  Passages are judged on the input, not on what is left.
-    Returns one row per row of ``documents``: the id, ``n_words``,
-    ``n_removed`` and ``kept_text`` (the words left, joined by one space).  A
+    Adds ``n_words``, ``n_removed`` and ``kept_text`` in place of the text: the
+    words left, joined by one space, or by what followed each of them if
+    ``keep_spacing``.  Columns that have these names already are replaced.  A
     null text has no words.  Rows with a null id, and copies of a row with
     the same id, remove nothing from each other.  Ids that are not null must
     not be negative, and different texts need different ids.
     """
     work_root(documents.sparkSession)
-    docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    results = ["n_words", "n_removed", "kept_text"]
+    others = [c for c in documents.columns if c not in (id_col, text_col, *results)]
+    # Every step takes all columns, so that documents are dealt out by id once.
+    docs = documents.select(
+        F.col(id_col).cast("long").alias("id"),
+        F.col(text_col).alias("text"),
+        *([F.struct(*others).alias("others")] if others else []),
+    )
     anchors = docs.where("id is not null").mapInArrow(_anchored(window), "id long, anchor long")
 
     # Very common anchors are known from a few documents; they need no
@@ -354,8 +368,12 @@ def remove_repeated_passages(
         .groupBy("id")
         .agg(F.flatten(F.collect_list("starts")).alias("starts"))
     )
+    schema = StructType(
+        [f for f in docs.schema if f.name != "text"]
+        + [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())]
+    )
     return (
         docs.join(removed, "id", "left")
-        .mapInArrow(_without(window), "id long, n_words long, n_removed long, kept_text string")
-        .withColumnRenamed("id", id_col)
+        .mapInArrow(_without(window, keep_spacing, schema.names), schema)
+        .select(F.col("id").alias(id_col), *(F.col("others")[c].alias(c) for c in others), *results)
     )
