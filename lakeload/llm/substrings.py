@@ -345,7 +345,9 @@ def remove_repeated_passages(
         .checkpoint()
     )
 
-    candidates = docs.join(shared, "id")
+    # The same filter here and below lets Spark deal out the texts once for both.
+    named = docs.where("id is not null")
+    candidates = named.join(shared, "id")
     parts = candidates.mapInArrow(_parts(window), "id long, anchor long, start long, words binary").select(
         "id", "anchor", "start", F.xxhash64("words").alias("content")
     )
@@ -373,7 +375,8 @@ def remove_repeated_passages(
         + [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())]
     )
     return (
-        docs.join(removed, "id", "left")
+        named.join(removed, "id", "left")
+        .unionByName(docs.where("id is null"), allowMissingColumns=True)
         .mapInArrow(_without(window, keep_spacing, schema.names), schema)
         .select(F.col("id").alias(id_col), *(F.col("others")[c].alias(c) for c in others), *results)
     )
