@@ -5,11 +5,9 @@ first keeps one copy per ``change_id`` (copies are identical rows), and
 orders a receipt's changes by commit time, then ``change_id``; arrival
 order never matters.
 
-The merge is an aggregation, not a join: snapshot rows and changes are
-unioned and each receipt keeps its greatest version under that order.
-``max`` over a struct combines map-side, so a receipt with very many
-changes is reduced before the shuffle, and re-applying changes already
-applied yields the same table.
+The feed is reduced to the last change of each receipt, which combines
+map-side, before it meets the snapshot; applying changes again yields the
+same table.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.operators.keys import next_in_order
+from lakeload.operators.sizing import measured_broadcast
 
 IMAGE = ("shopper_id", "sold_at", "total_amount")
 
@@ -27,31 +26,6 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def _versions(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Snapshot rows and changes as comparable versions of each key."""
-    base = snapshot.select(
-        key,
-        F.struct(
-            F.lit(0).alias("is_change"),
-            F.lit(None).cast("timestamp_ntz").alias("committed_at"),
-            F.lit(None).cast("long").alias("change_id"),
-            F.lit("S").alias("op"),
-            *[F.col(c) for c in IMAGE],
-        ).alias("v"),
-    )
-    delta = changes.select(
-        key,
-        F.struct(
-            F.lit(1).alias("is_change"),
-            "committed_at",
-            "change_id",
-            "op",
-            *[F.col(c) for c in IMAGE],
-        ).alias("v"),
-    )
-    return base.unionByName(delta)
-
-
 def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str = "receipt_id") -> DataFrame:
     """The snapshot after applying the change feed.
 
@@ -59,14 +33,17 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str = "receipt_i
     change_id).  A winning insert or update sets the row's image, NULLs
     included, even for keys absent from the snapshot; a winning delete
     removes it; keys without changes keep their row.
+
+    The feed is reduced to one change per key first.  If those fit, they are
+    sent to the snapshot's tasks, and the snapshot itself is not shuffled.
     """
-    winners = (
-        _versions(snapshot, changes, key)
-        .groupBy(key)
-        .agg(F.max("v").alias("v"))
-        .where(F.col("v.op") != "D")
+    latest = changes.groupBy(key).agg(F.max(F.struct("committed_at", "change_id", "op", *IMAGE)).alias("v"))
+    winners, _ = measured_broadcast(latest.select(key, "v.op", *[f"v.{c}" for c in IMAGE]), row_bytes=64)
+    return (
+        snapshot.join(winners.select(key), key, "left_anti")
+        .select(key, *IMAGE)
+        .unionByName(winners.where(F.col("op") != "D").select(key, *IMAGE))
     )
-    return winners.select(key, *[F.col(f"v.{c}").alias(c) for c in IMAGE])
 
 
 def change_history(changes: DataFrame, key: str = "receipt_id") -> DataFrame:

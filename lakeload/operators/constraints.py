@@ -141,7 +141,8 @@ def domain_violation(spec_col, value) -> F.Column | None:
     if kind in ("VARCHAR", "TEXT"):
         return F.char_length(value) > F.lit(spec_col.varchar_length)
     if kind == "DECIMAL":
-        return F.abs(value) >= F.lit(100_000_000)
+        kept = spec_col.decimal_places
+        return F.abs(value) >= F.lit(10 ** (kept[0] - kept[1])).cast("decimal(38,0)")
     if kind in ("DATE", "DATETIME"):
         year = F.year(value)
         return (year < 1000) | (year > 9999)
@@ -151,8 +152,8 @@ def domain_violation(spec_col, value) -> F.Column | None:
 def check_domains(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
     """Per declared column, non-NULL values that do not fit the source type.
 
-    Text longer than its declared length in characters, decimals of
-    absolute value 10^8 or more (beyond DECIMAL(10,2)), dates outside years
+    Text longer than its declared length in characters, decimals with
+    more digits before the point than declared, dates outside years
     1000-9999.  64-bit ids never violate INT here.
     """
     parts = []

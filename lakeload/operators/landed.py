@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +28,11 @@ def _check_type(t: T.DataType) -> T.DataType:
 def preview_landed(landed: DataFrame, n: int = 5, fmt: TextFormat = TextFormat()) -> DataFrame:
     """First ``n`` lines of each table by key, file and line number.
 
-    Each table's preview is a top-n (each task keeps its best ``n``), so
-    no table is gathered into one task.
+    Tasks keep the best ``n`` lines of each table before they are brought
+    together, so one pass serves all tables.
     """
-    keyed = (
+    first = Window.partitionBy("table_name").orderBy("key", "file_path", "line_no")
+    return (
         with_split(landed, fmt)
         .select(
             "table_name",
@@ -41,16 +42,10 @@ def preview_landed(landed: DataFrame, n: int = 5, fmt: TextFormat = TextFormat()
             "line",
         )
         .where(F.col("key").isNotNull())
+        .withColumn("_place", F.row_number().over(first))
+        .where(F.col("_place") <= n)
+        .drop("_place")
     )
-    tables = [r[0] for r in landed.select("table_name").distinct().collect()]
-    parts = [
-        keyed.where(F.col("table_name") == t).orderBy("key", "file_path", "line_no").limit(n)
-        for t in sorted(tables)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def classify_lines(

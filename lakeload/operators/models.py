@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    CountVectorizer,
+    HashingTF,
     IndexToString,
     OneHotEncoder,
     RegexTokenizer,
@@ -42,19 +42,18 @@ def _product_text(products: DataFrame) -> DataFrame:
     )
 
 
-def category_pipeline(min_doc_freq: int = 3, vocabulary: int = 1 << 18) -> Pipeline:
+def category_pipeline(width: int = 1 << 18) -> Pipeline:
     """Tokens -> term counts -> multinomial naive Bayes.
 
     Raw counts, not TF-IDF: the telling words are common ones used more
     often in some categories, which inverse document frequency would
-    silence.  Terms seen in fewer than ``min_doc_freq`` products (invented
-    one-off names) are dropped as noise.  The vocabulary is capped at
-    ``vocabulary`` terms, which bounds what the driver holds.
+    silence.  Terms are hashed to ``width`` columns, so every term counts and
+    the model's size does not depend on how many there are.
     """
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_SEPARATORS, toLowercase=True),
-            CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_doc_freq, vocabSize=vocabulary),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=width),
             StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip"),
             NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial"),
         ]

@@ -14,6 +14,7 @@ and ``import_log`` the import runs' log.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -270,29 +271,35 @@ def land_receipts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.groupBy("sale_month").agg(F.count(F.lit(1)).alias("rows"))
 
 
+_IMPORTED_THROUGH = re.compile(r"_through_(-?\d+)$")
+
+
+def last_imported(spark: SparkSession, folder: str) -> int | None:
+    """Highest key in the committed batches of an incrementally imported folder."""
+    committed = (p for p, ok in storage.versions(spark, f"{folder.rstrip('/')}/data") if ok)
+    return max((int(found[1]) for p in committed if (found := _IMPORTED_THROUGH.search(p))), default=None)
+
+
 def incremental_import(
     spark: SparkSession, rows: DataFrame, folder: str, key: str, last_value: int | None = None
 ) -> int | None:
     """Append rows with ``key`` above the last imported value as new files.
 
-    Earlier files are never touched.  The last imported value is read from
-    the folder's state when not given, and the new one is recorded after
-    the batch is committed.  Returns the new last value.
+    The highest key is looked up first and the import stops at it.  It is part
+    of the batch folder's name, so the commit that shows the rows records it
+    too, and a run that was interrupted anywhere is simply repeated.  Earlier
+    files are never touched, and without new rows nothing is written.
+    Returns the new last value.
     """
-    state_root = f"{folder.rstrip('/')}/_state"
-    if last_value is None and lake.has_snapshot(spark, state_root):
-        last_value = lake.read_current(spark, state_root, "json").agg(F.max("last_value")).first()[0]
+    if last_value is None:
+        last_value = last_imported(spark, folder)
     batch = rows if last_value is None else rows.where(F.col(key) > F.lit(last_value))
-    written = delimited.snapshot_overwrite(batch, f"{folder.rstrip('/')}/data", ESCAPED)
-    if written.rows == 0:
+    highest = batch.agg(F.max(key)).first()[0]
+    if highest is None:
         return last_value
-    new_last = delimited.read_lines(spark, written.path).select(
-        tx.parse_integer(tx.field_at(tx.split_fields("line"), 0)).alias("k")
-    ).agg(F.max("k")).first()[0]
-    lake.write_version(
-        spark.createDataFrame([(int(new_last),)], "last_value bigint"), state_root, fmt="json"
-    )
-    return new_last
+    path = f"{storage.new_version_path(folder.rstrip('/') + '/data')}_through_{highest}"
+    delimited.delimited_write(batch.where(F.col(key) <= F.lit(highest)), path, ESCAPED)
+    return int(highest)
 
 
 def imported_rows(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:

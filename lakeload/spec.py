@@ -91,6 +91,12 @@ class ColumnSpec:
             return TEXT_MAX_CHARS
         return None
 
+    @property
+    def decimal_places(self) -> tuple[int, int]:
+        """Declared precision and scale of a DECIMAL column."""
+        precision, scale = _DECIMAL.match(self.source_type).groups()
+        return int(precision), int(scale)
+
     def lake_spark_type(self) -> T.DataType:
         """The Spark type the lake table exposes for this column."""
         return spark_type_of(self.lake_type, wide_int=self.is_key)

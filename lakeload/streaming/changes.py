@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lakeload.operators.changes import IMAGE
 from lakeload.sources import lake, storage
-from lakeload.streaming.common import file_stream, run_until_caught_up
+from lakeload.streaming.common import MAX_BATCH_BYTES, file_stream, run_until_caught_up
 
 CHANGE_SCHEMA = (
     "change_id bigint, receipt_id bigint, op string, shopper_id bigint, "
@@ -61,13 +61,14 @@ def dedupe_changes(
     sink: str,
     checkpoint: str,
     max_redelivery_delay: str | None = None,
+    max_batch_bytes: str = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the feed into ``sink`` once per change_id; return the sink.
 
     See ``deduplicated`` for ``max_redelivery_delay``.
     """
     changes = deduplicated(
-        file_stream(spark, incoming, CHANGE_SCHEMA), ["change_id"], "arrived_at", max_redelivery_delay
+        file_stream(spark, incoming, CHANGE_SCHEMA, max_batch_bytes=max_batch_bytes), ["change_id"], "arrived_at", max_redelivery_delay
     )
     run_until_caught_up(
         changes.writeStream.format("parquet").option("path", sink).outputMode("append"),
@@ -82,6 +83,7 @@ def change_window_counts(
     sink_root: str,
     checkpoint: str,
     max_redelivery_delay: str | None = None,
+    max_batch_bytes: str = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Distinct changes per one-hour commit window and operation.
 
@@ -91,7 +93,7 @@ def change_window_counts(
     grows, and ``max_redelivery_delay`` bounds it (see ``deduplicated``).
     """
     changes = deduplicated(
-        file_stream(spark, incoming, CHANGE_SCHEMA), ["change_id"], "arrived_at", max_redelivery_delay
+        file_stream(spark, incoming, CHANGE_SCHEMA, max_batch_bytes=max_batch_bytes), ["change_id"], "arrived_at", max_redelivery_delay
     )
     counts = changes.groupBy(F.window("committed_at", "1 hour"), "op").agg(
         F.count(F.lit(1)).alias("changes")
@@ -209,6 +211,7 @@ def upsert_changes(
     table_root: str,
     checkpoint: str,
     compact_after: int = 16,
+    max_batch_bytes: str = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep a receipts table current from the change feed stream.
 
@@ -219,7 +222,7 @@ def upsert_changes(
     """
     table = ChangeTable(spark, table_root)
     table.initialise(snapshot)
-    stream = file_stream(spark, incoming, CHANGE_SCHEMA)
+    stream = file_stream(spark, incoming, CHANGE_SCHEMA, max_batch_bytes=max_batch_bytes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.apply_batch(batch)

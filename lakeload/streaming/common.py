@@ -4,7 +4,7 @@ Sources are file streams: each new file in the folder is read once, and
 the query's checkpoint records which files were processed, so a restarted
 query continues where it stopped.  ``run_until_caught_up`` processes all
 files present now (``availableNow``) in micro-batches of a bounded number of
-files, then stops; scheduling it repeatedly gives an incremental job.
+bytes, then stops; scheduling it repeatedly gives an incremental job.
 """
 
 from __future__ import annotations
@@ -13,19 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+MAX_BATCH_BYTES = "1g"
+
 
 def file_stream(
     spark: SparkSession,
     folder: str,
     schema: T.StructType | str,
     fmt: str = "parquet",
-    max_files_per_batch: int = 1,
+    max_batch_bytes: str = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """A stream of the rows of files arriving in ``folder``."""
+    """A stream of the rows of files arriving in ``folder``.
+
+    A micro-batch takes as many waiting files as fit ``max_batch_bytes`` (such
+    as "512m"), and at least one, so many small files share a batch.
+    """
     return (
         spark.readStream.format(fmt)
         .schema(schema)
-        .option("maxFilesPerTrigger", str(max_files_per_batch))
+        .option("maxBytesPerTrigger", max_batch_bytes)
         .load(folder)
     )
 

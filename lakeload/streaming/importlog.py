@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeload.operators.importlog import FINISHED_PREFIX
 from lakeload.sources import lake
 from lakeload.streaming.changes import deduplicated
-from lakeload.streaming.common import file_stream, run_until_caught_up
+from lakeload.streaming.common import MAX_BATCH_BYTES, file_stream, run_until_caught_up
 
 LOG_SCHEMA = "run_id bigint, table_name string, logged_at timestamp_ntz, level string, message string"
 
@@ -25,6 +25,7 @@ def failures_by_hour(
     sink_root: str,
     checkpoint: str,
     max_redelivery_delay: str | None = None,
+    max_batch_bytes: str = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Error lines and failed runs per one-hour window and table.
 
@@ -32,7 +33,7 @@ def failures_by_hour(
     lines (see ``lakeload.streaming.changes.deduplicated``).
     """
     log = deduplicated(
-        file_stream(spark, incoming, LOG_SCHEMA),
+        file_stream(spark, incoming, LOG_SCHEMA, max_batch_bytes=max_batch_bytes),
         ["run_id", "table_name", "logged_at", "level", "message"],
         "logged_at",
         max_redelivery_delay,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeload.operators.transforms import lenient_cast
 from lakeload.sources import catalog, lake
 from lakeload.spec import TableSpec, TextFormat
-from lakeload.streaming.common import file_stream, run_until_caught_up
+from lakeload.streaming.common import MAX_BATCH_BYTES, file_stream, run_until_caught_up
 
 LINE_SCHEMA = "table_name string, file_path string, line_no bigint, line string"
 
@@ -26,13 +26,14 @@ def ingest_landed_files(
     checkpoint: str,
     fmt: TextFormat = TextFormat(mode="plain"),
     database: str | None = None,
+    max_batch_bytes: str = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Parse newly arrived lines of ``spec``'s table and append them to ``sink``.
 
     With ``database``, the sink is also registered there as a table named
     after the source table; readers of it see committed files only.
     """
-    lines = file_stream(spark, incoming, LINE_SCHEMA)
+    lines = file_stream(spark, incoming, LINE_SCHEMA, max_batch_bytes=max_batch_bytes)
     typed = lenient_cast(lines, spec.lake_schema(), ["file_path", "line_no"], fmt)
     run_until_caught_up(
         typed.writeStream.format("parquet").option("path", sink).outputMode("append"),
