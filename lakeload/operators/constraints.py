@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,8 +143,8 @@ def domain_violation(spec_col, value) -> F.Column | None:
     if kind in ("VARCHAR", "TEXT"):
         return F.char_length(value) > F.lit(spec_col.varchar_length)
     if kind == "DECIMAL":
-        kept = spec_col.decimal_places
-        return F.abs(value) >= F.lit(10 ** (kept[0] - kept[1])).cast("decimal(38,0)")
+        precision, scale = spec_col.decimal_places
+        return F.abs(value) >= F.lit(Decimal(10 ** (precision - scale)))
     if kind in ("DATE", "DATETIME"):
         year = F.year(value)
         return (year < 1000) | (year > 9999)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
+    IDF,
     HashingTF,
     IndexToString,
     OneHotEncoder,
@@ -23,6 +24,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     StringIndexerModel,
     VectorAssembler,
+    VectorSlicer,
 )
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -42,26 +44,29 @@ def _product_text(products: DataFrame) -> DataFrame:
     )
 
 
-def category_pipeline(width: int = 1 << 18) -> Pipeline:
-    """Tokens -> term counts -> multinomial naive Bayes.
+def fit_category_model(labelled: DataFrame, width: int = 1 << 18, min_products: int = 3) -> PipelineModel:
+    """Tokens -> hashed term counts -> multinomial naive Bayes.
 
     Raw counts, not TF-IDF: the telling words are common ones used more
     often in some categories, which inverse document frequency would
-    silence.  Terms are hashed to ``width`` columns, so every term counts and
-    the model's size does not depend on how many there are.
+    silence.  Terms are hashed to ``width`` columns, so none is cut off and
+    the model's size does not depend on how many there are.  Columns seen in
+    fewer than ``min_products`` products, mostly invented one-off names, can't
+    tell categories apart and are left out.
     """
+    tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_SEPARATORS, toLowercase=True)
+    counts = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=width)
+    products = IDF(inputCol="counts", outputCol="unused").fit(counts.transform(tokens.transform(labelled))).docFreq
+    telling = [column for column, n in enumerate(products) if n >= min_products]
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_SEPARATORS, toLowercase=True),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=width),
+            tokens,
+            counts,
+            VectorSlicer(inputCol="counts", outputCol="features", indices=telling),
             StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip"),
             NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial"),
         ]
-    )
-
-
-def fit_category_model(labelled: DataFrame) -> PipelineModel:
-    return category_pipeline().fit(labelled)
+    ).fit(labelled)
 
 
 def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

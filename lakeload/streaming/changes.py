@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators.changes import IMAGE
+from lakeload.operators.sizing import measured_broadcast
 from lakeload.sources import lake, storage
 from lakeload.streaming.common import MAX_BATCH_BYTES, file_stream, run_until_caught_up
 
@@ -61,7 +62,7 @@ def dedupe_changes(
     sink: str,
     checkpoint: str,
     max_redelivery_delay: str | None = None,
-    max_batch_bytes: str = MAX_BATCH_BYTES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the feed into ``sink`` once per change_id; return the sink.
 
@@ -83,7 +84,7 @@ def change_window_counts(
     sink_root: str,
     checkpoint: str,
     max_redelivery_delay: str | None = None,
-    max_batch_bytes: str = MAX_BATCH_BYTES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Distinct changes per one-hour commit window and operation.
 
@@ -173,13 +174,23 @@ class ChangeTable:
 
     def _merged(self) -> DataFrame:
         """One winning version per receipt.  A base already holds exactly
-        that, so without pending deltas it is read as it is, no shuffle."""
+        that, so only its rows that the deltas touch are compared; the rest
+        is read as it is, without a shuffle if the deltas are small."""
         base, deltas = self._parts()
         rows = self.spark.read.parquet(base)
         if not deltas:
             return rows
-        rows = rows.unionByName(self.spark.read.parquet(*deltas))
-        return rows.groupBy("receipt_id").agg(F.max("v").alias("v"))
+        latest = self.spark.read.parquet(*deltas).groupBy("receipt_id").agg(F.max("v").alias("v"))
+        latest, _ = measured_broadcast(latest, row_bytes=96)
+        changed = latest.select("receipt_id")
+        # A late change may lose to what the base has already.
+        newest = (
+            rows.join(changed, "receipt_id", "left_semi")
+            .unionByName(latest)
+            .groupBy("receipt_id")
+            .agg(F.max("v").alias("v"))
+        )
+        return rows.join(changed, "receipt_id", "left_anti").unionByName(newest)
 
     def read(self) -> DataFrame:
         """Current rows: the latest version per receipt unless it is a delete."""
@@ -211,7 +222,7 @@ def upsert_changes(
     table_root: str,
     checkpoint: str,
     compact_after: int = 16,
-    max_batch_bytes: str = MAX_BATCH_BYTES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep a receipts table current from the change feed stream.
 

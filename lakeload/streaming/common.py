@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-MAX_BATCH_BYTES = "1g"
+# What a micro-batch reads at most, unless one file alone is larger.
+MAX_BATCH_BYTES = 1 << 30
 
 
 def file_stream(
@@ -21,17 +22,17 @@ def file_stream(
     folder: str,
     schema: T.StructType | str,
     fmt: str = "parquet",
-    max_batch_bytes: str = MAX_BATCH_BYTES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """A stream of the rows of files arriving in ``folder``.
 
-    A micro-batch takes as many waiting files as fit ``max_batch_bytes`` (such
-    as "512m"), and at least one, so many small files share a batch.
+    A micro-batch takes as many waiting files as fit ``max_batch_bytes``, and
+    at least one, so many small files share a batch.
     """
     return (
         spark.readStream.format(fmt)
         .schema(schema)
-        .option("maxBytesPerTrigger", max_batch_bytes)
+        .option("maxBytesPerTrigger", str(max_batch_bytes))
         .load(folder)
     )
 

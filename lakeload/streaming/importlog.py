@@ -25,7 +25,7 @@ def failures_by_hour(
     sink_root: str,
     checkpoint: str,
     max_redelivery_delay: str | None = None,
-    max_batch_bytes: str = MAX_BATCH_BYTES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Error lines and failed runs per one-hour window and table.
 

@@ -26,7 +26,7 @@ def ingest_landed_files(
     checkpoint: str,
     fmt: TextFormat = TextFormat(mode="plain"),
     database: str | None = None,
-    max_batch_bytes: str = MAX_BATCH_BYTES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Parse newly arrived lines of ``spec``'s table and append them to ``sink``.
 

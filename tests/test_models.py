@@ -60,7 +60,7 @@ def test_forecast_on_held_out_weeks(spark, sf_medium):
         .first()
     )
     assert row["days"] == 28
-    assert row["model"] <= 1.1 * row["naive"]
+    assert row["model"] <= row["naive"]
 
 
 def test_planted_anomalies_are_flagged(spark):

@@ -43,10 +43,10 @@ def _tables(spark):
     child = spark.createDataFrame(
         [
             (10, 1, Decimal("5.00"), dt.date(2020, 1, 1)),
-            (11, None, Decimal("100000000.00"), dt.date(999, 1, 1)),
+            (11, None, Decimal("10000000000.00"), dt.date(999, 1, 1)),
             (12, 9, None, None),
         ],
-        "cid long, pid long, amount decimal(12,2), day date",
+        "cid long, pid long, amount decimal(14,2), day date",
     )
     return {"parent": parent, "child": child}
 
