@@ -13,7 +13,6 @@ partitions otherwise.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
