@@ -28,7 +28,7 @@ from lakeload.session import work_root
 
 ANCHOR_WORDS = 5
 # Words that one index holds, and passages that one part of a text holds.
-SHARD_WORDS = 700_000
+SHARD_WORDS = 300_000
 PART_WINDOWS = 64
 # Distinct parts that a task gathers before it passes them on.
 GATHERED_PARTS = 100_000

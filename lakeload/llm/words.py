@@ -25,7 +25,7 @@ class _Hashes(dict):
     """64-bit hash of each word met so far."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
