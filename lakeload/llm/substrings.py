@@ -273,20 +273,21 @@ def _without(window: int, keep_spacing: bool, names: list[str]):
         for batch in slices(batches, "text"):
             lengths, removed, kept = [], [], []
             for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts")):
-                many = len((text or "").encode("utf-8").split())
-                lengths.append(many)
+                words = (text or "").encode("utf-8").split()
+                lengths.append(len(words))
+                left = spaced(text or "") if keep_spacing and starts.is_valid else words
                 if starts.is_valid:
-                    words = spaced(text)
                     first = np.unique(starts.values.to_numpy())
-                    change = np.zeros(many + 1, np.int64)
+                    change = np.zeros(len(words) + 1, np.int64)
                     change[first] += 1
                     np.add.at(change, first + window, -1)
-                    left = [w for w, covers in zip(words, np.cumsum(change).tolist()) if not covers]
+                    left = [w for w, covers in zip(left, np.cumsum(change).tolist()) if not covers]
+                removed.append(len(words) - len(left))
+                if not keep_spacing:
+                    text = b" ".join(left).decode("utf-8")
+                elif starts.is_valid:
                     text = "".join(left)
-                    removed.append(many - len(left))
-                else:
-                    removed.append(0)
-                kept.append(text if keep_spacing else " ".join(re.split("[ \t-\r]+", (text or "").strip(" \t\n\v\f\r"))))
+                kept.append(text)
             found = {"n_words": pa.array(lengths), "n_removed": pa.array(removed), "kept_text": pa.array(kept, pa.string())}
             yield pa.RecordBatch.from_arrays([found[n] if n in found else batch.column(n) for n in names], names=names)
 
@@ -313,7 +314,8 @@ def remove_repeated_passages(
     # Every step takes all columns, so that documents are dealt out by id once.
     docs = documents.select(
         F.col(id_col).cast("long").alias("id"),
-        F.col(text_col).alias("text"),
+        # Without an alias that changes nothing, all steps have one plan for this.
+        F.col("text") if text_col == "text" else F.col(text_col).alias("text"),
         *([F.struct(*others).alias("others")] if others else []),
     )
     anchors = docs.where("id is not null").mapInArrow(_anchored(window), "id long, anchor long")
