@@ -1,15 +1,21 @@
-"""Command line: migrate tables from a database, or run a job over a folder.
+"""Command line: migrate tables, register and preview landed ones, or run a job over a folder.
 
     python -m lakeload migrate --url JDBC_URL --user NAME --password-env VAR \\
         --specs /path/column_specs.parquet --lake /lake/root --database retail \\
         [--split receipt_lines=line_id:64] [--query receipts="SELECT ..."] [--plain]
 
+    python -m lakeload register --specs /path/column_specs.parquet --lake /lake/root --database retail \\
+        [--table receipts] [--in-place] [--plain]
+    python -m lakeload preview --database retail [--table receipts] [--rows 5]
+
     python -m lakeload run JOB /folder/of/parquet/tables [--show 20] [--out PATH]
 
 Run it with ``spark-submit`` (or plain ``python`` for a local session); the
 session's own settings, ``spark.checkpoint.dir`` included, apply.  The
 password is read from the named environment variable, never from the
-command line, and is not printed.
+command line, and is not printed.  Tables registered by one command are there
+for the next if the session's catalog outlives it
+(``spark.sql.catalogImplementation=hive``).
 """
 
 from __future__ import annotations
@@ -21,7 +27,9 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from lakeload.operators import transforms
 from lakeload.plans import jobs, migrate
+from lakeload.sources import catalog
 from lakeload.sources.jdbc import JdbcSource
 from lakeload.spec import ESCAPED, PLAIN, specs_from_frame
 
@@ -59,6 +67,19 @@ def build_parser() -> argparse.ArgumentParser:
     m.add_argument("--plain", action="store_true", help="write without escaping (legacy layout)")
     m.add_argument("--resume", action="store_true", help="keep complete snapshots of an earlier run")
 
+    g = sub.add_parser("register", help="register landed folders as tables")
+    g.add_argument("--specs", required=True, help="Parquet table of declared columns")
+    g.add_argument("--table", action="append", default=[], help="table to register (default: all declared)")
+    g.add_argument("--lake", required=True, help="folder that holds one folder per table")
+    g.add_argument("--database", required=True, help="catalog database for the lake tables")
+    g.add_argument("--in-place", action="store_true", help="table folders hold the text files themselves, no snapshots")
+    g.add_argument("--plain", action="store_true", help="lines were written without escaping")
+
+    v = sub.add_parser("preview", help="print the first rows of registered tables")
+    v.add_argument("--database", required=True)
+    v.add_argument("--table", action="append", default=[], help="table to print (default: all registered)")
+    v.add_argument("--rows", type=int, default=5)
+
     r = sub.add_parser("run", help="run a job over a folder of Parquet tables")
     r.add_argument("job", help="job name, a function of lakeload.plans.jobs")
     r.add_argument("data_dir", help="folder holding <table>.parquet")
@@ -95,6 +116,28 @@ def migrate_command(spark: SparkSession, args) -> None:
     report.show(truncate=False)
 
 
+def register_command(spark: SparkSession, args) -> None:
+    specs = specs_from_frame(spark.read.parquet(args.specs))
+    for name in args.table or sorted(specs):
+        catalog.external_table(
+            spark,
+            args.database,
+            name,
+            specs[name].lake_schema(),
+            f"{args.lake.rstrip('/')}/{name}",
+            PLAIN if args.plain else ESCAPED,
+            versioned=not args.in_place,
+        )
+        print(f"registered {args.database}.{name}")
+
+
+def preview_command(spark: SparkSession, args) -> None:
+    for name in args.table or catalog.landed_tables(spark, args.database):
+        print(f"{args.database}.{name}")
+        table = spark.table(f"{args.database}.{name}")
+        transforms.preview(table, args.rows, table.columns[:1]).show(args.rows, truncate=False)
+
+
 def run_command(spark: SparkSession, args) -> None:
     job = getattr(jobs, args.job, None)
     if job is None or args.job.startswith("_") or not callable(job):
@@ -109,10 +152,13 @@ def run_command(spark: SparkSession, args) -> None:
 def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"lakeload-{args.command}").getOrCreate()
-    if args.command == "migrate":
-        migrate_command(spark, args)
-    else:
-        run_command(spark, args)
+    commands = {
+        "migrate": migrate_command,
+        "register": register_command,
+        "preview": preview_command,
+        "run": run_command,
+    }
+    commands[args.command](spark, args)
 
 
 if __name__ == "__main__":

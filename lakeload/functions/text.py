@@ -139,9 +139,9 @@ def field_at(fields, i: int) -> Column:
 
 
 def decode_null(raw, fmt: TextFormat = TextFormat()) -> Column:
-    """NULL when the raw field is exactly the NULL token; empty stays empty."""
+    """NULL when the raw field is exactly a NULL token; empty stays empty."""
     raw = _col(raw)
-    return F.when(raw == F.lit(fmt.null_string), F.lit(None).cast("string")).otherwise(raw)
+    return F.when(raw.isin(*fmt.null_tokens), F.lit(None).cast("string")).otherwise(raw)
 
 
 def unescape(c, fmt: TextFormat = TextFormat()) -> Column:
@@ -188,7 +188,7 @@ def parses_as(raw, dtype: T.DataType, fmt: TextFormat = TextFormat()) -> Column:
     raw = _col(raw)
     if isinstance(dtype, T.StringType):
         return F.lit(True)
-    return (raw == F.lit(fmt.null_string)) | lenient_value(raw, dtype).isNotNull()
+    return raw.isin(*fmt.null_tokens) | lenient_value(raw, dtype).isNotNull()
 
 
 def decoded_fields(fields, schema: T.StructType, fmt: TextFormat = TextFormat()) -> list[Column]:

@@ -222,48 +222,31 @@ def constraint_report(tables: Mapping[str, DataFrame], specs: Mapping[str, Table
 def profile_columns(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
     """Per declared column: rows, NULLs, exact distinct values, text lengths.
 
-    Lengths are in characters and only for text columns.  One aggregation
-    pass per table computes every column's figures.
+    Lengths are in characters and only for text columns.  Each column is read
+    alone and reduced to its distinct values, texts to their 128-bit digests,
+    so no row is multiplied and no long text shuffled.
     """
     parts = []
     for name, spec in specs.items():
-        df = tables[name]
-        text_cols = {c.name for c in spec.columns if c.source_kind in ("VARCHAR", "TEXT")}
-        aggs = [F.count(F.lit(1)).alias("_rows")]
         for c in spec.columns:
-            aggs += [
-                F.count_if(F.col(c.name).isNull()).alias(f"{c.name}__nulls"),
-                F.count_distinct(F.col(c.name)).alias(f"{c.name}__distinct"),
-            ]
-            if c.name in text_cols:
-                aggs += [
-                    F.min(F.char_length(c.name)).alias(f"{c.name}__minlen"),
-                    F.max(F.char_length(c.name)).alias(f"{c.name}__maxlen"),
-                ]
-        stats = df.agg(*aggs)
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(c.name).alias("column_name"),
-                    F.col(f"{c.name}__nulls").cast("long").alias("nulls"),
-                    F.col(f"{c.name}__distinct").cast("long").alias("distinct_values"),
-                    (F.col(f"{c.name}__minlen") if c.name in text_cols else F.lit(None)).cast("int").alias("min_length"),
-                    (F.col(f"{c.name}__maxlen") if c.name in text_cols else F.lit(None)).cast("int").alias("max_length"),
-                )
-                for c in spec.columns
-            ]
-        )
-        parts.append(
-            stats.select(F.col("_rows").cast("long").alias("rows"), F.explode(entries).alias("e")).select(
-                F.lit(name).alias("table_name"),
-                "e.column_name",
-                "rows",
-                "e.nulls",
-                "e.distinct_values",
-                "e.min_length",
-                "e.max_length",
+            value = F.col(c.name)
+            is_text = c.source_kind in ("VARCHAR", "TEXT")
+            length = F.char_length(value) if is_text else F.lit(None).cast("int")
+            values = (
+                tables[name]
+                .groupBy((F.unhex(F.md5(value)) if is_text else value).alias("value"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min(length).alias("shortest"), F.max(length).alias("longest"))
+            )
+            nulls = F.sum(F.when(F.col("value").isNull(), F.col("n")))
+            parts.append(
+                values.agg(
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                    F.coalesce(nulls, F.lit(0)).alias("nulls"),
+                    F.count("value").alias("distinct_values"),
+                    F.min("shortest").alias("min_length"),
+                    F.max("longest").alias("max_length"),
+                ).select(F.lit(name).alias("table_name"), F.lit(c.name).alias("column_name"), "*")
             )
-        )
     return _union(parts)
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.operators.retail import MONEY, line_amount
+from lakeload.operators.sizing import measured_broadcast
 
 # Letters and digits of any script form tokens; everything else separates.
 TOKEN_SEPARATORS = r"[^\p{L}\p{N}]+"
@@ -164,34 +165,31 @@ def receipt_amount_anomalies(
     is negative, differs from its line sum by more than a tenth of it (and a
     unit), or lies over ``z_limit`` robust deviations from its shopper's
     median with at least ``min_history`` receipts behind it.  Medians come
-    from mergeable quantile sketches, so a shopper with a huge share of the
-    receipts is still combined map-side.
+    from counts of equal totals, so a shopper with a huge share of the receipts
+    is reduced to its distinct totals before the shuffle.
     """
     sums = lines.groupBy("receipt_id").agg(
         F.sum(line_amount()).cast(MONEY).alias("line_sum"), F.count(F.lit(1)).alias("line_count")
     )
     known = receipts.where(F.col("total_amount").isNotNull())
-    stats = (
+    totals = (
         known.where(F.col("shopper_id").isNotNull())
-        .groupBy("shopper_id")
-        .agg(
-            F.percentile_approx(F.col("total_amount").cast("double"), 0.5, 1000).alias("median"),
-            F.count(F.lit(1)).alias("history"),
-        )
+        .groupBy("shopper_id", F.col("total_amount").cast("double").alias("total"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    medians = totals.groupBy("shopper_id").agg(
+        F.percentile("total", 0.5, F.col("n")).alias("median"), F.sum("n").alias("history")
     )
     spread = (
-        known.join(stats, "shopper_id")
-        .groupBy("shopper_id")
-        .agg(
-            F.percentile_approx(
-                F.abs(F.col("total_amount").cast("double") - F.col("median")), 0.5, 1000
-            ).alias("mad")
-        )
+        totals.join(medians, "shopper_id")
+        .groupBy("shopper_id", "median", "history")
+        .agg(F.percentile(F.abs(F.col("total") - F.col("median")), 0.5, F.col("n")).alias("mad"))
     )
+    # Stored first, so that the join can split a shopper with very many receipts.
+    stats, _ = measured_broadcast(spread, row_bytes=48)
     scored = (
         known.join(sums, "receipt_id", "left")
         .join(stats, "shopper_id", "left")
-        .join(spread, "shopper_id", "left")
         .withColumn(
             "robust_z",
             F.when(

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from lakeload.operators.keys import assign_surrogate_keys, ntile_by_position
 from lakeload.operators.sizing import measured_broadcast
-from lakeload.session import work_root
 
 MONEY = "decimal(20,2)"
 
@@ -30,7 +29,7 @@ def line_amount() -> F.Column:
 
 
 def month_of(c: str) -> F.Column:
-    return F.date_format(F.col(c).cast("timestamp_ntz"), "yyyy-MM")
+    return F.substring(F.col(c).cast("timestamp_ntz").cast("string"), 1, 7)
 
 
 def daily_revenue(receipts: DataFrame) -> DataFrame:
@@ -232,13 +231,12 @@ def product_pair_cooccurrence(lines: DataFrame, min_receipts: int = 10) -> DataF
     1. Each receipt's product set is made distinct, and only products in at
        least ``min_receipts`` receipts are kept (a pair cannot be more
        frequent than either of its products).
-    2. The ``min_receipts - 1`` largest baskets are set aside.  A pair found
-       only in them is in fewer than ``min_receipts`` receipts, so every
-       qualifying pair also occurs in the remaining baskets, whose pairs are
-       counted by a self-join on the receipt.
-    3. For the candidate pairs that can still qualify, the set-aside baskets
-       add their share through two membership joins, at most
-       ``min_receipts - 1`` rows per candidate.
+    2. The ``min_receipts // 2`` largest baskets are set aside.  The pairs of
+       the others are counted by a self-join on the receipt.  Only pairs that
+       lack no more receipts than were set aside stay candidates, so most
+       pairs drop out here.
+    3. The set-aside baskets add their share to each candidate through two
+       membership joins, at most ``min_receipts // 2`` rows per candidate.
 
     A receipt holding a huge share of all lines therefore never has its
     products paired up.
@@ -250,15 +248,16 @@ def product_pair_cooccurrence(lines: DataFrame, min_receipts: int = 10) -> DataF
         .where(F.col("n") >= min_receipts)
         .select("product_id")
     )
-    work_root(lines.sparkSession)
+    # Stored first, so that the join can split the best-selling product's lines.
+    frequent, _ = measured_broadcast(frequent, row_bytes=16)
     # Read three times below: materialize it once.
     kept = basket.join(frequent, "product_id", "left_semi").checkpoint(eager=True)
     sizes = kept.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("k"))
-    # At most min_receipts - 1 receipt ids (a top-n, a bound fixed by the
+    # At most min_receipts // 2 receipt ids (a top-n, a bound fixed by the
     # parameter), so they are brought to the driver and used as a filter.
     largest = [
         r["receipt_id"]
-        for r in sizes.orderBy(F.desc("k"), "receipt_id").limit(max(min_receipts - 1, 0)).collect()
+        for r in sizes.orderBy(F.desc("k"), "receipt_id").limit(min_receipts // 2).collect()
     ]
     set_aside = len(largest)
     in_largest = F.col("receipt_id").isin(largest) if largest else F.lit(False)

@@ -302,27 +302,26 @@ def incremental_import(
     return int(highest)
 
 
-def imported_rows(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """All committed batches of an incrementally imported folder, typed."""
-    batches = [p for p, ok in storage.versions(spark, f"{folder.rstrip('/')}/data") if ok]
-    if not batches:
-        return spark.createDataFrame([], spec.lake_schema())
-    lines = spark.read.text(batches).withColumnRenamed("value", "line")
-    return delimited.scan_lines(lines, spec.lake_schema(), ESCAPED)
+def imported_table(spark: SparkSession, folder: str, spec: TableSpec, database: str) -> DataFrame:
+    """All committed batches of an incrementally imported folder, registered under the spec's name."""
+    root = f"{folder.rstrip('/')}/data"
+    batches = [p for p, ok in storage.versions(spark, root) if ok]
+    return catalog.appended_table(spark, database, spec.name, spec.lake_schema(), root, batches, ESCAPED)
 
 
 def incremental_receipt_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import receipts into a new landing folder, then again incrementally.
 
     The second run reads the recorded last key and appends nothing new;
-    the folder then holds each receipt exactly once.
+    the registered table then holds each receipt exactly once.
     """
-    folder = f"{job_folder(spark, 'incremental_receipt_import', data_dir)}/{uuid.uuid4().hex[:12]}"
+    run = uuid.uuid4().hex[:12]
+    folder = f"{job_folder(spark, 'incremental_receipt_import', data_dir)}/{run}"
     spec = source_specs(spark, data_dir)["receipts"]
     receipts = _receipts_text(load(spark, data_dir, "receipts"))
     incremental_import(spark, receipts, folder, "receipt_id")
     incremental_import(spark, receipts, folder, "receipt_id")
-    return imported_rows(spark, folder, spec)
+    return imported_table(spark, folder, spec, f"{database_name('incremental_receipt_import', data_dir)}_{run}")
 
 
 def quarantine_bad_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

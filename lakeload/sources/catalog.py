@@ -54,8 +54,9 @@ def typed_view_sql(raw_table: str, schema: T.StructType, fmt: TextFormat) -> str
         f"ELSE _r{i} END AS _d{i}"
         for i in range(len(schema.fields))
     ]
+    tokens = ", ".join(map(_raw, fmt.null_tokens))
     raw_fields = [
-        f"nullif(get(_f, {i}), {_raw(fmt.null_string)}) AS _r{i}" for i in range(len(schema.fields))
+        f"CASE WHEN get(_f, {i}) NOT IN ({tokens}) THEN get(_f, {i}) END AS _r{i}" for i in range(len(schema.fields))
     ]
     typed = []
     for i, f in enumerate(schema.fields):
@@ -136,7 +137,7 @@ def external_table(
         ROOT_PROPERTY: root.rstrip("/"),
         SCHEMA_PROPERTY: schema.simpleString(),
         FORMAT_PROPERTY: "-".join(
-            str(ord(ch)) for ch in fmt.delimiter + fmt.escape + fmt.null_string
+            str(ord(ch)) for ch in fmt.delimiter + fmt.escape + "".join(fmt.null_tokens)
         ),
     }
     if spark.catalog.tableExists(f"{database}.{name}{RAW_SUFFIX}"):
@@ -162,11 +163,45 @@ def external_table(
     return spark.table(view)
 
 
+def appended_table(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    schema: T.StructType,
+    root: str,
+    batches: list[str],
+    fmt: TextFormat = TextFormat(),
+) -> DataFrame:
+    """Register the folders ``batches`` under ``root`` together as table ``database.name``.
+
+    Each batch is a partition of the raw table.  A later call adds the batches
+    that are new and leaves the others as they are.  Returns the table.
+    """
+    ensure_database(spark, database, f"{root.rstrip('/')}_{database}_catalog")
+    raw = f"{_quote(database)}.{_quote(name + RAW_SUFFIX)}"
+    view = f"{_quote(database)}.{_quote(name)}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {raw} (value STRING, batch STRING) USING text "
+        f"PARTITIONED BY (batch) LOCATION '{root}'"
+    )
+    if batches:
+        partitions = " ".join(f"PARTITION (batch='{path.rsplit('/', 1)[-1]}') LOCATION '{path}'" for path in batches)
+        spark.sql(f"ALTER TABLE {raw} ADD IF NOT EXISTS {partitions}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {typed_view_sql(raw, schema, fmt)}")
+    return spark.table(view)
+
+
 def refresh(spark: SparkSession, database: str, name: str) -> None:
     """Drop cached file listings of a registered table after a swap."""
     spark.sql(f"REFRESH TABLE {_quote(database)}.{_quote(name + RAW_SUFFIX)}")
 
 
+def landed_tables(spark: SparkSession, database: str) -> list[str]:
+    """Names of the landed tables registered in a database."""
+    names = (t.name for t in spark.catalog.listTables(database))
+    return sorted(n.removesuffix(RAW_SUFFIX) for n in names if n.endswith(RAW_SUFFIX))
+
+
 def registered_location(spark: SparkSession, database: str, name: str) -> str | None:
     """The folder a registered landed table reads, or None if not registered."""
     raw = f"{_quote(database)}.{_quote(name + RAW_SUFFIX)}"

@@ -24,6 +24,10 @@ class TextFormat:
     escape character inside a value, so any value round-trips.  ``"plain"``
     writes values as they are, the layout of the legacy import tool; a value
     holding the delimiter then shifts later fields.
+
+    Readers take either NULL token as NULL.  In escaped mode each must hold an
+    escape that no written value has, as ``\\N`` does, so that text is never
+    mistaken for NULL.
     """
 
     delimiter: str = ","
@@ -39,6 +43,17 @@ class TextFormat:
             raise ValueError(f"unknown text mode {self.mode!r}")
         if len(self.delimiter) != 1 or len(self.escape) != 1:
             raise ValueError("delimiter and escape must be single characters")
+        if self.mode == "escaped":
+            d, e = re.escape(self.delimiter), re.escape(self.escape)
+            for token in self.null_tokens:
+                one_field = re.fullmatch(f"([^{d}{e}\r\n]|{e}[^\r\n])*", token)
+                if not one_field or re.fullmatch(f"([^{d}{e}]|{e}[{d}{e}])*", token):
+                    raise ValueError(f"NULL token {token!r} can't be told from text in escaped mode")
+
+    @property
+    def null_tokens(self) -> tuple[str, ...]:
+        """The distinct NULL tokens, that of text columns first."""
+        return tuple(dict.fromkeys((self.null_string, self.null_non_string)))
 
 
 ESCAPED = TextFormat()

@@ -33,6 +33,12 @@ def _data_root() -> str:
     return root
 
 
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    """Folder of all scales."""
+    return _data_root()
+
+
 @pytest.fixture(scope="session")
 def sf_small() -> str:
     """Folder of the smallest scale's tables."""

@@ -47,8 +47,8 @@ def test_unique_email_groups_made_up_rows(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_unique_email_matches_brute_force(spark, scale):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+def test_unique_email_matches_brute_force(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
     shoppers = jobs.load(spark, data_dir, "shoppers").select("shopper_id", "email").collect()
     groups = defaultdict(list)
     for r in shoppers:
@@ -104,8 +104,8 @@ def _brute_clusters(rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_duplicate_clusters_match_union_find(spark, scale):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+def test_duplicate_clusters_match_union_find(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
     rows = jobs.load(spark, data_dir, "shoppers").collect()
     got = {tuple(r) for r in jobs.shopper_duplicate_clusters(spark, data_dir).collect()}
     assert got == _brute_clusters(rows)
@@ -130,8 +130,8 @@ def test_clusters_follow_chains(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_constraint_report_counts(spark, scale):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+def test_constraint_report_counts(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
     report = {
         (r["table_name"], r["column_name"], r["check"]): r["violations"]
         for r in jobs.constraint_report_all(spark, data_dir).collect()

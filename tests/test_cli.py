@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from lakeload.__main__ import build_parser, migrate_command, run_command
+from lakeload.__main__ import build_parser, migrate_command, preview_command, register_command, run_command
 from lakeload.sources.jdbc import JdbcSource
 
 
@@ -39,3 +39,16 @@ def test_migrate_from_database(spark, sf_small, scratch_dir, monkeypatch):
     migrate_command(spark, args)
     assert spark.table(f"{db}.receipts").count() == spark.read.parquet(os.path.join(sf_small, "receipts.parquet")).count()
     assert spark.table(f"{db}.shoppers").count() > 0
+
+
+def test_register_and_preview_landed_folders(spark, sf_small, scratch_dir, capsys):
+    lines = [f"{n},7,2024-01-0{n} 10:00:00,{n}.50" for n in range(1, 8)]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch_dir}/receipts")
+    db = "lake_" + uuid.uuid4().hex[:8]
+    specs = os.path.join(sf_small, "column_specs.parquet")
+    register_command(spark, build_parser().parse_args(
+        ["register", "--specs", specs, "--lake", scratch_dir, "--database", db, "--table", "receipts", "--in-place"]
+    ))
+    preview_command(spark, build_parser().parse_args(["preview", "--database", db, "--rows", "3"]))
+    printed = capsys.readouterr().out
+    assert "2024-01-03 10:00:00" in printed and "2024-01-04 10:00:00" not in printed

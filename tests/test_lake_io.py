@@ -128,10 +128,10 @@ def test_resume_skips_complete_and_ignores_partial(spark, sf_small, scratch_dir)
         assert r["source_rows"] == r["landed_rows"] == jobs.load(spark, sf_small, t).count()
 
 
-def test_failure_message_hides_credentials(spark, scratch_dir):
+def test_failure_message_hides_credentials(spark, sf_small, scratch_dir):
     # A made-up password that the failing source puts in its error text.
     source = JdbcSource(url="jdbc:derby:memory:nowhere_x;password=hunter2-made-up", password="hunter2-made-up")
-    spec = jobs.source_specs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))["products"]
+    spec = jobs.source_specs(spark, sf_small)["products"]
     with pytest.raises(migrate.MigrationError) as err:
         migrate.migrate_tables(spark, source, [spec], scratch_dir, "lake_" + uuid.uuid4().hex[:8])
     assert "hunter2-made-up" not in str(err.value)

@@ -11,8 +11,8 @@ from lakeload.plans import jobs
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_category_accuracy_on_held_out_products(spark, scale):
-    products = jobs.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), "products")
+def test_category_accuracy_on_held_out_products(spark, data_root, scale):
+    products = jobs.load(spark, os.path.join(data_root, scale), "products")
     assert models.category_holdout_accuracy(products, seed=1) >= 0.5
 
 

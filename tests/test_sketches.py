@@ -12,8 +12,8 @@ from lakeload.plans import jobs
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def data_dir(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def test_distinct_shoppers_within_five_percent(spark, data_dir):

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeload.operators import constraints, landed
 from lakeload.operators.changes import apply_changes
 from lakeload.plans import jobs, migrate
-from lakeload.sources import storage
+from lakeload.sources import catalog, delimited, storage
 from lakeload.sources.jdbc import JdbcSource
-from lakeload.spec import specs_from_rows
+from lakeload.spec import TextFormat, specs_from_rows
+
+
+def column(name: str, lake_type: str, source_type: str | None = None) -> dict:
+    """Declaration of a plain column of table t."""
+    return dict(table_name="t", position=1, column_name=name, source_type=source_type or lake_type, lake_type=lake_type,
+                nullable=True, max_length=None, constraint_kind=None, ref_table=None, ref_column=None)
 
 
 def test_identifiers_follow_the_database():
@@ -23,8 +31,7 @@ def test_identifiers_follow_the_database():
 
 
 def test_decimals_are_held_to_their_declared_size(spark):
-    row = dict(table_name="t", position=1, column_name="amount", source_type="DECIMAL(6,2)", lake_type="DECIMAL(6,2)",
-               nullable=True, max_length=None, constraint_kind=None, ref_table=None, ref_column=None)
+    row = column("amount", "DECIMAL(6,2)")
     amounts = spark.createDataFrame([(Decimal(a),) for a in ("9999.99", "-10000.00", "10000.00")], "amount decimal(12,2)")
     assert constraints.check_domains({"t": amounts}, specs_from_rows([row])).first()["bad_values"] == 2
 
@@ -60,6 +67,39 @@ def test_import_continues_after_a_crash_at_any_step(spark, scratch_dir):
     assert len(committed) == 2 and spark.read.text(committed).count() == 50
 
 
+def test_imported_batches_are_one_table(spark, scratch_dir):
+    spec = specs_from_rows([column("id", "INT"), column("v", "STRING")])["t"]
+    rows = spark.range(1, 51).select("id", F.lit("a,b").alias("v"))
+    database = f"lake_{uuid.uuid4().hex[:8]}"
+    assert jobs.imported_table(spark, scratch_dir, spec, database).count() == 0
+    for last in (20, 50):
+        jobs.incremental_import(spark, rows.where(F.col("id") <= last), scratch_dir, "id")
+        jobs.imported_table(spark, scratch_dir, spec, database)
+        found = spark.sql(f"SELECT count(DISTINCT id), count(*), max(v) FROM {database}.t").first()
+        assert tuple(found) == (last, last, "a,b")
+
+
+def test_separate_null_tokens_read_back(spark, scratch_dir):
+    fmt = TextFormat(null_string="\\N", null_non_string="\\D")
+    # Made-up rows whose texts look like the tokens.
+    rows = spark.createDataFrame([(1, None), (None, "\\N"), (3, "\\D"), (4, "NULL")], "id int, v string")
+    root, database = f"{scratch_dir}/t", f"lake_{uuid.uuid4().hex[:8]}"
+    written = delimited.snapshot_overwrite(rows, root, fmt)
+    expected = sorted(map(tuple, rows.collect()), key=str)
+    for back in (
+        delimited.delimited_scan(spark, written.path, rows.schema, fmt),
+        catalog.external_table(spark, database, "t", rows.schema, root, fmt),
+    ):
+        assert sorted(map(tuple, back.collect()), key=str) == expected
+
+
+@pytest.mark.parametrize("token", ["NULL", "", "\\\\", "\\", "a,\\N"])
+def test_null_tokens_that_text_could_equal_are_refused(token):
+    with pytest.raises(ValueError, match="NULL token"):
+        TextFormat(null_string=token)
+    TextFormat(null_string=token, mode="plain")
+
+
 def test_a_small_feed_leaves_the_snapshot_unshuffled(spark):
     image = "shopper_id long, sold_at timestamp_ntz, total_amount decimal(10,2)"
     snapshot = spark.range(1000).selectExpr("id receipt_id", "1L shopper_id", "timestamp_ntz'2024-01-01' sold_at", "1.00 total_amount")
