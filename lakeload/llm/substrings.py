@@ -4,7 +4,9 @@ A passage of ``window`` words is removed from every document but the one with
 the smallest id.  Each passage has an anchor, the smallest hash among its runs
 of ``ANCHOR_WORDS`` words, so equal passages have equal anchors wherever they
 stand.  Only the parts of documents whose anchor occurs in another document
-are looked at further.  Spark deals those parts by anchor, and every task
+are looked at further.  Spark deals those parts by anchor.  An anchor that is
+very common, or has more parts than one index holds, is crowded: its parts are
+cut into single passages, which are dealt by all their words.  Every task
 indexes its distinct parts as shards of bounded size: an FM-index over words,
 searched backwards through a wavelet matrix while the parts stream by.  The
 search keeps the longest match up to ``window`` words at each place, which
@@ -30,6 +32,8 @@ ANCHOR_WORDS = 5
 # Words that one index holds, and passages that one part of a text holds.
 SHARD_WORDS = 300_000
 PART_WINDOWS = 64
+# Parts with one anchor that fit an index at any length, with a mark after each.
+ANCHOR_PARTS = SHARD_WORDS // (2 * PART_WINDOWS)
 # Distinct parts that a task gathers before it passes them on.
 GATHERED_PARTS = 100_000
 # Documents looked at for very common anchors, and how many of those are kept.
@@ -145,12 +149,20 @@ def _new_runs(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def _part_starts(first: np.ndarray, anchors: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Where a part starts: a run of at most ``PART_WINDOWS`` passages with one anchor."""
+    place = np.arange(len(first))
+    starts = np.flatnonzero(_new_runs(anchors, owner[first], first - place))
+    run = np.repeat(starts, np.diff(np.append(starts, len(first))))
+    return (place - run) % PART_WINDOWS == 0
+
+
 def _anchored(window: int):
     def anchored(batches):
         for batch in slices(batches, "text"):
             hashes, owner = word_hashes(batch.column("text").to_pylist())
             first, anchors = _anchors(hashes, owner, window)
-            new = _new_runs(anchors, owner[first])
+            new = _part_starts(first, anchors, owner)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(owner[first[new]])), pa.array(anchors[new].view(np.int64))],
                 names=["id", "anchor"],
@@ -160,23 +172,28 @@ def _anchored(window: int):
 
 
 def _parts(window: int):
-    """Cut out the parts of each text whose anchor is shared: runs of passages with one anchor."""
+    """Cut out the parts of each text whose anchor is shared.
+
+    Parts with a crowded anchor are single passages, and the hash of all their
+    words takes the anchor's place.
+    """
+
+    def listed(column: pa.ListArray) -> np.ndarray:
+        text = np.repeat(np.arange(len(column)), pc.list_value_length(column).to_numpy())
+        return column.flatten().to_numpy().view(np.uint64) ^ mixed(text.astype(np.uint64))
 
     def cut(batches):
         for batch in slices(batches, "text"):
             hashes, owner = word_hashes(batch.column("text").to_pylist())
             first, anchors = _anchors(hashes, owner, window)
-            shared = batch.column("anchors")
-            text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(shared).to_numpy())
-            wanted = shared.flatten().to_numpy().view(np.uint64) ^ mixed(text.astype(np.uint64))
-            chosen = np.isin(anchors ^ mixed(owner[first].astype(np.uint64)), wanted)
-            first, anchors = first[chosen], anchors[chosen]
+            in_text = anchors ^ mixed(owner[first].astype(np.uint64))
+            crowded = np.isin(in_text, listed(batch.column("crowded")))
+            chosen = crowded | np.isin(in_text, listed(batch.column("anchors")))
+            first, anchors, crowded = first[chosen], anchors[chosen], crowded[chosen]
             if not len(first):
                 continue
-            place = np.arange(len(first))
-            starts = np.flatnonzero(_new_runs(anchors, owner[first], first - place))
-            run = np.repeat(starts, np.diff(np.append(starts, len(first))))
-            starts = np.flatnonzero((place - run) % PART_WINDOWS == 0)
+            starts = np.flatnonzero(_part_starts(first, anchors, owner) | crowded)
+            anchors = np.where(crowded, gram_hashes(hashes, window)[first], anchors)
             passages = np.diff(np.append(starts, len(first)))
             words = (hashes >> np.uint64(32)).astype("<u4").tobytes()
             begin = first[starts]
@@ -254,11 +271,12 @@ def _searched(window: int):
     def search(batches):
         shard, size = [], 0
         for group in runs(batches, "anchor"):
-            shard.append(group)
-            size += pc.sum(pc.binary_length(group.column("words"))).as_py() // 4
-            if size >= SHARD_WORDS:
+            words = pc.sum(pc.binary_length(group.column("words"))).as_py() // 4 + group.num_rows
+            if shard and size + words > SHARD_WORDS:
                 yield results(shard)
                 shard, size = [], 0
+            shard.append(group)
+            size += words
         if shard:
             yield results(shard)
 
@@ -339,11 +357,15 @@ def remove_repeated_passages(
         "dealt", F.when(F.col("common"), F.col("id"))
     )
     same = Window.partitionBy("anchor", "dealt")
+    crowded = F.coalesce("common", F.col("n") > ANCHOR_PARTS)
     shared = (
-        marked.withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same)})
+        marked.withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same), "n": F.count("*").over(same)})
         .where("common or low < high")
         .groupBy("id")
-        .agg(F.collect_set("anchor").alias("anchors"))
+        .agg(
+            F.collect_set(F.when(~crowded, F.col("anchor"))).alias("anchors"),
+            F.collect_set(F.when(crowded, F.col("anchor"))).alias("crowded"),
+        )
         .checkpoint()
     )
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload.llm import bpe, fingerprints, packing, pii, quality, similarity, substrings, vectors
+from lakeload.llm.grouped import runs
 
 DOCS = "doc_id long, text string, low string, id string"
 
@@ -86,6 +87,31 @@ def test_passages_equal_brute_force(spark, texts):
         assert (got[i]["n_words"], got[i]["n_removed"]) == (len(words), len(covered))
 
 
+@pytest.mark.parametrize("probed", [1, 1000])
+def test_texts_around_a_common_sentence_are_dealt_out(spark, monkeypatch, probed):
+    monkeypatch.setattr(substrings, "PROBED_DOCUMENTS", probed)
+    monkeypatch.setattr(substrings, "ANCHOR_PARTS", 10)
+    searched = substrings._searched
+
+    def in_small_groups(window):
+        search = searched(window)
+
+        def checked(batches):
+            batches = list(batches)
+            assert all(group.num_rows <= 10 for group in runs(iter(batches), "anchor"))
+            return search(iter(batches))
+
+        return checked
+
+    monkeypatch.setattr(substrings, "_searched", in_small_groups)
+    rng = random.Random(6)
+    sentence = _words(rng, 9)
+    rows = [" ".join([*(f"{w}{i}" for w in _words(rng, 15)), *sentence, *_words(rng, 15)]) for i in range(100)]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(rows + rows[:50])], DOCS)
+    got = {r["doc_id"]: r["kept_text"] for r in substrings.remove_repeated_passages(docs).collect()}
+    assert got == dict(enumerate(rows + [""] * 50))
+
+
 def test_spacing_can_be_kept(spark):
     passage = " ".join(_words(random.Random(2), 20))
     rows = [(1, passage, None, None), (2, f"first\n\n{passage}\nlast  line", None, None)]
