@@ -1,9 +1,10 @@
 """Main text of web pages, by removing what a site repeats on its pages.
 
 Every element of a page is hashed with all that it holds.  Spark counts these
-hashes per host over pages with different content.  Elements that recur on a
-large part of a host's pages are its template and are cut out; so are elements
-that by their kind or name never hold main text.
+hashes per host over pages with different main text, so that copies of an
+article count once whatever menu or advert surrounds them.  Elements that
+recur on a large part of a host's pages are its template and are cut out; so
+are elements that by their kind or name never hold main text.
 """
 
 from __future__ import annotations
@@ -141,13 +142,18 @@ def _hashed(batches):
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             pages = batch.slice(start, 500)
-            found = []
+            contents, found = [], []
             for page in pages.column("html").to_pylist():
                 reader = PageReader()
-                reader.read(page)
+                text = "\n".join(reader.read(page))
+                contents.append(xxhash.xxh64_intdigest(text.encode("utf-8", "replace")))
                 found.append(np.unique(np.array(reader.hashes, np.uint64)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pages.column("host"), pages.column("content"), pa.array(found, pa.list_(pa.int64()))],
+                [
+                    pages.column("host"),
+                    pa.array(np.array(contents, np.uint64).view(np.int64)),
+                    pa.array(found, pa.list_(pa.int64())),
+                ],
                 names=["host", "content", "elements"],
             )
 
@@ -177,7 +183,7 @@ def main_text(
 
     An element is part of a host's template if it recurs on at least
     ``least_pages`` pages and ``least_share`` of all pages of that host,
-    pages with equal HTML counting once.  Returns one row per row of
+    pages with equal main text counting once.  Returns one row per row of
     ``pages``: the id, the URL and ``text``, one line per block.  A null page
     has an empty text; pages without a host form a site together.
     """
@@ -185,7 +191,7 @@ def main_text(
     pages = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html")
     ).withColumn("host", F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#]*)", 1))))
-    elements = pages.select("host", F.xxhash64("html").alias("content"), "html").mapInArrow(
+    elements = pages.select("host", "html").mapInArrow(
         _hashed, "host long, content long, elements array<long>"
     ).checkpoint()
     sizes = elements.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))

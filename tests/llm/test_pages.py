@@ -25,6 +25,14 @@ def test_main_text_without_template_and_furniture(spark):
     assert (got[100], got[101], got[102]) == ("", "", "only this")
 
 
+def test_copies_of_an_article_are_not_template(spark):
+    page = "<nav><a>Home {0}</a></nav><div class='ad'>Buy {0}</div><article><h1>{1}</h1><p>Text of {1}</p></article>"
+    rows = [(n, "https://a.example.org/x", page.format(n, "copied" if n < 8 else f"page {n}")) for n in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html.main_text(pages).collect()}
+    assert got == {n: f"{t}\nText of {t}" for n in range(12) for t in ["copied" if n < 8 else f"page {n}"]}
+
+
 def test_archive_restores_every_record(spark, scratch_dir):
     rows = [(1, "u1", "same é"), (2, "u2", "same é"), (3, None, None), (4, "u4", ""), (5, "u5", "other"), (5, "u5", "other")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
