@@ -48,14 +48,14 @@ def write_archive(
     Of the captures with equal payloads of at least ``least_bytes`` bytes, that
     with the smallest id is a response and the others revisit it.  Smaller
     payloads are all responses.  A null payload is an empty one, and a null
-    URI has no header line.  Captures need an id; rows that repeat an id and
-    a payload give equal records.
+    URI has no header line.  Rows that repeat an id and a payload give equal
+    records.  A capture without an id is a response with a random record id.
     """
     captures = captures.select(
         F.col(id_col).cast("long").alias("id"),
         F.regexp_replace(F.col(uri_col), r"[\r\n]", "").alias("uri"),
         F.coalesce(payload, F.lit(b"")).alias("payload"),
-    ).where("id is not null")
+    )
     described = captures.select(
         "id",
         "uri",
@@ -69,9 +69,20 @@ def write_archive(
     first.write.parquet(f"{folder}/first")
     first = captures.sparkSession.read.parquet(f"{folder}/first")
 
-    captures.join(first.withColumnRenamed("first_id", "id"), "id").where(
-        F.sha2("payload", 256) == F.col("digest")
-    ).dropDuplicates(["id", "digest"]).select("digest", "payload").write.parquet(f"{folder}/payloads")
+    stored = captures.select("id", F.sha2("payload", 256).alias("digest"), "payload")
+    named = (
+        stored.join(first.withColumnRenamed("first_id", "id"), ["id", "digest"])
+        .dropDuplicates(["id", "digest"])
+        .select("digest", "payload")
+    )
+    # Payloads that no capture with an id has.
+    unnamed = (
+        stored.where("id is null")
+        .select("digest", "payload")
+        .dropDuplicates(["digest"])
+        .join(first.where("first_id is null"), "digest", "left_semi")
+    )
+    named.unionByName(unnamed).write.parquet(f"{folder}/payloads")
 
     revisits = (F.col("size") >= least_bytes) & (F.col("id") != F.col("first_id"))
     http = F.concat(
@@ -80,10 +91,11 @@ def write_archive(
         F.lit(_CRLF),
     )
     refers_to = F.when(revisits, _record_id(F.col("first_id")))
+    random_id = F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">"))
     warc = F.concat(
         F.lit(f"WARC/1.1{_CRLF}"),
         _line("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
-        _line("WARC-Record-ID", _record_id(F.col("id"))),
+        _line("WARC-Record-ID", F.coalesce(_record_id(F.col("id")), random_id)),
         _line("WARC-Date", F.lit(captured_at)),
         _line("WARC-Target-URI", F.col("uri")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
@@ -126,7 +138,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         return F.when(value != "", value)
 
     def number(name: str) -> Column:
-        return F.regexp_extract(header(name), "([0-9-]+)>", 1).try_cast("long")
+        return F.regexp_extract(header(name), "<urn:capture:([0-9-]+)>", 1).try_cast("long")
 
     kept = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
     return (

@@ -51,3 +51,14 @@ def test_archive_restores_every_record(spark, scratch_dir):
         length = int(head.rpartition(b"Content-Length: ")[2])
         assert head.startswith(b"WARC/1.1\r\n") and block[length:] == b"\r\n\r\n"
         assert block[:length].endswith(b"\r\n\r\n" + (texts[r["id"]] if r["record_type"] == "response" else b""))
+
+
+def test_captures_without_an_id_are_archived(spark, scratch_dir):
+    rows = [(1, "u1", "same"), (2, "u2", "same"), (None, "u3", "same"), (None, "u4", "other"), (None, "u5", "other")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    target = f"{scratch_dir}/archive"
+    archive.write_archive(pages, target, "page_id", "url", F.col("html").cast("binary"))
+    got = archive.read_archive(spark, target).orderBy("uri").collect()
+    assert [(r["id"], r["uri"], bytes(r["payload"]).decode()) for r in got] == rows
+    assert [r["record_type"] for r in got] == ["response", "revisit", "response", "response", "response"]
+    assert spark.read.parquet(f"{target}/payloads").count() == 2
