@@ -1,10 +1,10 @@
-"""Joining documents whose word shingles overlap, by a MinHash LSH forest.
+"""Joining documents whose word shingles overlap, by MinHash banding.
 
 Each text is the set of its runs of five words (all its words, if fewer).
-Every tree of the forest orders the documents by a signature of MinHash
-values; documents under a common prefix are candidates.  Prefixes start at
-full length and are shortened until pairs at the wanted similarity are found
-with the wanted recall.  Candidates are then compared exactly.
+Every tree gives a document a prefix of MinHash values, hashed to one key;
+documents with a common key are candidates.  All prefixes have one length, the
+longest at which pairs at the wanted similarity are expected to meet with the
+wanted recall.  Candidates are then compared exactly.
 
 What is shuffled stays linear in the input: equal shingle sets are one
 representative, a prefix shared by many documents gives each one link to its
