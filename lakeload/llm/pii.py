@@ -70,7 +70,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
         return []
     spans = [(0, *span) for span in _emails(text)]
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) < 4 and int(part or "0") <= 255 for part in (p.lstrip("0") for p in match[0].split("."))):
             spans.append((1, *match.span()))
     for match in _CARD.finditer(text):
         digits = _digits(match[0])

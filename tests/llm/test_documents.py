@@ -231,6 +231,11 @@ def test_personal_data_patterns_and_masking(spark):
     assert got[3] == "" and got[4] == "chapter 1. nothing 12 here"
 
 
+def test_addresses_may_have_many_leading_zeros():
+    text = "0" * 5000 + ".1.1.1"
+    assert (1, 0, len(text)) in pii.pattern_spans(text)
+
+
 def test_long_texts_without_spaces_take_linear_time():
     for text in ("1" * 200_000 + "@", "a" * 200_000 + "@", "1." * 100_000):
         pii.all_spans(text, pii.SpanModel())
