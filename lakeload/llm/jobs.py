@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import archive, bpe, html, packing, pii, quality, similarity, substrings, vectors
+from lakeload.llm import archive, bpe, html, packing, pii, prefix_counts, quality, similarity, substrings, vectors
 from lakeload.session import work_root
 
 
@@ -44,6 +44,18 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact token counts of all documents, and which exceed a context of 512 tokens."""
+    text = F.coalesce("text", F.lit(""))
+    counted = prefix_counts.prefix_counts(spark, tokenizer("byte_bpe_50k.json"))
+    return (
+        table(spark, folder, "documents")
+        .select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), counted(text).alias("counts"))
+        .select("doc_id", "n_bytes", prefix_counts.tokens_within(F.col("counts")).alias("n_tokens"))
+        .withColumn("over_limit", F.col("n_tokens") > 512)
+    )
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC records, then describe each record as read back."""
     target = f"{work_root(spark)}/archives/{uuid.uuid4().hex}"
