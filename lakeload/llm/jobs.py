@@ -8,7 +8,19 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import archive, bpe, html, packing, pii, prefix_counts, quality, similarity, substrings, vectors
+from lakeload.llm import (
+    alignment,
+    archive,
+    bpe,
+    html,
+    packing,
+    pii,
+    prefix_counts,
+    quality,
+    similarity,
+    substrings,
+    vectors,
+)
 from lakeload.session import work_root
 
 
@@ -56,6 +68,14 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in all documents, and how common the links are."""
+    documents, _ = alignment.align_documents(
+        table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    )
+    return documents
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC records, then describe each record as read back."""
     target = f"{work_root(spark)}/archives/{uuid.uuid4().hex}"
