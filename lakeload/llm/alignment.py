@@ -18,8 +18,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +73,14 @@ class Aligner:
             raise ValueError("pieces that run over the start of a word aren't supported")
         self._words: dict[str, tuple[str, bytes, bytes] | None] = {}
         self._wide_space = regex.compile(r"\s\s").search
+        # Punctuation after a letter starts a token in the first tokenizer; in the second it may.
+        mixed = regex.compile(r"\p{L}[.,;:!?]")
+        self._marks_apart = not any(mixed.search(self._b.id_to_piece(i)) for i in pieces)
+        self._marks = {mark: self._mark(mark) for mark in ".,;:!?"}
+
+    def _mark(self, mark: str) -> tuple[str, bytes, bytes]:
+        a, b = self._a.token_to_id(mark), self._b.piece_to_id(mark)
+        return f"{a}|{b}", array("q", (1, 1, 1)).tobytes(), array("q", (a << 32 | b,)).tobytes()
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self._b.id_to_piece(i)
@@ -81,34 +89,65 @@ class Aligner:
         return piece.replace("▁", " ").encode("utf-8")
 
     def _linked(self, text: str) -> tuple[str, bytes, bytes] | None:
-        """Groups of a space and ``text`` as text, their sizes, and all links; None if bytes differ."""
-        whole = (" " + text).encode("utf-8")
-        a_ids = self._a.encode(" " + text, add_special_tokens=False).ids
-        # Without a word after it, a space is a token of its own.
-        b_ids = self._b.encode(text) or [self._b.piece_to_id("▁")]
+        """Groups of a stretch that starts with white space, as text, their sizes, and all links.
+
+        None if a tokenizer changes its bytes.
+        """
+        whole = text.encode("utf-8")
+        if text[1:].isalpha() and text.isascii() and text[0] == " ":
+            a_ids = [t.id for t in self._a.model.tokenize("Ġ" + text[1:])]
+        else:
+            a_ids = self._a.encode(text, add_special_tokens=False).ids
+        if text[0] != " ":
+            b_ids = self._b.encode(text)[1:]
+        else:
+            # Without a word after it, a space is a token of its own.
+            b_ids = self._b.encode(text[1:]) or [self._b.piece_to_id("▁")]
         a_parts, b_parts = [self._a_bytes[i] for i in a_ids], [self._b_bytes[i] for i in b_ids]
         if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
             return None
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        if a_ends == b_ends:
-            groups = [((a,), (b,)) for a, b in zip(a_ids, b_ids)]
-        else:
-            groups, a_from, b_from = [], 0, 0
-            a_at, b_at = {e: n for n, e in enumerate(a_ends, 1)}, {e: n for n, e in enumerate(b_ends, 1)}
-            for end in sorted(a_at.keys() & b_at.keys()):
-                groups.append((a_ids[a_from : a_at[end]], b_ids[b_from : b_at[end]]))
-                a_from, b_from = a_at[end], b_at[end]
-        links = [a << 32 | b for a_group, b_group in groups for a in a_group for b in b_group]
-        written = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-        sizes = np.array([len(a_ids), len(b_ids), len(groups)], np.int64).tobytes()
-        return written, sizes, np.array(links, np.int64).tobytes()
+        groups, links = [], array("q")
+        a_left, b_left = iter(zip(a_ids, a_parts)), iter(zip(b_ids, b_parts))
+        a_end = b_end = 0
+        while a_end < len(whole):
+            a, part = next(a_left)
+            a_group, a_end = [a], a_end + len(part)
+            b, part = next(b_left)
+            b_group, b_end = [b], b_end + len(part)
+            while a_end != b_end:
+                if a_end < b_end:
+                    a, part = next(a_left)
+                    a_group.append(a)
+                    a_end += len(part)
+                else:
+                    b, part = next(b_left)
+                    b_group.append(b)
+                    b_end += len(part)
+            if len(a_group) == len(b_group) == 1:
+                groups.append(f"{a}|{b}")
+                links.append(a << 32 | b)
+            else:
+                groups.append(f"{','.join(map(str, a_group))}|{','.join(map(str, b_group))}")
+                links.extend([a << 32 | b for a in a_group for b in b_group])
+        return ";".join(groups), array("q", (len(a_ids), len(b_ids), len(groups))).tobytes(), links.tobytes()
 
     def _word(self, word: str) -> tuple[str, bytes, bytes] | None:
-        if word not in self._words:
-            if len(self._words) > KNOWN_WORDS:
-                self._words.clear()
-            self._words[word] = self._linked(word)
-        return self._words[word]
+        """Links of a word and the space before it; one that starts with a line end has no space."""
+        known = self._words.get(word, self)
+        if known is not self:
+            return known
+        line, _, rest = word[1:].partition("\n")
+        if rest:
+            # Lines end anywhere between words, so such pairs of words are not remembered.
+            return _joined(self._word(word[0] + line), self._word("\n" + rest))
+        if self._marks_apart and word[-1:] in self._marks and word[-2:-1].isalpha():
+            linked = _joined(self._word(word[:-1]), self._marks[word[-1]])
+        else:
+            linked = self._linked(word if word[:1] == "\n" else " " + word)
+        if len(self._words) > KNOWN_WORDS:
+            self._words.clear()
+        self._words[word] = linked
+        return linked
 
     def text(self, text: str | None) -> tuple[str, np.ndarray, np.ndarray]:
         """Groups of a text as text, numbers of tokens and groups, and its links as a << 32 | b.
@@ -116,15 +155,22 @@ class Aligner:
         A single space starts a token on both sides, so words are linked on their own.
         """
         if text:
-            split = [text] if self._wide_space(" " + text) else text.split(" ")
-            words = list(map(self._word, split)) if len(split) > 1 else [self._linked(text)]
-            if None not in words:
-                written, sizes, links = zip(*words)
-                numbers = np.frombuffer(b"".join(sizes), np.int64).reshape(-1, 3).sum(axis=0)
-                return ";".join(written), numbers, np.frombuffer(b"".join(links), np.int64)
+            wide = self._wide_space(" " + text)
+            words = [self._linked(" " + text)] if wide else list(map(self._word, text.split(" ")))
+            if linked := _joined(*words):
+                written, sizes, links = linked
+                numbers = np.frombuffer(sizes, np.int64).reshape(-1, 3).sum(axis=0)
+                return written, numbers, np.frombuffer(links, np.int64)
         return "", np.zeros(3, np.int64), np.zeros(0, np.int64)
 
 
+def _joined(*parts: tuple[str, bytes, bytes] | None) -> tuple[str, bytes, bytes] | None:
+    if None in parts:
+        return None
+    written, sizes, links = zip(*parts)
+    return ";".join(written), b"".join(sizes), b"".join(links)
+
+
 def token_groups(spark: SparkSession, a_file: str, b_file: str):
     """A column function that gives a text's groups, as ``a1,a2|b1;a3|b2,b3`` with ids in order.
 
