@@ -20,6 +20,7 @@ from lakeload.llm import (
     similarity,
     substrings,
     vectors,
+    whitening,
 )
 from lakeload.session import work_root
 
@@ -76,6 +77,11 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     return documents
 
 
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 16 leading principal components, scaled to variance one."""
+    return whitening.whitened_vectors(table(spark, folder, "embeddings"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC records, then describe each record as read back."""
     target = f"{work_root(spark)}/archives/{uuid.uuid4().hex}"
