@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions import text as tx
-from lakeload.spec import TextFormat
+from lakeload.spec import TableSpec, TextFormat
 
 
 def project_columns(df: DataFrame, columns: Sequence[str | tuple[str, str] | Column]) -> DataFrame:
@@ -160,3 +160,13 @@ def lenient_cast(
     """Type each line by ``schema``; bad or missing values become NULL."""
     split = lines.select(*keys, tx.split_fields(line_col, fmt).alias("_f"))
     return lenient_typed(split, "_f", schema, keys, fmt)
+
+
+def rows_as_text(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each row as its table, its key and its values in column order as text; NULL stays NULL."""
+    types = table.schema
+    return table.select(
+        F.lit(spec.name).alias("table_name"),
+        F.col(spec.primary_key).cast("long").alias("row_key"),
+        F.array(*[tx.value_text(c, types[c].dataType) for c in spec.column_names]).alias("fields"),
+    )
