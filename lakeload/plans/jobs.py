@@ -34,6 +34,7 @@ from lakeload.operators import (
     retail,
     sketches,
     transforms,
+    trusted,
 )
 from lakeload.plans import migrate
 from lakeload.session import database_name, job_folder
@@ -427,6 +428,14 @@ def constraint_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.constraint_report(source_tables(spark, data_dir), source_specs(spark, data_dir))
 
 
+def build_trusted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rows that hold every declared constraint as tables; return the others with their reasons."""
+    return trusted.build_trusted_tables(
+        spark, source_tables(spark, data_dir), source_specs(spark, data_dir),
+        job_folder(spark, "build_trusted_tables", data_dir), database_name("build_trusted_tables", data_dir),
+    )
+
+
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, NULLs, exact distinct values and text lengths of every declared column."""
     return constraints.profile_columns(source_tables(spark, data_dir), source_specs(spark, data_dir))

@@ -50,14 +50,21 @@ def has_snapshot(spark: SparkSession, root: str) -> bool:
     return storage.current_version(spark, root) is not None
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Register (or move) table ``database.name`` over the folder ``path``."""
+def register_table(
+    spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet", ddl: str | None = None
+) -> DataFrame:
+    """Register (or move) table ``database.name`` over the folder ``path``.
+
+    With its columns declared in ``ddl`` the folder may be absent, as when no
+    row belongs there.
+    """
     q = f"`{database}`.`{name}`"
     if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {q}")
     else:
-        spark.sql(f"CREATE TABLE {q} USING {fmt} LOCATION '{path}'")
+        columns = f"({ddl})" if ddl else ""
+        spark.sql(f"CREATE TABLE {q} {columns} USING {fmt} LOCATION '{path}'")
     return spark.table(q)
 
 
