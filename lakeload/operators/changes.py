@@ -12,7 +12,7 @@ same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.operators.keys import next_in_order
@@ -107,3 +107,78 @@ def insert_batch(changes: DataFrame) -> DataFrame:
         .where(F.col("op") == "I")
         .select("committed_at", "change_id", *IMAGE)
     )
+
+
+def daily_versions(snapshot: DataFrame, changes: DataFrame, key: str = "receipt_id") -> DataFrame:
+    """Every state that a row had at the end of some day, with the days it lasted.
+
+    A version holds at the end of each day from ``from_day`` up to, not
+    including, ``to_day``.  Rows of the snapshot have no ``from_day``, and what
+    holds today has no ``to_day``.  Of the changes to a key on one day only the
+    last one counts, so no key has more versions than the feed has days.
+    """
+    last = changes.groupBy(key, F.to_date("committed_at").alias("from_day")).agg(
+        F.max(F.struct("committed_at", "change_id", "op", *IMAGE)).alias("v")
+    )
+    in_order = Window.partitionBy(key).orderBy("from_day")
+    changed = last.select(
+        key, *[f"v.{c}" for c in IMAGE], "v.op", "from_day", F.lead("from_day").over(in_order).alias("to_day")
+    )
+    first_days, _ = measured_broadcast(
+        changes.groupBy(key).agg(F.min(F.to_date("committed_at")).alias("to_day")), row_bytes=32
+    )
+    imported = snapshot.select(key, *IMAGE, F.lit(None).cast("date").alias("from_day")).join(first_days, key, "left")
+    return imported.unionByName(changed.where(F.col("op").isin("I", "U")).drop("op"))
+
+
+def monthly_totals_by_day(versions: DataFrame, days: DataFrame) -> DataFrame:
+    """Receipts and revenue of each sale month as they stood at the end of each of ``days``.
+
+    Each version adds to its month on its first day and takes itself away on the
+    day that ends it.  Running sums over these few numbers give every day's
+    totals from one pass, without building any day's table.
+    """
+    bounds = days.agg(F.min("as_of_date").alias("first_day"), F.max("as_of_date").alias("last_day"))
+    month = F.substring(F.col("sold_at").cast("string"), 1, 7)
+    amount = F.col("total_amount").cast("decimal(20,2)")
+    moves = (
+        versions.crossJoin(F.broadcast(bounds))
+        .select(
+            month.alias("sale_month"),
+            amount.alias("amount"),
+            F.explode(
+                F.array(
+                    F.struct(F.coalesce("from_day", "first_day").alias("day"), F.lit(1).alias("sign")),
+                    F.struct(F.col("to_day").alias("day"), F.lit(-1).alias("sign")),
+                )
+            ).alias("move"),
+        )
+        .where("move.day is not null")
+        .groupBy("sale_month", "move.day")
+        .agg(
+            F.sum("move.sign").alias("receipts"),
+            F.sum(F.when(F.col("amount").isNotNull(), F.col("move.sign"))).alias("amounts"),
+            F.sum(F.when(F.col("move.sign") > 0, F.col("amount")).otherwise(-F.col("amount"))).alias("revenue"),
+        )
+    )
+    by_month = Window.partitionBy("sale_month").orderBy("day")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = moves.select(
+        "sale_month",
+        "day",
+        F.date_sub(F.lead("day").over(by_month), 1).alias("until"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("receipts", "amounts", "revenue")],
+    )
+    every_day = totals.crossJoin(F.broadcast(bounds)).withColumn(
+        "as_of_date", F.explode(F.sequence("day", F.coalesce("until", "last_day")))
+    )
+    return (
+        every_day.join(F.broadcast(days), "as_of_date", "left_semi")
+        .where("receipts > 0")
+        .select(
+            "as_of_date",
+            "sale_month",
+            "receipts",
+            F.when(F.col("amounts") > 0, F.col("revenue")).cast("decimal(20,2)").alias("revenue"),
+        )
+    )

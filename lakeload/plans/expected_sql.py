@@ -661,3 +661,23 @@ SELECT table_name, CAST(logged_at AS DATE) AS run_date, count(*) AS runs, sum(re
        CASE WHEN sum(seconds) > 0 THEN sum(megabytes) / sum(seconds) END AS mb_per_second
 FROM r GROUP BY 1, 2
 """
+
+RECEIPTS_AS_OF_SQL = """
+WITH changes AS (
+  SELECT DISTINCT change_id, receipt_id, op, sold_at, total_amount, committed_at FROM receipt_changes
+), days AS (
+  SELECT DISTINCT committed_at::DATE AS as_of_date FROM changes
+), latest AS (
+  SELECT as_of_date, receipt_id, op, sold_at, total_amount
+  FROM days JOIN changes ON committed_at::DATE <= as_of_date
+  QUALIFY row_number() OVER (PARTITION BY as_of_date, receipt_id ORDER BY committed_at DESC, change_id DESC) = 1
+), state AS (
+  SELECT as_of_date, sold_at, total_amount FROM latest WHERE op IN ('I', 'U')
+  UNION ALL
+  SELECT as_of_date, sold_at, total_amount FROM days CROSS JOIN receipts
+  WHERE (as_of_date, receipt_id) NOT IN (SELECT (as_of_date, receipt_id) FROM latest)
+)
+SELECT as_of_date, strftime(sold_at, '%Y-%m') AS sale_month, count(*) AS receipts,
+       sum(total_amount)::DECIMAL(20,2) AS revenue
+FROM state GROUP BY ALL
+"""

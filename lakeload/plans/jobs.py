@@ -520,6 +520,36 @@ def receipt_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_history(load(spark, data_dir, "receipt_changes"))
 
 
+def register_history(spark: SparkSession, database: str, path: str) -> None:
+    """Make stored daily versions of receipts readable in SQL.
+
+    ``receipts`` is the table as it stands now, imported and changed rows
+    together.  With ``database`` current, ``SELECT * FROM receipts_as_of(DATE '2025-01-10')``
+    reads the same table as it stood at the end of that day.
+    """
+    lake.register_table(spark, database, "receipt_versions", path)
+    columns = "receipt_id, shopper_id, sold_at, total_amount"
+    versions = f"`{database}`.`receipt_versions`"
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`receipts` AS SELECT {columns} FROM {versions} WHERE to_day IS NULL")
+    spark.sql(
+        f"CREATE OR REPLACE FUNCTION `{database}`.`receipts_as_of`(day DATE) "
+        "RETURNS TABLE (receipt_id BIGINT, shopper_id BIGINT, sold_at TIMESTAMP_NTZ, total_amount DECIMAL(10,2)) "
+        f"RETURN SELECT {columns} FROM {versions} "
+        "WHERE (from_day IS NULL OR from_day <= receipts_as_of.day) AND (to_day IS NULL OR to_day > receipts_as_of.day)"
+    )
+
+
+def receipts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep receipts readable as of any day, and report how each day's changes restated the months."""
+    root, db = job_folder(spark, "receipts_as_of", data_dir), database_name("receipts_as_of", data_dir)
+    feed = load(spark, data_dir, "receipt_changes")
+    path = lake.write_version(changes.daily_versions(load(spark, data_dir, "receipts"), feed), root)
+    catalog.ensure_database(spark, db, f"{root}/_database")
+    register_history(spark, db, path)
+    days = feed.select(F.to_date("committed_at").alias("as_of_date")).distinct()
+    return changes.monthly_totals_by_day(spark.table(f"`{db}`.`receipt_versions`"), days)
+
+
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per commit day: changes, changes over an hour late, and the largest delay."""
     return changes.late_change_report(load(spark, data_dir, "receipt_changes"))
