@@ -14,8 +14,11 @@ snapshot, and one with another root or schema is an error.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions import text as tx
@@ -191,6 +194,46 @@ def appended_table(
     return spark.table(view)
 
 
+LINES_PROPERTY = "lakeload.lines"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def table_of_files(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    schema: T.StructType,
+    files: Mapping[str, str],
+    fmt: TextFormat = TextFormat(),
+) -> DataFrame:
+    """Register landed files, given as names with their folders, together as table ``database.name``.
+
+    An existing table goes over to the new files at once: a new raw table is
+    filled first and then put under the view, so that readers see either the
+    old files or the new ones.  ``file_lines`` reads the lines with their file.
+    """
+    raw = f"{_quote(database)}.{_quote(f'{name}_files_{uuid.uuid4().hex[:12]}')}"
+    spark.sql(f"CREATE TABLE {raw} (value STRING, file STRING) USING text PARTITIONED BY (file)")
+    for start in range(0, len(files), 500):
+        part = list(files.items())[start : start + 500]
+        added = " ".join(f"PARTITION (file={_text(file)}) LOCATION {_text(folder)}" for file, folder in part)
+        spark.sql(f"ALTER TABLE {raw} ADD {added}")
+    view = f"{_quote(database)}.{_quote(name)}"
+    properties = f"TBLPROPERTIES ('{LINES_PROPERTY}' = '{raw}')"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} {properties} AS {typed_view_sql(raw, schema, fmt)}")
+    return spark.table(view)
+
+
+def file_lines(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Raw lines of a table of files: ``line``, the ``file`` it is in, and that file's ``folder``."""
+    raw = _properties(spark, f"{_quote(database)}.{_quote(name)}")[LINES_PROPERTY]
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    return spark.table(raw).select(F.col("value").alias("line"), "file", folder.alias("folder"))
+
+
 def refresh(spark: SparkSession, database: str, name: str) -> None:
     """Drop cached file listings of a registered table after a swap."""
     spark.sql(f"REFRESH TABLE {_quote(database)}.{_quote(name + RAW_SUFFIX)}")
