@@ -10,6 +10,7 @@ are elements that by their kind or name never hold main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -44,17 +45,18 @@ NAMES = re.compile(
 
 
 class _Element:
-    __slots__ = ("tag", "digest", "first_block", "aside", "main")
+    __slots__ = ("tag", "digest", "first_block", "first_text", "aside", "main")
 
-    def __init__(self, tag: str, named: str, first_block: int, aside: bool, main: bool):
-        self.tag, self.first_block, self.aside, self.main = tag, first_block, aside, main
+    def __init__(self, tag: str, named: str, first_block: int, first_text: int, aside: bool, main: bool):
+        self.tag, self.first_block, self.first_text, self.aside, self.main = tag, first_block, first_text, aside, main
         self.digest = xxhash.xxh64(f"{tag} {named}")
 
 
 class PageReader(HTMLParser):
     """Collects a page's text blocks and the hash of each of its elements.
 
-    Elements whose hash is in ``template`` are left out of the text.
+    Elements whose hash is in ``template`` are left out of the text, but for those
+    that stand in a line with other text, such as a name in a sentence.
     """
 
     def __init__(self, template: frozenset[int] = frozenset()):
@@ -63,43 +65,57 @@ class PageReader(HTMLParser):
         self.hashes: list[int] = []
         self._blocks: list[tuple[str, bool]] = []
         self._text: list[str] = []
-        self._open = [_Element("", "", 0, False, False)]
+        # Which parts of the open block's text are not in a template element.
+        self._own: list[bool] = []
+        self._open = [_Element("", "", 0, 0, False, False)]
+        self._open_blocks: list[int] = []
+        self._open_tags: Counter[str] = Counter()
 
     def _end_block(self) -> None:
         if self._text:
             text = " ".join("".join(self._text).split())
-            if text:
+            if text and any(own and part.strip() for own, part in zip(self._own, self._text)):
                 self._blocks.append((text, self._open[-1].main))
-            self._text = []
+            self._text, self._own = [], []
+
+    def _cut(self, element: _Element) -> None:
+        """Leave out a template element's text; what came before it in its block stays."""
+        if element.tag in BLOCKS:
+            del self._blocks[element.first_block :]
+        elif len(self._blocks) == element.first_block:
+            self._own[element.first_text :] = [False] * (len(self._own) - element.first_text)
+        else:
+            self._end_block()
+            del self._blocks[element.first_block + bool(element.first_text) :]
 
     def _close(self) -> None:
         element = self._open[-1]
         if element.tag in BLOCKS:
             self._end_block()
+            self._open_blocks.pop()
         self._open.pop()
+        self._open_tags[element.tag] -= 1
         value = element.digest.intdigest()
         self._open[-1].digest.update(value.to_bytes(8, "little"))
         if not element.aside:
             self.hashes.append(value)
             if value in self._template:
-                self._end_block()
-                del self._blocks[element.first_block :]
+                self._cut(element)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             # A paragraph ends where the next block starts.
-            for depth in range(len(self._open) - 1, max(0, len(self._open) - 8), -1):
-                if self._open[depth].tag == "p":
-                    while len(self._open) > depth:
-                        self._close()
-                    break
-                if self._open[depth].tag in BLOCKS:
-                    break
+            if self._open_blocks and self._open[self._open_blocks[-1]].tag == "p":
+                paragraph = self._open_blocks[-1]
+                while len(self._open) > paragraph:
+                    self._close()
             while self._open[-1].tag in ENDED_BY.get(tag, ()):
                 self._close()
             self._end_block()
         if tag in VOID:
-            self._text += [" "] if tag == "br" else []
+            if tag == "br":
+                self._text.append(" ")
+                self._own.append(True)
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         above = self._open[-1]
@@ -108,7 +124,10 @@ class PageReader(HTMLParser):
             bool(named) and tag not in ("html", "body", "article", "main") and bool(NAMES.search(named))
         )
         main = above.main or tag in ("article", "main")
-        self._open.append(_Element(tag, named, len(self._blocks), aside, main))
+        if tag in BLOCKS:
+            self._open_blocks.append(len(self._open))
+        self._open_tags[tag] += 1
+        self._open.append(_Element(tag, named, len(self._blocks), len(self._text), aside, main))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -116,7 +135,7 @@ class PageReader(HTMLParser):
             self._close()
 
     def handle_endtag(self, tag: str) -> None:
-        if any(e.tag == tag for e in self._open[1:]):
+        if self._open_tags[tag] > 0:
             while self._open[-1].tag != tag:
                 self._close()
             self._close()
@@ -126,6 +145,7 @@ class PageReader(HTMLParser):
         element.digest.update(data.encode("utf-8", "replace"))
         if not element.aside:
             self._text.append(data)
+            self._own.append(True)
 
     def read(self, page: str) -> list[str]:
         """Text blocks of the page's articles, or of all of it if it marks none."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -33,6 +35,61 @@ def test_copies_of_an_article_are_not_template(spark):
     assert got == {n: f"{t}\nText of {t}" for n in range(12) for t in ["copied" if n < 8 else f"page {n}"]}
 
 
+def test_recurring_words_in_a_sentence_stay(spark):
+    page = (
+        "<body><span>Home</span><article><p>Unique sentence {0}, written by <b>Staff</b> on day {0}.</p>"
+        "<p><i></i>Before {0} <a><div>Read more</div></a>after {0}</p></article></body>"
+    )
+    pages = spark.createDataFrame([(n, "https://a.example.org/", page.format(n)) for n in range(8)], "page_id long, url string, html string")
+    for row in html.main_text(pages).collect():
+        n = row["page_id"]
+        assert row["text"] == f"Unique sentence {n}, written by Staff on day {n}.\nBefore {n}\nafter {n}"
+
+
+def test_a_paragraph_ends_at_the_next_block_however_deep():
+    for depth in (3, 9, 50):
+        assert html.PageReader().read(f"<p class='ad'>Buy{'<i>' * depth}<div>Main text here</div>") == ["Main text here"]
+
+
+def test_random_pages_equal_how_they_were_made(spark):
+    """Each page is made of blocks that are its own, its site's, or of a kind that is never main text."""
+    rng = random.Random(9)
+    site = ["<div><p>All about us</p></div>", "<section><h2>Top <b>stories</b></h2><p>Weather</section>", "<p><a>Terms</a> <a>Imprint</a></p>"]
+    others = ["<nav><a>Menu {0}</a></nav>", "<div class='related'><p>See {0}</p></div>", "<form>Name {0}<input></form>", "<script>x = '<p>{0}';</script>"]
+    rows, expected = [], {}
+    for n in range(60):
+        lines = []
+        for k in range(rng.randint(1, 8)):
+            words = f"text {n} {k}"
+            made = rng.choice(["<p>{0}</p>", "<p>{0}", "<div>{0} by <b>Staff</b></div>", "<ul><li>{0}<li>second {0}</ul>", "<h2><i>{0}</i></h2>", "<div><div><i>{0}</div></div>"])
+            lines.append((made, words))
+        order = [(made.format(words), words, made) for made, words in lines]
+        for part in [*site, *(o.format(n) for o in rng.sample(others, 2))]:
+            order.insert(rng.randint(0, len(order)), (part, None, ""))
+        texts = []
+        for _, words, made in order:
+            if words:
+                texts += [words, f"second {words}"] if "<li>" in made else [f"{words} by Staff" if "Staff" in made else words]
+        rows.append((n, "https://a.example.org/", "<html><body>" + "".join(part for part, *_ in order)))
+        expected[n] = "\n".join(texts)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html.main_text(pages).collect()} == expected
+
+
+def test_unclosed_elements_take_linear_time():
+    def seconds(count: int) -> float:
+        page = "<i>" * count + "<b>x</b>" * count + "</u>" * count
+        start = time.process_time()
+        html.PageReader().read(page)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 12 * max(seconds(10_000), 0.01)
+
+
+def test_an_empty_table_has_no_texts(spark):
+    assert html.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_archive_restores_every_record(spark, scratch_dir):
     rows = [(1, "u1", "same é"), (2, "u2", "same é"), (3, None, None), (4, "u4", ""), (5, "u5", "other"), (5, "u5", "other")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
