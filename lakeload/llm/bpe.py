@@ -40,6 +40,8 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._longest = max(map(len, ranks))
         self._adjacent: dict[tuple[int, int], bool] = {}
+        # Last token of beginnings of pieces met so far.
+        self._known: dict[bytes, int] = {}
         # Tokens that the merge rules can't reach only stand for a whole piece.
         self._reachable: dict[bytes, int] = {}
         # How the first and the last part of each token grow as it is merged,
@@ -137,20 +139,27 @@ class PrefixEncoder:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def _shown(self, data: bytes, end: int, known: dict[int, int]) -> int:
-        """The last token of one prefix, filling only the entries that it needs."""
+    def _shown(self, prefix: bytes) -> int:
+        """The last token of one prefix, finding only those of shorter ones that it needs.
+
+        Many words begin alike, so what is found is kept for other pieces.
+        """
+        end, known = len(prefix), self._known
         for start in range(max(0, end - self._longest), end):
-            token = self._reachable.get(data[start:end])
+            token = self._reachable.get(prefix[start:])
             if token is None:
                 continue
             if start:
-                before = known.get(start) or self._shown(data, start, known)
+                head = prefix[:start]
+                before = known.get(head)
+                if before is None:
+                    before = self._shown(head)
                 follows = self._adjacent.get((before, token))
                 if not (self._may_follow(before, token) if follows is None else follows):
                     continue
-            known[end] = token
+            known[prefix] = token
             return token
-        raise ValueError(f"no token for byte {data[end - 1]}")
+        raise ValueError(f"no token for byte {prefix[-1]}")
 
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
@@ -158,10 +167,13 @@ class PrefixEncoder:
             return [whole]
         if len(piece) > 200:
             return self.from_prefixes(self.prefixes(piece))
-        ids, end, known = [], len(piece), {}
-        while end:
-            ids.append(known.get(end) or self._shown(piece, end, known))
-            end -= len(self.tokens[ids[-1]])
+        if len(self._known) > 1_000_000:
+            self._known.clear()
+        ids, known = [], self._known
+        while piece:
+            token = known.get(piece)
+            ids.append(self._shown(piece) if token is None else token)
+            piece = piece[: -len(self.tokens[ids[-1]])]
         return ids[::-1]
 
 
@@ -208,6 +220,10 @@ class TextEncoder(dict):
         first, *words = text.split(" ")
         return self._packed(first) + b"".join(map(self.__getitem__, words))
 
+    def decoded(self, ids: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
 
 def codec(
     spark: SparkSession, ranks_file: str, pattern: str = SPLIT_PATTERN
@@ -230,18 +246,31 @@ def codec(
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        tokens = _shared(content, pattern).tokens
-        return pa.array(
-            (
-                None if i is None else b"".join(map(tokens.__getitem__, np.frombuffer(i, "<u4").tolist()))
-                for i in _each(ids)
-            ),
-            pa.binary(),
-        )
+        decoded = _shared(content, pattern).decoded
+        return pa.array((None if i is None else decoded(i) for i in _each(ids)), pa.binary())
 
     return encode, decode
 
 
+def round_trip(spark: SparkSession, ranks_file: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
+    """A column function that encodes texts and decodes their ids again, in one step.
+
+    Gives a struct of ``ids`` and ``decoded`` with the values of ``codec``'s two
+    functions.  Those, one on top of the other, would encode every text twice.
+    """
+    with open(ranks_file, "rb") as file:
+        content = spark.sparkContext.broadcast(file.read())
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _shared(content, pattern)
+        ids = [None if t is None else encoder.text(t) for t in _each(texts)]
+        decoded = [None if i is None else encoder.decoded(i) for i in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return both
+
+
 def _each(values: pa.Array):
     return (v.as_py() for v in values)
 

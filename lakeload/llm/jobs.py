@@ -45,11 +45,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
-    encode, decode = bpe.codec(spark, tokenizer("byte_bpe_multi_50k.tiktoken"))
-    encoded = table(spark, folder, "documents").select(
-        "doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids")
-    )
-    return encoded.select("doc_id", "ids", decode("ids").alias("decoded")).select(
+    encoded = bpe.round_trip(spark, tokenizer("byte_bpe_multi_50k.tiktoken"))(F.coalesce("text", F.lit("")))
+    return table(spark, folder, "documents").select("doc_id", encoded.alias("e")).select("doc_id", "e.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

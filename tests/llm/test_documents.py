@@ -157,6 +157,8 @@ def test_bpe_equals_the_library_and_follows_edits(spark, texts, tokenizers):
     encode, decode = bpe.codec(spark, path)
     got = _frame(spark, rows).select("doc_id", encode("text").alias("ids")).withColumn("back", decode("ids")).collect()
     found = {r["doc_id"]: r for r in got}
+    at_once = _frame(spark, rows).select("doc_id", bpe.round_trip(spark, path)("text").alias("e")).select("doc_id", "e.*")
+    assert {r["doc_id"]: (r["ids"], r["decoded"]) for r in at_once.collect()} == {i: (r["ids"], r["back"]) for i, r in found.items()}
     for i, t in rows:
         if t is None:
             assert found[i]["ids"] is None
