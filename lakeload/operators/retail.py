@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.operators.keys import assign_surrogate_keys, ntile_by_position
-from lakeload.operators.sizing import measured_broadcast
+from lakeload.operators.sizing import join_dimension, measured_broadcast
 
 MONEY = "decimal(20,2)"
 
@@ -45,6 +45,26 @@ def daily_revenue(receipts: DataFrame) -> DataFrame:
     )
 
 
+def sales_mart(lines: DataFrame, receipts: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every sale line with what its receipt, shopper and product say about it.
+
+    One row per line.  Columns from a receipt, shopper or product that doesn't
+    exist are NULL.  The walk-in account and the best seller, each a large share
+    of all rows, are not gathered into one task.
+    """
+    heads = join_dimension(
+        receipts.select("receipt_id", "shopper_id", "sold_at"), shoppers.select("shopper_id", "signup_date"), "shopper_id", 32
+    )
+    goods = products.select(
+        "product_id", F.col("name").alias("product_name"), F.lower(F.trim("category")).alias("category")
+    )
+    sold = lines.select("line_id", "receipt_id", "product_id", "quantity", "unit_price", line_amount().alias("amount"))
+    return join_dimension(sold.join(heads, "receipt_id", "left"), goods, "product_id", 400).select(
+        "line_id", "receipt_id", "product_id", "shopper_id", "sold_at", "signup_date", "product_name", "category",
+        "quantity", "unit_price", "amount",
+    )
+
+
 def monthly_revenue_by_category(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
     """Line revenue, units and lines per sale month and product category.
 

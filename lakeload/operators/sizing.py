@@ -29,3 +29,29 @@ def measured_broadcast(
     if rows * row_bytes <= limit_bytes:
         return F.broadcast(fixed), rows
     return fixed, rows
+
+
+# Keys on at least this share of rows are joined apart, so there are at most 200 of them.
+HOT_SHARE = 0.005
+
+
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, key: str, row_bytes: int, limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Left join to a table in which ``key`` is unique, without gathering hot keys.
+
+    A dimension that fits is sent to the tasks that hold the facts.  Beyond that
+    both sides are shuffled, but for facts with a hot key: only the few dimension
+    rows of those keys are sent out, and their facts stay where they are.
+    """
+    side, rows = measured_broadcast(dimension, row_bytes, limit_bytes)
+    if rows * row_bytes <= limit_bytes:
+        return facts.join(side, key, "left")
+    least = max(1, int(facts.count() * HOT_SHARE))
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    hot = [row[0] for row in counts.where(F.col("n") > least).select(key).collect()]
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    # Rows without a key match nothing and needn't meet in one task either.
+    apart = F.col(key).isNull() | is_hot
+    spread = facts.where(apart).join(F.broadcast(side.where(is_hot)), key, "left")
+    return spread.unionByName(facts.where(~apart).join(side, key, "left"))

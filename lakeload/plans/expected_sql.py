@@ -681,3 +681,12 @@ SELECT as_of_date, strftime(sold_at, '%Y-%m') AS sale_month, count(*) AS receipt
        sum(total_amount)::DECIMAL(20,2) AS revenue
 FROM state GROUP BY ALL
 """
+
+BUILD_SALES_MART_SQL = """
+SELECT line_id, l.receipt_id, l.product_id, r.shopper_id, sold_at, signup_date, name AS product_name,
+       lower(trim(category)) AS category, quantity, unit_price, (quantity * unit_price)::DECIMAL(20,2) AS amount
+FROM receipt_lines l
+LEFT JOIN receipts r ON l.receipt_id = r.receipt_id
+LEFT JOIN shoppers s ON r.shopper_id = s.shopper_id
+LEFT JOIN products p ON l.product_id = p.product_id
+"""

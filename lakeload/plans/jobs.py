@@ -581,6 +581,15 @@ def parse_import_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- analytics
 
 
+def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sale lines with their receipt, shopper and product as one registered lake table."""
+    root, db = job_folder(spark, "build_sales_mart", data_dir), database_name("build_sales_mart", data_dir)
+    mart = retail.sales_mart(*(load(spark, data_dir, t) for t in ("receipt_lines", "receipts", "shoppers", "products")))
+    path = lake.write_version(mart, root)
+    catalog.ensure_database(spark, db, f"{root}/_database")
+    return lake.register_table(spark, db, "sales", path)
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale date: receipts, recorded revenue and distinct shoppers."""
     return retail.daily_revenue(load(spark, data_dir, "receipts"))
