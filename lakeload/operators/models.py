@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    IDF,
     HashingTF,
     IndexToString,
     OneHotEncoder,
@@ -24,7 +23,6 @@ from pyspark.ml.feature import (
     StringIndexer,
     StringIndexerModel,
     VectorAssembler,
-    VectorSlicer,
 )
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -37,6 +35,11 @@ from lakeload.operators.sizing import measured_broadcast
 TOKEN_SEPARATORS = r"[^\p{L}\p{N}]+"
 
 
+# Added to each term's count in a category, so that a word not seen there doesn't rule it out.  It is
+# small because it counts once for each of many columns, most of which no category uses.
+SMOOTHING = 1e-4
+
+
 def _product_text(products: DataFrame) -> DataFrame:
     return products.select(
         "product_id",
@@ -45,27 +48,20 @@ def _product_text(products: DataFrame) -> DataFrame:
     )
 
 
-def fit_category_model(labelled: DataFrame, width: int = 1 << 18, min_products: int = 3) -> PipelineModel:
+def fit_category_model(labelled: DataFrame, width: int = 1 << 18) -> PipelineModel:
     """Tokens -> hashed term counts -> multinomial naive Bayes.
 
     Raw counts, not TF-IDF: the telling words are common ones used more
     often in some categories, which inverse document frequency would
     silence.  Terms are hashed to ``width`` columns, so none is cut off and
-    the model's size does not depend on how many there are.  Columns seen in
-    fewer than ``min_products`` products, mostly invented one-off names, can't
-    tell categories apart and are left out.
+    the model's size does not depend on how many there are.
     """
-    tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_SEPARATORS, toLowercase=True)
-    counts = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=width)
-    products = IDF(inputCol="counts", outputCol="unused").fit(counts.transform(tokens.transform(labelled))).docFreq
-    telling = [column for column, n in enumerate(products) if n >= min_products]
     return Pipeline(
         stages=[
-            tokens,
-            counts,
-            VectorSlicer(inputCol="counts", outputCol="features", indices=telling),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_SEPARATORS, toLowercase=True),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=width),
             StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip"),
-            NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial"),
+            NaiveBayes(featuresCol="features", labelCol="y", smoothing=SMOOTHING, modelType="multinomial"),
         ]
     ).fit(labelled)
 
@@ -83,10 +79,14 @@ def predict_product_category(products: DataFrame) -> DataFrame:
     """Predicted category for every product, learned from those with one.
 
     The label is the category trimmed and lower-cased; features come only
-    from name and description.  Predictions are always a trained label.
+    from name and description.  Predictions are always a trained label, and
+    NULL if no product has one.
     """
     rows = _product_text(products)
-    model = fit_category_model(rows.where(F.col("label").isNotNull()))
+    labelled = rows.where(F.col("label").isNotNull())
+    if labelled.isEmpty():
+        return rows.select("product_id", F.lit(None).cast("string").alias("predicted_category"))
+    model = fit_category_model(labelled)
     return _predict(model, rows).select(
         "product_id", "predicted_category"
     )
@@ -128,11 +128,13 @@ def forecast_daily_revenue(receipts: DataFrame, horizon_days: int = 28) -> DataF
     A linear regression on a time trend and one-hot weekday, fitted on the
     daily totals (one row per day, so the fit is small whatever the data).
     Returns the forecast date, the predicted revenue and the model's
-    residual standard error as a spread.
+    residual standard error as a spread; no rows if there are no sales.
     """
     daily = daily_recorded_revenue(receipts)
     bounds = daily.agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi")).first()
     origin, last = bounds["lo"], bounds["hi"]
+    if last is None:
+        return daily.sparkSession.createDataFrame([], "forecast_date date, forecast_revenue double, spread double")
     features = Pipeline(
         stages=[
             OneHotEncoder(inputCol="weekday", outputCol="weekday_vec", dropLast=True),

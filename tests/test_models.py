@@ -81,3 +81,15 @@ def test_planted_anomalies_are_flagged(spark):
     assert got[12] == {"negative_total"}
     assert got[13] == {"total_differs_from_lines"}
     assert not set(got) & set(range(1, 11))
+
+
+def test_small_and_empty_tables(spark):
+    # Made-up products and receipts.
+    columns = "product_id long, name string, description string, category string"
+    two = [(1, "red lamp", None, " Light"), (2, "oak chair", "wood", "seats"), (3, "green lamp", None, None), (4, None, None, None)]
+    got = {r["product_id"]: r["predicted_category"] for r in models.predict_product_category(spark.createDataFrame(two, columns)).collect()}
+    assert got[1] == got[3] == "light" and got[2] == "seats" and got[4] in ("light", "seats")
+    unlabelled = models.predict_product_category(spark.createDataFrame(two[2:], columns)).collect()
+    assert [r["predicted_category"] for r in unlabelled] == [None, None]
+    receipts = spark.createDataFrame([], "receipt_id long, sold_at timestamp_ntz, total_amount decimal(10,2)")
+    assert models.forecast_daily_revenue(receipts).count() == 0
