@@ -29,8 +29,8 @@ from lakeload.llm.bpe import SPLIT_PATTERN, PrefixEncoder
 from lakeload.llm.packing import _byte_letters
 
 # Prefixes and words that each worker remembers.
-KNOWN_PREFIXES = 1_000_000
-KNOWN_WORDS = 400_000
+KNOWN_PREFIXES = 400_000
+KNOWN_WORDS = 250_000
 
 
 def read_definition(definition: bytes) -> tuple[dict[bytes, int], list[str]]:
