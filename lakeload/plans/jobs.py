@@ -31,6 +31,7 @@ from lakeload.operators import (
     landed,
     models,
     reconcile,
+    recommend,
     retail,
     sketches,
     transforms,
@@ -665,6 +666,11 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_product_category(load(spark, data_dir, "products"))
 
 
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products each shopper is most likely to buy for the first time."""
+    return recommend.recommend_products(load(spark, data_dir, "receipts"), load(spark, data_dir, "receipt_lines"))
+
+
 def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded revenue forecast for the four weeks after the last sale day."""
     return models.forecast_daily_revenue(load(spark, data_dir, "receipts"))
