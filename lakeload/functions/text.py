@@ -9,7 +9,7 @@ delimiters from strings; in escaped mode put the escape character before
 each delimiter and escape character; write NULL as its token; join fields.
 
 Reading a line (in this order): split at delimiters not preceded by an
-escaping backslash; turn a raw field equal to the NULL token into NULL;
+escaping backslash; turn a raw field equal to its column's NULL token into NULL;
 remove escaping backslashes; cast leniently to the lake type.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.spec import TextFormat
+from lakeload.spec import TextFormat, null_token
 
 # Characters the import tool deletes from text so a row stays on one line:
 # line feed, carriage return and the SOH control character.
@@ -139,7 +139,10 @@ def field_at(fields, i: int) -> Column:
 
 
 def decode_null(raw, fmt: TextFormat = TextFormat()) -> Column:
-    """NULL when the raw field is exactly a NULL token; empty stays empty."""
+    """NULL when the raw field is exactly a NULL token of either kind of column.
+
+    For fields whose column isn't known; ``decoded_fields`` heeds the kind.
+    """
     raw = _col(raw)
     return F.when(raw.isin(*fmt.null_tokens), F.lit(None).cast("string")).otherwise(raw)
 
@@ -184,16 +187,19 @@ def lenient_value(text, dtype: T.DataType) -> Column:
 
 
 def parses_as(raw, dtype: T.DataType, fmt: TextFormat = TextFormat()) -> Column:
-    """True when a raw field is the NULL token or parses as ``dtype``."""
+    """True when a raw field is its column's NULL token or parses as ``dtype``."""
     raw = _col(raw)
     if isinstance(dtype, T.StringType):
         return F.lit(True)
-    return raw.isin(*fmt.null_tokens) | lenient_value(raw, dtype).isNotNull()
+    return (raw == fmt.null_non_string) | lenient_value(raw, dtype).isNotNull()
 
 
 def decoded_fields(fields, schema: T.StructType, fmt: TextFormat = TextFormat()) -> list[Column]:
     """Field ``i`` of a field array decoded as text, named after column ``i``."""
-    return [decode_field(field_at(fields, i), fmt).alias(f.name) for i, f in enumerate(schema.fields)]
+    return [
+        unescape(F.nullif(field_at(fields, i), F.lit(null_token(f, fmt))), fmt).alias(f.name)
+        for i, f in enumerate(schema.fields)
+    ]
 
 
 def typed_from_text(schema: T.StructType) -> list[Column]:
@@ -208,6 +214,6 @@ def typed_fields(fields, schema: T.StructType, fmt: TextFormat = TextFormat()) -
     becomes NULL without failing or dropping the line.
     """
     return [
-        lenient_value(decode_field(field_at(fields, i), fmt), f.dataType).alias(f.name)
-        for i, f in enumerate(schema.fields)
+        lenient_value(text, f.dataType).alias(f.name)
+        for text, f in zip(decoded_fields(fields, schema, fmt), schema.fields)
     ]

@@ -66,7 +66,7 @@ def classify_lines(
         f = F.col("_f")
         key_i = spec.column_names.index(spec.primary_key) if spec.primary_key else 0
         key_raw = F.get(f, key_i)
-        key_ok = ~key_raw.isin(*fmt.null_tokens) & tx.parse_integer(key_raw).isNotNull()
+        key_ok = (key_raw != fmt.null_non_string) & tx.parse_integer(key_raw).isNotNull()
         values_ok = F.lit(True)
         for i, c in enumerate(spec.columns):
             if i == key_i:

@@ -436,6 +436,15 @@ SELECT CASE WHEN n > 0 THEN 'missing' ELSE 'extra' END AS side, line, CAST(abs(n
 DELIMITED_WRITE_PLAIN_SQL = PLAIN_PRODUCTS
 DELIMITED_WRITE_ESCAPED_SQL = ESCAPED_PRODUCTS
 
+SEPARATE_NULL_TOKENS_SQL = f"""
+SELECT shopper_id, {_clean('last_name')} AS last_name, {_clean('first_name')} AS first_name, {_clean('email')} AS email,
+       strftime(signup_date, '%Y-%m-%d') AS signup_date,
+       concat(shopper_id, ',', coalesce({_escaped('last_name')}, {NULL_TOKEN}), ',',
+              coalesce({_escaped('first_name')}, {NULL_TOKEN}), ',', coalesce({_escaped('email')}, {NULL_TOKEN}), ',',
+              strftime(signup_date, '%Y-%m-%d')) AS line
+FROM shoppers
+"""
+
 SPLIT_ESCAPED_FIELDS_SQL = f"""
 SELECT file_path, line_no, list_transform(f, lambda x: {_dec("x")}) AS fields FROM {_fields(None)}
 """

@@ -40,7 +40,7 @@ from lakeload.operators import (
 from lakeload.plans import migrate
 from lakeload.session import database_name, job_folder
 from lakeload.sources import catalog, delimited, lake, storage
-from lakeload.spec import ESCAPED, PLAIN, TableSpec, specs_from_frame
+from lakeload.spec import ESCAPED, PLAIN, TableSpec, TextFormat, specs_from_frame
 
 SOURCE_TABLES = ("shoppers", "products", "receipts", "receipt_lines")
 LANDED_TABLES = ("shoppers", "products", "receipts")
@@ -166,6 +166,15 @@ def encode_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return text
 
 
+def separate_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land shoppers with NULL as ``\\N`` in text and as an empty field elsewhere; read them back with their lines."""
+    spec = source_specs(spark, data_dir)["shoppers"]
+    fmt = TextFormat(null_string="\\N", null_non_string="")
+    root, db = job_folder(spark, "separate_null_tokens", data_dir), database_name("separate_null_tokens", data_dir)
+    delimited.snapshot_overwrite(load(spark, data_dir, "shoppers").select(spec.column_names), root, fmt)
+    return catalog.external_table(spark, db, "shoppers", spec.lake_schema(), root, fmt, line_column="line")
+
+
 def drop_record_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with line feeds, carriage returns and SOH deleted from text."""
     products = load(spark, data_dir, "products").select(

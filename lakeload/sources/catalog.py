@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from lakeload.functions import text as tx
 from lakeload.sources import delimited
-from lakeload.spec import TextFormat
+from lakeload.spec import TextFormat, null_token
 
 ROOT_PROPERTY = "lakeload.root"
 SCHEMA_PROPERTY = "lakeload.schema"
@@ -41,11 +41,12 @@ def _raw(text: str) -> str:
     return f"r'{text}'"
 
 
-def typed_view_sql(raw_table: str, schema: T.StructType, fmt: TextFormat) -> str:
+def typed_view_sql(raw_table: str, schema: T.StructType, fmt: TextFormat, line_column: str | None = None) -> str:
     """SQL typing the lines of ``raw_table`` by ``schema``.
 
     The same steps as ``lakeload.functions.text.typed_fields``: split at
     unescaped delimiters, NULL token to NULL, unescape, lenient cast.
+    ``line_column`` names a last column for the line that each row comes from.
     """
     split = (
         f"regexp_extract_all(concat({_raw(fmt.delimiter)}, value), "
@@ -57,10 +58,7 @@ def typed_view_sql(raw_table: str, schema: T.StructType, fmt: TextFormat) -> str
         f"ELSE _r{i} END AS _d{i}"
         for i in range(len(schema.fields))
     ]
-    tokens = ", ".join(map(_raw, fmt.null_tokens))
-    raw_fields = [
-        f"CASE WHEN get(_f, {i}) NOT IN ({tokens}) THEN get(_f, {i}) END AS _r{i}" for i in range(len(schema.fields))
-    ]
+    raw_fields = [f"nullif(get(_f, {i}), {_raw(null_token(f, fmt))}) AS _r{i}" for i, f in enumerate(schema.fields)]
     typed = []
     for i, f in enumerate(schema.fields):
         d = f"_d{i}"
@@ -74,10 +72,16 @@ def typed_view_sql(raw_table: str, schema: T.StructType, fmt: TextFormat) -> str
         else:
             expr = f"try_cast({d} AS {t.simpleString().upper()})"
         typed.append(f"{expr} AS {_quote(f.name)}")
+    split = f"{split} AS _f"
+    if line_column:
+        typed.append(f"_line AS {_quote(line_column)}")
+        decoded.append("_line")
+        raw_fields.append("_line")
+        split += ", value AS _line"
     return (
         f"SELECT {', '.join(typed)} FROM "
         f"(SELECT {', '.join(decoded)} FROM (SELECT {', '.join(raw_fields)} FROM "
-        f"(SELECT {split} AS _f FROM {raw_table})))"
+        f"(SELECT {split} FROM {raw_table})))"
     )
 
 
@@ -119,6 +123,7 @@ def external_table(
     fmt: TextFormat = TextFormat(),
     database_location: str | None = None,
     versioned: bool = True,
+    line_column: str | None = None,
 ) -> DataFrame:
     """Register the current snapshot under ``root`` as table ``database.name``.
 
@@ -128,6 +133,7 @@ def external_table(
     new snapshot it moves the table to it and refreshes cached listings.
     With ``versioned=False`` ``root`` is itself the folder of lines, as the
     legacy import tool leaves it; files are read in place, never copied.
+    ``line_column`` names a further column with the line each row comes from.
     Returns the table.
     """
     ensure_database(
@@ -140,7 +146,8 @@ def external_table(
         ROOT_PROPERTY: root.rstrip("/"),
         SCHEMA_PROPERTY: schema.simpleString(),
         FORMAT_PROPERTY: "-".join(
-            str(ord(ch)) for ch in fmt.delimiter + fmt.escape + "".join(fmt.null_tokens)
+            [str(ord(ch)) for ch in fmt.delimiter + fmt.escape + "".join(fmt.null_tokens)]
+            + ["empty"] * ("" in fmt.null_tokens)
         ),
     }
     if spark.catalog.tableExists(f"{database}.{name}{RAW_SUFFIX}"):
@@ -162,7 +169,7 @@ def external_table(
             f"CREATE TABLE {raw} (value STRING) USING text "
             f"LOCATION '{snapshot}' TBLPROPERTIES ({prop_sql})"
         )
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {typed_view_sql(raw, schema, fmt)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {typed_view_sql(raw, schema, fmt, line_column)}")
     return spark.table(view)
 
 

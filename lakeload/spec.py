@@ -25,9 +25,11 @@ class TextFormat:
     writes values as they are, the layout of the legacy import tool; a value
     holding the delimiter then shifts later fields.
 
-    Readers take either NULL token as NULL.  In escaped mode each must hold an
-    escape that no written value has, as ``\\N`` does, so that text is never
-    mistaken for NULL.
+    ``null_string`` stands for NULL in text columns and ``null_non_string`` in
+    all others; each means NULL only in its own kind of column.  In escaped mode
+    a token must hold an escape that no written value has, as ``\\N`` does, so
+    that no value is mistaken for NULL.  The empty field will also do for
+    columns that aren't text, as their values are never empty.
     """
 
     delimiter: str = ","
@@ -45,7 +47,7 @@ class TextFormat:
             raise ValueError("delimiter and escape must be single characters")
         if self.mode == "escaped":
             d, e = re.escape(self.delimiter), re.escape(self.escape)
-            for token in self.null_tokens:
+            for token in {self.null_string, self.null_non_string or self.null_string}:
                 one_field = re.fullmatch(f"([^{d}{e}\r\n]|{e}[^\r\n])*", token)
                 if not one_field or re.fullmatch(f"([^{d}{e}]|{e}[{d}{e}])*", token):
                     raise ValueError(f"NULL token {token!r} can't be told from text in escaped mode")
@@ -56,6 +58,17 @@ class TextFormat:
         return tuple(dict.fromkeys((self.null_string, self.null_non_string)))
 
 
+# Metadata of a schema field that holds dates or numbers as text: it takes the
+# NULL token of columns that aren't text.
+RENDERED = "rendered"
+
+
+def null_token(field: T.StructField, fmt: TextFormat) -> str:
+    """The token that stands for NULL in a column."""
+    is_text = isinstance(field.dataType, T.StringType) and not field.metadata.get(RENDERED)
+    return fmt.null_string if is_text else fmt.null_non_string
+
+
 ESCAPED = TextFormat()
 PLAIN = TextFormat(mode="plain")
 
@@ -183,10 +196,16 @@ class TableSpec:
         raise KeyError(name)
 
     def lake_schema(self) -> T.StructType:
-        """Schema of the registered lake table, in file order."""
-        return T.StructType(
-            [T.StructField(c.name, c.lake_spark_type(), True) for c in self.columns]
-        )
+        """Schema of the registered lake table, in file order.
+
+        Columns that the source doesn't declare as text but the lake does, such
+        as dates, are marked as rendered.
+        """
+        fields = []
+        for c in self.columns:
+            rendered = isinstance(c.lake_spark_type(), T.StringType) and c.source_kind not in ("VARCHAR", "TEXT")
+            fields.append(T.StructField(c.name, c.lake_spark_type(), True, {RENDERED: True} if rendered else None))
+        return T.StructType(fields)
 
     def source_ddl(self) -> str:
         """Column list with the types a faithful copy of the source has."""

@@ -24,7 +24,7 @@ JOBS = [
     "monthly_revenue_by_category", "top_products_by_revenue", "shopper_lifetime_value",
     "basket_size_distribution", "repeat_purchase_rate", "signup_cohort_retention", "rfm_scores",
     "receipt_total_mismatch", "product_pair_cooccurrence", "reconcile_column_checksums",
-    "quarantine_report", "import_throughput", "receipts_as_of", "build_sales_mart",
+    "quarantine_report", "import_throughput", "receipts_as_of", "build_sales_mart", "separate_null_tokens",
 ]
 
 

@@ -13,7 +13,7 @@ from lakeload.operators.changes import apply_changes
 from lakeload.plans import jobs, migrate
 from lakeload.sources import catalog, delimited, storage
 from lakeload.sources.jdbc import JdbcSource
-from lakeload.spec import TextFormat, specs_from_rows
+from lakeload.spec import ColumnSpec, TableSpec, TextFormat, specs_from_rows
 
 
 def column(name: str, lake_type: str, source_type: str | None = None) -> dict:
@@ -79,10 +79,12 @@ def test_imported_batches_are_one_table(spark, scratch_dir):
         assert tuple(found) == (last, last, "a,b")
 
 
-def test_separate_null_tokens_read_back(spark, scratch_dir):
-    fmt = TextFormat(null_string="\\N", null_non_string="\\D")
+@pytest.mark.parametrize("other", ["\\D", ""])
+def test_separate_null_tokens_read_back(spark, scratch_dir, other):
+    fmt = TextFormat(null_string="\\N", null_non_string=other)
     # Made-up rows whose texts look like the tokens.
-    rows = spark.createDataFrame([(1, None), (None, "\\N"), (3, "\\D"), (4, "NULL")], "id int, v string")
+    texts = [(1, None), (None, "\\N"), (3, "\\D"), (4, "NULL"), (5, ""), (None, ""), (None, None)]
+    rows = spark.createDataFrame(texts, "id int, v string")
     root, database = f"{scratch_dir}/t", f"lake_{uuid.uuid4().hex[:8]}"
     written = delimited.snapshot_overwrite(rows, root, fmt)
     expected = sorted(map(tuple, rows.collect()), key=str)
@@ -100,6 +102,27 @@ def test_null_tokens_that_text_could_equal_are_refused(token):
     TextFormat(null_string=token, mode="plain")
 
 
+@pytest.mark.parametrize("token", ["0", "2024-01-01", ","])
+def test_null_tokens_that_other_values_could_equal_are_refused(token):
+    with pytest.raises(ValueError, match="NULL token"):
+        TextFormat(null_non_string=token)
+
+
+def test_dates_kept_as_text_take_the_token_of_dates(spark, scratch_dir):
+    spec = TableSpec("t", (ColumnSpec("day", "DATE", "STRING"), ColumnSpec("note", "VARCHAR(9)", "STRING")))
+    fmt = TextFormat(null_non_string="")
+    # Made-up rows.
+    rows = spark.sql("SELECT * FROM VALUES (DATE '2024-02-29', ''), (NULL, 'a,b'), (NULL, NULL) AS t(day, note)")
+    root, database = f"{scratch_dir}/t", f"lake_{uuid.uuid4().hex[:8]}"
+    delimited.snapshot_overwrite(rows, root, fmt)
+    back = catalog.external_table(spark, database, "t", spec.lake_schema(), root, fmt, line_column="line")
+    assert sorted(map(tuple, back.collect()), key=str) == [
+        ("2024-02-29", "", "2024-02-29,"), (None, "a,b", ",a\\,b"), (None, None, ",\\N")
+    ]
+    with pytest.raises(ValueError, match="another format"):
+        catalog.external_table(spark, database, "t", spec.lake_schema(), root, TextFormat())
+
+
 def test_a_small_feed_leaves_the_snapshot_unshuffled(spark):
     image = "shopper_id long, sold_at timestamp_ntz, total_amount decimal(10,2)"
     snapshot = spark.range(1000).selectExpr("id receipt_id", "1L shopper_id", "timestamp_ntz'2024-01-01' sold_at", "1.00 total_amount")
