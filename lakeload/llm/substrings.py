@@ -109,9 +109,9 @@ class PassageIndex:
 
         Matches grow word by word from the end of each text.  Once a match has
         the length of a passage, its last word is dropped before the next one
-        is added.  Places too close to a text's end get -1.
+        is added.  Places too close to a text's end get 0.
         """
-        found = np.full(len(symbols), -1, np.int64)
+        found = np.zeros(len(symbols), np.int64)
         order = np.argsort(-lengths, kind="stable")
         ends, lengths = ends[order], lengths[order]
         rows = np.zeros(len(ends), np.int64)
@@ -257,12 +257,14 @@ def _searched(window: int):
         symbols = np.zeros(len(words), np.int64)
         symbols[~last] = np.unique(words[~last], return_inverse=True)[1] + 1
         owners = np.repeat(parts.column("first_id").to_numpy(), lengths + 1)
-        found = PassageIndex(symbols, owners, window).earliest(symbols, ends, lengths)
+        whole = np.ones(len(words), bool)
+        whole[(ends[:, None] - np.arange(window)).ravel()] = False
+        found = PassageIndex(symbols, owners, window).earliest(symbols, ends, lengths)[whole]
         passages = lengths - window + 1
         offsets = np.concatenate([[0], np.cumsum(passages)])
-        earliest = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found[found >= 0]))
+        earliest = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found))
         # A part whose passages all start first in its only document removes nothing.
-        removes = parts.column("last_id").to_numpy() > np.minimum.reduceat(found[found >= 0], offsets[:-1])
+        removes = parts.column("last_id").to_numpy() > np.minimum.reduceat(found, offsets[:-1])
         arrays = [parts.column(name).combine_chunks() for name in ("anchor", "content")]
         return pa.RecordBatch.from_arrays(
             [*arrays, earliest], names=["anchor", "content", "earliest"]
@@ -323,8 +325,8 @@ def remove_repeated_passages(
     words left, joined by one space, or by what followed each of them if
     ``keep_spacing``.  Columns that have these names already are replaced.  A
     null text has no words.  Rows with a null id, and copies of a row with
-    the same id, remove nothing from each other.  Ids that are not null must
-    not be negative, and different texts need different ids.
+    the same id, remove nothing from each other.  Different texts need different
+    ids.
     """
     work_root(documents.sparkSession)
     results = ["n_words", "n_removed", "kept_text"]

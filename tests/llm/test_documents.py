@@ -119,6 +119,13 @@ def test_spacing_can_be_kept(spark):
     assert {r["doc_id"]: r["kept_text"] for r in got} == {1: passage, 2: "first\n\nlast  line"}
 
 
+def test_passages_of_documents_with_negative_ids(spark):
+    passage = " ".join(_words(random.Random(7), 20))
+    rows = [(i, f"{passage} {i}", None, None) for i in (-(2**63), -7, -1, 0, 5)]
+    got = substrings.remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["kept_text"] for r in got} == {i: t if i == -(2**63) else str(i) for i, t, *_ in rows}
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centre = rng.normal(size=16)
