@@ -5,8 +5,11 @@ field looks at each stretch of words with digits or an at sign, and scores
 whole candidate spans by their shape, digits and surroundings.  A dynamic
 program over spans of bounded length then picks boundaries and kinds
 together.  It is trained on stretches from a bounded sample of the texts, in
-which the patterns mark the spans.  Its own spans are added where they don't
-overlap one of the patterns.
+which the patterns mark the spans.  Marked card and phone numbers are learned
+once more with separators that the patterns don't take, next to numbers that
+only look like them.  So the model finds ``4111/1111/1111/1111``, which no
+pattern does.  Its own spans are added where they don't overlap one of the
+patterns.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ KINDS = ("email", "ip", "card", "phone")
 # Longest span in atoms, that is runs of letters or digits and single other characters.
 LONGEST = 24
 BUCKETS = 1 << 13
+# Separators that numbers are also written with, though the patterns don't take them.
+SEPARATORS = "/_–·|"
 # How much likelier than no span, as a logarithm, a span must be.
 MARGIN = 4.0
 
@@ -82,8 +87,56 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+Marked = dict[tuple[int, int], int]
+
+
+def marked_spans(text: str) -> Marked:
+    """Kind of each span that the patterns find, without those that overlap an earlier one."""
+    marked, end = {}, 0
+    for kind, start, stop in sorted(pattern_spans(text), key=lambda s: (s[1], s[0])):
+        if start >= end:
+            marked[start, stop], end = kind, stop
+    return marked
+
+
+def _grouped(digits: str, sizes: list[int], separator: str) -> str:
+    ends = np.cumsum([0, *sizes]).tolist()
+    return separator.join(digits[a:b] for a, b in zip(ends, [*ends[1:], None]) if digits[a:b])
+
+
+def rewritten(text: str, marked: Marked, separator: str) -> list[tuple[str, Marked]]:
+    """Copies of a stretch whose card and phone numbers are written with another separator.
+
+    Two more copies of each card number are no personal data: one whose last
+    digit is wrong, and one whose digits are grouped as in a date and time.
+    """
+    copies = []
+    for (start, stop), kind in marked.items():
+        if KINDS[kind] not in ("card", "phone"):
+            continue
+        groups = re.findall("[0-9]+", text[start:stop])
+        digits = "".join(groups)
+        sizes = [len(g) for g in groups] if len(groups) > 1 else [4] * (len(digits) // 4)
+        before, after = text[:start], text[stop:]
+
+        def copy(number: str, found: bool) -> tuple[str, Marked]:
+            moved = start + len(number) - stop
+            others = {(a, b) if b <= start else (a + moved, b + moved): k for (a, b), k in marked.items() if a != start}
+            return before + number + after, others | ({(start, start + len(number)): kind} if found else {})
+
+        copies.append(copy("+" * (KINDS[kind] == "phone") + _grouped(digits, sizes, separator), True))
+        if KINDS[kind] == "card":
+            wrong = digits[:-1] + str((int(digits[-1]) + 1) % 10)
+            copies += [copy(_grouped(wrong, sizes, separator), False), copy(_grouped(digits, [4, 2, 2, 2, 2, 2], separator), False)]
+    return copies
+
+
 class Stretch:
-    """Part of a text with its atoms and the candidate spans over them."""
+    """Part of a text with its atoms and the candidate spans over them.
+
+    A card number has 16 to 19 digits, the last of which checks the others, and
+    a phone number 8 to 15.  No weight makes a span of these kinds from anything else.
+    """
 
     def __init__(self, text: str):
         atoms = [(m.start(), m[0]) for m in _ATOM.finditer(text)]
@@ -91,8 +144,9 @@ class Stretch:
         self.size = len(atoms)
         kinds = ["9" if a[0] in "0123456789" else "a" if a.isascii() and a.isalpha() else a for _, a in atoms]
         lengths = [len(a) if k == "9" else 0 for (_, a), k in zip(atoms, kinds)]
+        digits_of = [a if k == "9" else "" for (_, a), k in zip(atoms, kinds)]
         self.spans: list[tuple[int, int]] = []
-        features = []
+        features, ruled_out = [], []
         for first in range(self.size):
             if kinds[first] not in "9a+(":
                 continue
@@ -109,10 +163,14 @@ class Stretch:
                 facts = [f"s{shape}", f"d{min(digits, 20)}", f"@{at}", f"b{before}", f"e{after}", f"f{kinds[first]}{at}"]
                 if shape == "9.9.9.9":
                     facts.append(f"o{all(int(atoms[n][1][-4:]) < 256 for n in range(first, last + 1, 2))}")
+                valid = False
                 if 16 <= digits <= 19 and "a" not in shape:
-                    facts.append(f"l{passes_luhn(_digits(text[self.starts[first] : self.starts[last + 1]]))}")
-                features.append([zlib.crc32(f.encode()) % BUCKETS for f in facts] + [BUCKETS] * (8 - len(facts)))
-        self.features = np.array(features, np.int64).reshape(-1, 8)
+                    valid = passes_luhn("".join(digits_of[first : last + 1]))
+                    facts += [f"l{valid}", f"g{valid}{[n for n in lengths[first : last + 1] if n]}"]
+                ruled_out.append([False, False, not valid, not 8 <= digits <= 15])
+                features.append([zlib.crc32(f.encode()) % BUCKETS for f in facts] + [BUCKETS] * (9 - len(facts)))
+        self.features = np.array(features, np.int64).reshape(-1, 9)
+        self.ruled_out = np.array(ruled_out, bool).reshape(-1, len(KINDS))
 
 
 class SpanModel:
@@ -125,7 +183,7 @@ class SpanModel:
         ending: list[list[int]] = [[] for _ in range(stretch.size + 1)]
         for number, (_, end) in enumerate(stretch.spans):
             ending[end].append(number)
-        return ending, self.weights[stretch.features].sum(axis=1) - 2.0
+        return ending, np.where(stretch.ruled_out, -np.inf, self.weights[stretch.features].sum(axis=1) - 2.0)
 
     def chances(self, stretch: Stretch) -> np.ndarray:
         """Probability of each candidate span and kind, over all ways to cut the stretch."""
@@ -145,14 +203,18 @@ class SpanModel:
         starts, ends = np.array(stretch.spans).reshape(-1, 2).T
         return np.exp(scores + (forward[starts] + backward[ends] - forward[-1])[:, None])
 
-    def fit(self, texts: list[str], passes: int = 6, rate: float = 0.3) -> SpanModel:
-        """Raise the likelihood of the spans that the patterns mark."""
+    def fit(self, texts: list[str], examples_seen: int = 10_000, rate: float = 0.3) -> SpanModel:
+        """Raise the likelihood of the spans that the patterns mark, as they are and rewritten.
+
+        All examples are gone through at least six times, and until
+        ``examples_seen`` have been looked at.
+        """
+        marked = [(text, marked_spans(text)) for text in texts]
+        for number, (text, spans) in enumerate(marked[:]):
+            marked += rewritten(text, spans, SEPARATORS[number % len(SEPARATORS)])
         examples = []
-        for text in texts:
-            stretch, wanted, end = Stretch(text), {}, 0
-            for kind, start, stop in sorted(pattern_spans(text), key=lambda s: (s[1], s[0])):
-                if start >= end:
-                    wanted[start, stop], end = kind, stop
+        for text, wanted in marked:
+            stretch = Stretch(text)
             truth = np.zeros((len(stretch.spans), len(KINDS)))
             for number, (first, last) in enumerate(stretch.spans):
                 kind = wanted.get((stretch.starts[first], stretch.starts[last]))
@@ -160,9 +222,9 @@ class SpanModel:
                     truth[number, kind] = 1
             if stretch.spans:
                 examples.append((stretch, truth))
-        for turn in range(passes):
+        for turn in range(max(6, examples_seen // max(1, len(examples)))):
             for stretch, truth in examples:
-                step = rate / (1 + turn) * (truth - self.chances(stretch))
+                step = rate / (1 + turn) ** 0.5 * (truth - self.chances(stretch))
                 np.add.at(self.weights, stretch.features, step[:, None, :])
                 self.weights[BUCKETS] = 0
         return self
@@ -217,7 +279,11 @@ def all_spans(text: str | None, model: SpanModel) -> list[tuple[int, int, int, b
 def fit_span_model(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", fit_documents: int = 5000, fit_stretches: int = 1500
 ) -> SpanModel:
-    """Train on stretches of at most ``fit_documents`` documents, chosen by a hash of the id."""
+    """Train on stretches of at most ``fit_documents`` documents, chosen by a hash of the id.
+
+    At most ``fit_stretches`` different ones are used, of up to 200 characters
+    each; longer ones are searched all the same.
+    """
 
     def found(batches):
         for batch in slices(batches, "text"):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -240,6 +241,54 @@ def test_personal_data_patterns_and_masking(spark):
     assert got[3] == "" and got[4] == "chapter 1. nothing 12 here"
 
 
+def _card(rng):
+    """An invented card number whose last digit checks the others."""
+    first = "".join(rng.choices("0123456789", k=15))
+    return next(first + d for d in "0123456789" if pii.passes_luhn(first + d))
+
+
+def test_personal_data_in_forms_that_no_pattern_takes():
+    # Invented numbers throughout.
+    rng = random.Random(12)
+    phones = [f"+{rng.randint(1, 99)} ({rng.randint(100, 999)}) {rng.randint(100, 999)}-{rng.randint(1000, 9999)}" for _ in range(40)]
+    plain = [f"{rng.randint(10**15, 10**16 - 1)}" for _ in range(40)]
+    model = pii.SpanModel().fit([*phones, *(_card(rng) for _ in range(40)), *(p for p in plain if not pii.passes_luhn(p))])
+    found = wrong = 0
+    for _ in range(100):
+        card = _card(rng)
+        sign = rng.choice(pii.SEPARATORS)
+        grouped = sign.join(card[n : n + 4] for n in range(0, 16, 4))
+        phone = sign.join([f"+{rng.randint(1, 99)}", str(rng.randint(100, 999)), str(rng.randint(100, 999)), str(rng.randint(1000, 9999))])
+        text = f"card {grouped}, or call {phone} today"
+        assert not pii.pattern_spans(text)
+        found += [(pii.KINDS[k], text[s:e]) for k, s, e, _ in pii.all_spans(text, model)] == [("card", grouped), ("phone", phone)]
+        invalid = grouped[:-1] + str((int(grouped[-1]) + 5) % 10)
+        clean = f"part {invalid} of 2024/{rng.randint(10, 12)}/17 12:{rng.randint(10, 59)}:07 in 12/{rng.randint(1000, 9999)}, 3.{rng.randint(1000, 9999)}"
+        wrong += bool(pii.all_spans(clean, model))
+    assert found >= 95 and wrong == 0
+
+
+def test_base_spans_equal_the_plain_patterns():
+    def plain(text):
+        def kept(pattern, test=lambda found: True):
+            return [m.span() for m in re.finditer(pattern, text) if test(m[0])]
+
+        def count(found):
+            return sum(c.isdigit() for c in found)
+
+        return [
+            kept(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+            kept(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda f: all(int(p) <= 255 for p in f.split("."))),
+            kept(r"[0-9]([ -]?[0-9])+", lambda f: 16 <= count(f) <= 19 and pii.passes_luhn(re.sub("[ -]", "", f))),
+            kept(r"\+[0-9][ ().0-9-]+[0-9]", lambda f: 8 <= count(f) <= 15),
+        ]
+
+    rng = random.Random(13)
+    for _ in range(20_000):
+        text = "".join(rng.choices(["1", "25", "4111", "0", ".", ".", "-", " ", "@", "a", "+", "(", "é"], k=rng.randint(1, 24)))
+        assert [[(s, e) for k, s, e in pii.pattern_spans(text) if k == kind] for kind in range(4)] == plain(text)
+
+
 def test_addresses_may_have_many_leading_zeros():
     text = "0" * 5000 + ".1.1.1"
     assert (1, 0, len(text)) in pii.pattern_spans(text)
