@@ -13,6 +13,7 @@ snapshot, and one with another root or schema is an error.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Mapping
@@ -98,6 +99,11 @@ def _properties(spark: SparkSession, table: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in rows}
 
 
+def _digest(value: str) -> str:
+    """A property's value as it is kept: Spark hides values with words like "token" when they are read."""
+    return hashlib.sha256(value.encode("utf-8")).hexdigest()
+
+
 def _location(spark: SparkSession, table: str) -> str:
     rows = (
         spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
@@ -153,18 +159,16 @@ def external_table(
     if spark.catalog.tableExists(f"{database}.{name}{RAW_SUFFIX}"):
         have = _properties(spark, raw)
         for key, want in props.items():
-            if have.get(key) != want:
-                raise ValueError(
-                    f"table {database}.{name} exists with another {key.split('.')[-1]}: "
-                    f"{have.get(key)!r} instead of {want!r}"
-                )
+            # Tables registered earlier hold the value itself.
+            if have.get(key) not in (_digest(want), want):
+                raise ValueError(f"table {database}.{name} exists with another {key.split('.')[-1]} than {want!r}")
         if not _same_path(_location(spark, raw), snapshot):
             spark.sql(f"ALTER TABLE {raw} SET LOCATION '{snapshot}'")
         spark.sql(f"REFRESH TABLE {raw}")
     else:
         if spark.catalog.tableExists(f"{database}.{name}"):
             raise ValueError(f"table {database}.{name} exists and is not a landed table")
-        prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
+        prop_sql = ", ".join(f"'{k}'='{_digest(v)}'" for k, v in props.items())
         spark.sql(
             f"CREATE TABLE {raw} (value STRING) USING text "
             f"LOCATION '{snapshot}' TBLPROPERTIES ({prop_sql})"

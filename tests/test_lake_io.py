@@ -65,6 +65,18 @@ def test_registration_conflicts_raise(spark, scratch_dir):
         catalog.external_table(spark, db, "t", other, f"{scratch_dir}/one", ESCAPED)
 
 
+def test_registration_finds_roots_that_spark_hides(spark, scratch_dir):
+    db = f"lake_{uuid.uuid4().hex[:8]}"
+    # A made-up folder name with a word that makes Spark hide a property's value.
+    root = f"{scratch_dir}/password_resets"
+    for _ in range(2):
+        delimited.snapshot_overwrite(spark.range(3).select("id", F.lit("x").alias("name")), root, ESCAPED)
+        assert catalog.external_table(spark, db, "t", SCHEMA, root, ESCAPED).count() == 3
+    delimited.snapshot_overwrite(spark.range(3).select("id", F.lit("x").alias("name")), f"{root}_2", ESCAPED)
+    with pytest.raises(ValueError):
+        catalog.external_table(spark, db, "t", SCHEMA, f"{root}_2", ESCAPED)
+
+
 def test_registered_view_matches_column_reader(spark, scratch_dir):
     # Made-up landed lines covering the reader's odd cases.
     lines = ["1,,1.005", "2,\\N,\\N", "3,a,b,9.99", "4,short", "x,bad,1", "6,a\\,b,2", "", "10,tail\\", "11,\\\\N,3"]
