@@ -13,10 +13,12 @@ r - i < j, which one aggregation counts.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,19 +34,45 @@ def purchases(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     return bought.join(buyers, "receipt_id").select("shopper_id", "product_id").distinct()
 
 
-def taste_groups(bought: DataFrame, popularity: DataFrame, shoppers: int, groups: int, width: int) -> DataFrame:
-    """Shoppers with their group (``taste``), from 0: k-means over what they bought.
+def _all_columns(width: int):
+    """A column function that spreads (column, weight) pairs over an array of ``width`` numbers."""
+
+    @F.arrow_udf("array<double>")
+    def spread(filled: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(filled)), filled.value_lengths())
+        pairs = filled.flatten()
+        numbers = np.zeros((len(filled), width))
+        numbers[rows, pairs.field("column")] = pairs.field("weight")
+        return pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, width, dtype=np.int32), numbers.ravel())
+
+    return spread
+
+
+def shopper_baskets(bought: DataFrame, popularity: DataFrame, shoppers: int, width: int) -> DataFrame:
+    """What each shopper bought as a vector (``basket``).
 
     Products are hashed to ``width`` columns, so that a shopper's features are of
     one size however much they bought.  Products that nearly everyone buys count
     for little.
     """
-    weights = popularity.select("product_id", F.log1p(F.lit(shoppers) / F.col("buyers")).alias("weight"))
-    rows = join_dimension(bought, weights, "product_id", row_bytes=32)
     hashed = HashingTF(inputCol="terms", outputCol="one", numFeatures=width).transform(
-        rows.withColumn("terms", F.array(F.col("product_id").cast("string")))
+        popularity.withColumn("terms", F.array(F.col("product_id").cast("string")))
     )
-    baskets = hashed.groupBy("shopper_id").agg(Summarizer.sum(F.col("one"), F.col("weight")).alias("basket")).checkpoint()
+    weights = hashed.select(
+        "product_id",
+        F.log1p(F.lit(shoppers) / F.col("buyers")).alias("weight"),
+        (F.array_position(vector_to_array("one"), 1.0) - 1).alias("column"),
+    )
+    # Purchases are far smaller than baskets, so a shopper's meet before they become one.
+    rows = join_dimension(bought, weights, "product_id", row_bytes=40).repartition("shopper_id")
+    sums = rows.groupBy("shopper_id", "column").agg(F.sum("weight").alias("weight"))
+    filled = sums.groupBy("shopper_id").agg(F.collect_list(F.struct("column", "weight")).alias("filled"))
+    return filled.select("shopper_id", array_to_vector(_all_columns(width)("filled")).alias("basket"))
+
+
+def taste_groups(bought: DataFrame, popularity: DataFrame, shoppers: int, groups: int, width: int) -> DataFrame:
+    """Shoppers with their group (``taste``), from 0: k-means over what they bought."""
+    baskets = shopper_baskets(bought, popularity, shoppers, width).checkpoint()
     model = Pipeline(
         stages=[
             Normalizer(inputCol="basket", outputCol="features"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -44,6 +46,23 @@ def test_groups_with_their_own_taste(spark):
     assert all(r["product_id"] == r["shopper_id"] // 2 % 20 * 2 + r["shopper_id"] % 2 for r in first)
 
 
+def test_baskets_hold_every_purchase_once(spark):
+    # Made-up sales: shopper s bought products 0 to s, of which four columns share all.
+    bought = spark.createDataFrame([(s, p) for s in range(30) for p in range(s + 1)], "shopper_id long, product_id long")
+    popularity = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    columns = HashingTF(inputCol="terms", outputCol="one", numFeatures=4).transform(
+        spark.createDataFrame([(p, [str(p)]) for p in range(30)], "product_id long, terms array<string>")
+    )
+    column = {r["product_id"]: int(r["one"].indices[0]) for r in columns.collect()}
+    got = recommend.shopper_baskets(bought, popularity, 30, 4).collect()
+    assert len(got) == 30
+    for row in got:
+        want = [0.0] * 4
+        for p in range(row["shopper_id"] + 1):
+            want[column[p]] += math.log1p(30 / (30 - p))
+        assert row["basket"].toArray().tolist() == pytest.approx(want)
+
+
 def test_no_sales(spark):
     found = recommend.recommend_products(spark.createDataFrame([], RECEIPT), spark.createDataFrame([], LINE))
     assert found.columns == ["shopper_id", "rank", "product_id"] and found.count() == 0
