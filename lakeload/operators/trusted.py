@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.unicode import folded
 from lakeload.operators.constraints import domain_violation
+from lakeload.operators.sizing import HOT_SHARE
 from lakeload.session import work_root
 from lakeload.sources import catalog, lake
 from lakeload.spec import ColumnSpec, TableSpec
 
+# Rows that one task joins to their parents, sorts and writes, however large the table is.
+TASK_ROWS = 500_000
+
 
 def parents_first(specs: Mapping[str, TableSpec]) -> Iterator[TableSpec]:
     """The tables in an order in which each comes after those it refers to."""
@@ -78,6 +82,30 @@ def _holders(rows: DataFrame, unique: list[str]) -> DataFrame:
     return rows.select("_at", *unique).limit(0) if accepted is None else accepted
 
 
+def _with_parent(judged: DataFrame, rows: DataFrame, column: ColumnSpec, known: DataFrame) -> DataFrame:
+    """Add ``_has_<column>``: true where the row's parent is among the ``known`` ones, else null.
+
+    Rows are dealt out by their number, as columns of ids take far more memory
+    than their compressed size tells.  ``_spread`` parts the children of a parent
+    with very many, and rows without a parent; these few parents are looked up first.
+    """
+    name, has, total = column.name, f"_has_{column.name}", rows.count()
+    tasks = total // TASK_ROWS + 1
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return judged.join(known.withColumn(has, F.lit(True)), name, "left")
+    # At most 1 / HOT_SHARE keys.
+    hot = rows.where(F.col(name).isNotNull()).groupBy(name).count().where(F.col("count") > total * HOT_SHARE).select(name)
+    keys = [row[0] for row in hot.collect()]
+    found = [row[0] for row in known.where(F.col(name).isin(keys)).distinct().collect()] if keys else []
+    apart = F.col(name).isNull() | (F.col(name).isin(keys) if keys else F.lit(False))
+    children = judged.withColumn("_spread", F.when(apart, F.xxhash64(*rows.columns).bitwiseOR(F.lit(1))).otherwise(F.lit(0)))
+    # Always 0 for a parent, but no constant, which Spark would leave out when it deals out the rows.
+    parents = known.select(name, F.col(name).isNull().cast("long").alias("_spread"), F.lit(True).alias(has))
+    by = [name, "_spread"]
+    joined = children.repartition(tasks, *by).join(parents.repartition(tasks, *by), by, "left").drop("_spread")
+    return joined.withColumn(has, F.when(F.col(name).isin(found), True).otherwise(F.col(has))) if found else joined
+
+
 def settle_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``reason``: why each row is rejected, or null if it is accepted.
 
@@ -90,8 +118,7 @@ def settle_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFram
     judged = rows.select(*spec.column_names, _own_fault(spec).alias("_fault"))
     for c in spec.columns:
         if c.constraint == "foreign":
-            known = parents[c.ref_table].select(F.col(c.ref_column).alias(c.name), F.lit(True).alias(f"_has_{c.name}"))
-            judged = judged.join(known, c.name, "left")
+            judged = _with_parent(judged, rows, c, parents[c.ref_table].select(F.col(c.ref_column).alias(c.name)))
     orphan = _any([
         F.col(c.name).isNotNull() & F.col(f"_has_{c.name}").isNull() for c in spec.columns if c.constraint == "foreign"
     ])

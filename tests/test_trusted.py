@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload.functions.unicode import fold_text
 from lakeload.operators import trusted
@@ -74,8 +76,9 @@ def _inserted(tables, specs, fold):
     return sorted(rejected, key=repr), {name: sorted(k) for name, k in keys.items()}
 
 
-@pytest.mark.parametrize("repeated_keys", [False, True])
-def test_equals_insertion_row_by_row(spark, scratch_dir, repeated_keys):
+@pytest.mark.parametrize("repeated_keys, task_rows", [(False, 500_000), (True, 500_000), (False, 20), (True, 20)])
+def test_equals_insertion_row_by_row(spark, scratch_dir, monkeypatch, repeated_keys, task_rows):
+    monkeypatch.setattr(trusted, "TASK_ROWS", task_rows)
     rng = random.Random(7)
     emails = [None, "", "a", "A", "á", "b", "c ", "c", "d", "e", "toolong", "ß", "ss"] + [f"m{n}" for n in range(40)]
     dates = [None, dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(999, 1, 1)]
@@ -93,7 +96,7 @@ def test_equals_insertion_row_by_row(spark, scratch_dir, repeated_keys):
         rng.shuffle(rows)
     expected, accepted = _inserted(tables, SPECS, fold_text)
     frames = {n: spark.createDataFrame(rows, TYPES[n]).repartition(5) for n, rows in tables.items()}
-    database = f"trusted_{int(repeated_keys)}"
+    database = f"trusted_{int(repeated_keys)}_{task_rows}"
     got = trusted.build_trusted_tables(spark, frames, SPECS, scratch_dir, database)
     assert sorted(map(tuple, got.collect()), key=repr) == expected
     assert {r for *_, r in expected} == {"not_null", "bad_value", "duplicate", "no_parent"}
@@ -102,6 +105,24 @@ def test_equals_insertion_row_by_row(spark, scratch_dir, repeated_keys):
         assert sorted(r[0] for r in table.collect()) == keys and table.schema == frames[name].schema
 
 
+def test_children_of_one_parent_stay_spread(spark, monkeypatch):
+    monkeypatch.setattr(trusted, "TASK_ROWS", 1000)
+    people = spark.createDataFrame([(1,), (2,)], "id long")
+    # Most orders are by person 1, who exists, and many by person 3, who doesn't.
+    person = F.when(F.col("id") % 4 == 0, 3).when(F.col("id") % 100 == 1, 2).otherwise(1).cast("long")
+    orders = spark.range(8000).select(F.col("id").alias("order_id"), person.alias("person_id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if there were too many people to send to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        settled = trusted.settle_rows(orders, SPECS["orders"], {"people": people})
+        rows = settled.select("person_id", "reason", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(rows) == 8000 and all(r["reason"] == ("no_parent" if r["person_id"] == 3 else None) for r in rows)
+    assert max(Counter(r["task"] for r in rows).values()) < 2000
+
+
 def test_tables_without_faults_and_without_rows(spark, scratch_dir):
     frames = {n: spark.createDataFrame([(1,)] if n == "teams" else [], TYPES[n]) for n in TYPES}
     assert trusted.build_trusted_tables(spark, frames, SPECS, scratch_dir, "trusted_clean").count() == 0
