@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -265,6 +266,24 @@ def _strict(value, column):
     return F.when(value.isNotNull() & typed.isNull(), wrong).otherwise(typed).alias(column.name)
 
 
+@contextmanager
+def _same_splits(spark: SparkSession) -> Iterator[None]:
+    """Have every pass split the files alike, also when executors join or leave in between.
+
+    Unless told otherwise, Spark sizes the splits by the number of cores at hand.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, str(cores))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def read_rows(spark: SparkSession, script: str, work_folder: str) -> DataFrame:
     """Every row in the script's INSERT statements, as text with its table and listed columns.
 
@@ -274,10 +293,11 @@ def read_rows(spark: SparkSession, script: str, work_folder: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(script).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value"
     )
-    starts = _start_states(lines.mapInArrow(_split_states, _SPLITS))
     schema = spark.createDataFrame([], _PIECES).schema
     path = storage.new_version_path(work_folder)
-    lines.mapInArrow(_pieces(starts, _arrow(schema)), schema).write.parquet(path)
+    with _same_splits(spark):
+        starts = _start_states(lines.mapInArrow(_split_states, _SPLITS))
+        lines.mapInArrow(_pieces(starts, _arrow(schema)), schema).write.parquet(path)
     pieces = spark.read.schema(schema).parquet(path)
 
     # Follow the open end of each split to the next cut.

@@ -92,6 +92,29 @@ def test_layout_does_not_matter(spark, scratch_dir, seed, files, split_bytes):
     assert sorted(map(tuple, tables["items"].collect())) == ITEMS
 
 
+def test_cores_may_come_while_a_script_is_read(spark, scratch_dir, monkeypatch):
+    rng = random.Random(5)
+    folder = _write(f"{scratch_dir}/script", _script(rng), 3, rng)
+    cores, start_states = "spark.sql.leafNodeDefaultParallelism", sqldump._start_states
+
+    def then_more_cores(states):
+        found = start_states(states)
+        spark.conf.set(cores, "13")
+        return found
+
+    monkeypatch.setattr(sqldump, "_start_states", then_more_cores)
+    opening = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "10")
+    spark.conf.set(cores, "4")
+    try:
+        rows = sqldump.read_rows(spark, folder, f"{scratch_dir}/pieces")
+        assert rows.count() == len(PEOPLE) + len(ITEMS)
+        assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    finally:
+        spark.conf.unset(cores)
+        spark.conf.set("spark.sql.files.openCostInBytes", opening)
+
+
 def test_rows_without_keys_are_numbered_in_order(spark, scratch_dir):
     lines = ["INSERT INTO people (name, joined) VALUES", "('b', '2024-01-02'),", "('a', NULL);", "INSERT INTO people VALUES (7, 'c', NULL);"]
     _write(f"{scratch_dir}/script", lines, 2, random.Random(0))
