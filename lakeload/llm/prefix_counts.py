@@ -28,8 +28,11 @@ from pyspark.sql import types as T
 from lakeload.llm.bpe import SPLIT_PATTERN, PrefixEncoder
 from lakeload.llm.packing import _byte_letters
 
-# Prefixes and words that each worker remembers.
-KNOWN_PREFIXES = 400_000
+# Bytes in a remembered beginning of a piece.
+BEGINNING = 6
+# Steps between contexts, beginnings and words that each worker remembers.
+KNOWN_STEPS = 500_000
+KNOWN_BEGINNINGS = 100_000
 KNOWN_WORDS = 250_000
 
 
@@ -48,57 +51,87 @@ def read_definition(definition: bytes) -> tuple[dict[bytes, int], list[str]]:
     return ranks, specials
 
 
+class _Words(dict):
+    """Counts within each word met so far."""
+
+    def __init__(self, counted: Callable[[str], bytes]):
+        super().__init__()
+        self._counted = counted
+
+    def __missing__(self, word: str) -> bytes:
+        table = self._counted(word)
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        self[word] = table
+        return table
+
+
 class PrefixCounter(PrefixEncoder):
     """Counts the tokens of each prefix of a text."""
 
     def __init__(self, ranks: dict[bytes, int], specials: list[str]):
         super().__init__(ranks)
-        # Last token, and count at each byte, of the prefixes met before.
-        self._last: dict[bytes, int] = {}
-        self._counts: dict[bytes, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        # A context is the longest end of a prefix with which a token starts.  All
+        # tokens that the prefix can end in are ends of it.
+        self._contexts = [b"", *{t[:end] for t in self._reachable for end in range(1, len(t) + 1)}]
+        self._numbers = {context: number for number, context in enumerate(self._contexts)}
+        # What each byte leads to from a context, whose number is kept times 256.
+        self._steps: dict[int, tuple[int, tuple[tuple[int, int], ...]]] = {}
+        # Context, last tokens and counts after the first bytes of pieces.
+        self._beginnings: dict[bytes, tuple[int, list[int], list[int]]] = {}
+        self._words = _Words(self._word)
         self._pieces = regex.compile(SPLIT_PATTERN).findall
         self._spaces = regex.compile(r"\s\s+").finditer
         self._wide_space = regex.compile(r"\s\s").search
         longest_first = sorted(specials, key=len, reverse=True)
         self._specials = regex.compile("|".join(map(regex.escape, longest_first)) or r"(?!)").finditer
 
-    def _in_bytes(self, data: bytes) -> Sequence[int]:
-        """Count at each byte of a piece; the longest beginning met before is looked up."""
-        if len(data) > 64:
-            long: list[int] = []
-            for end, token in enumerate(self.prefixes(data), 1):
-                before = end - len(self.tokens[token])
-                long.append(long[before - 1] + 1 if before else 1)
-            return long
-        if len(self._last) > KNOWN_PREFIXES:
-            self._last.clear()
-            self._counts.clear()
-        at = len(data)
-        while at and data[:at] not in self._counts:
-            at -= 1
-        counts = self._counts[data[:at]] if at else b""
-        for end in range(at + 1, len(data) + 1):
-            prefix = data[:end]
-            self._last[prefix], count = self._ending(prefix, counts)
-            counts = self._counts[prefix] = counts + count.to_bytes()
+    def _step(self, context: int, byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
+        """Context after one more byte, and the tokens that can end there, longest first, with their lengths."""
+        if len(self._steps) > KNOWN_STEPS:
+            self._steps.clear()
+        text = self._contexts[context >> 8] + bytes([byte])
+        while text not in self._numbers:
+            text = text[1:]
+        ends = ((len(text) - start, self._reachable.get(text[start:])) for start in range(len(text)))
+        found = self._numbers[text] << 8, tuple((length, token) for length, token in ends if token is not None)
+        self._steps[context | byte] = found
+        return found
+
+    def _continue(self, data: bytes, context: int, last: list[int], counts: list[int]) -> int:
+        """Add last token and count of each further byte of a piece; the context at its end."""
+        steps, adjacent = self._steps, self._adjacent
+        for end, byte in enumerate(data, len(last)):
+            context, tokens = steps.get(context | byte) or self._step(context, byte)
+            for length, token in tokens:
+                if length > end:
+                    counts.append(1)
+                    break
+                before = last[end - length]
+                follows = adjacent.get((before, token))
+                if self._may_follow(before, token) if follows is None else follows:
+                    counts.append(counts[end - length] + 1)
+                    break
+            else:
+                raise ValueError(f"no token for byte {byte}")
+            last.append(token)
+        return context
+
+    def _in_bytes(self, data: bytes) -> list[int]:
+        """Count at each byte of a piece; many pieces begin alike, so beginnings are looked up."""
+        start = data[:BEGINNING]
+        known = self._beginnings.get(start)
+        if known is None:
+            if len(self._beginnings) > KNOWN_BEGINNINGS:
+                self._beginnings.clear()
+            last, counts = [], []
+            known = self._beginnings[start] = self._continue(start, 0, last, counts), last, counts
+        context, last, counts = known
+        if len(data) > BEGINNING:
+            counts = counts.copy()
+            self._continue(data[BEGINNING:], context, last.copy(), counts)
         return counts
 
-    def _ending(self, prefix: bytes, counts: bytes) -> tuple[int, int]:
-        """Last token and token count of a prefix whose own prefixes are known."""
-        reachable, end = self._reachable, len(prefix)
-        for start in range(max(0, end - self._longest), end):
-            token = reachable.get(prefix[start:])
-            if token is None:
-                continue
-            if not start:
-                return token, 1
-            before = self._last[prefix[:start]]
-            follows = self._adjacent.get((before, token))
-            if self._may_follow(before, token) if follows is None else follows:
-                return token, counts[start - 1] + 1
-        raise ValueError(f"no token for byte {prefix[-1]}")
-
     def _piece(self, piece: str) -> Sequence[int]:
         if piece in ("'re", "'ve", "'ll"):
             return 1, 2, self._in_bytes(piece.encode("utf-8"))[-1]
@@ -122,32 +155,20 @@ class PrefixCounter(PrefixEncoder):
 
     def _word(self, word: str) -> bytes:
         """Counts within a word and the space before it; one that starts with a line end has no space."""
-        table = self._words.get(word)
-        if table is not None:
-            return table
         if word.isalpha():
-            table = array("i", iter(self._piece(" " + word))).tobytes()
-        elif len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalpha():
-            start = array("i", self._word(word[:-1]))
-            table = array("i", [*start, start[-1] + 1]).tobytes()
-        elif "\n" in word[1:]:
-            # Lines end anywhere between words, so such pairs of words are not remembered.
-            line, rest = word[0] + word[1:].split("\n", 1)[0], word[1:].split("\n", 1)[1]
-            start = array("i", self._word(line))
-            return array("i", [*start, *(start[-1] + c for c in array("i", self._word("\n" + rest)))]).tobytes()
-        else:
-            table = self._split(word if word[:1] == "\n" else " " + word).tobytes()
-        if len(self._words) > KNOWN_WORDS:
-            self._words.clear()
-        self._words[word] = table
-        return table
+            return array("i", self._piece(" " + word)).tobytes()
+        if len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalpha():
+            start = self._words[word[:-1]]
+            return start + array("i", [array("i", start[-4:])[0] + 1]).tobytes()
+        return self._split(word if word[:1] == "\n" else " " + word).tobytes()
 
     def _ordinary(self, text: str) -> np.ndarray:
         if self._wide_space(text):
             return self._split(text)
         # A single space always starts a piece, so the words after one count on their own.
-        first, *words = text.split(" ")
-        tables = [*([self._split(first).tobytes()] if first else []), *map(self._word, words)]
+        # So does a single line end, which stays with the word after it.
+        first, *words = text.replace("\n", " \n").split(" ")
+        tables = [*([self._split(first).tobytes()] if first else []), *map(self._words.__getitem__, words)]
         if not tables:
             return np.zeros(0, "<i4")
         within = np.frombuffer(b"".join(tables), "<i4")

@@ -39,6 +39,15 @@ def test_counts_of_all_prefixes_equal_the_library(definition_file, library):
         assert counter.table(text).tolist() == [library(text[:n]) for n in range(1, len(text) + 1)], text
 
 
+def test_counts_do_not_depend_on_what_is_remembered(definition_file, library, monkeypatch):
+    for limit in ("KNOWN_STEPS", "KNOWN_BEGINNINGS", "KNOWN_WORDS"):
+        monkeypatch.setattr(prefix_counts, limit, 2)
+    with open(definition_file, "rb") as file:
+        counter = prefix_counts.PrefixCounter(*prefix_counts.read_definition(file.read()))
+    for text in _texts():
+        assert counter.table(text).tolist() == [library(text[:n]) for n in range(1, len(text) + 1)], text
+
+
 def test_budget_questions_are_answered_from_the_table(spark, definition_file, library):
     texts = [None, *_texts()[:60], "word " * 3000]
     counted = prefix_counts.prefix_counts(spark, definition_file)
