@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakeload.llm.grouped import runs
 from lakeload.llm.words import gram_hashes, mixed, slices, word_hashes
 from lakeload.session import work_root
 
@@ -34,8 +33,8 @@ SHARD_WORDS = 300_000
 PART_WINDOWS = 64
 # Parts with one anchor that fit an index at any length, with a mark after each.
 ANCHOR_PARTS = SHARD_WORDS // (2 * PART_WINDOWS)
-# Distinct parts that a task gathers before it passes them on.
-GATHERED_PARTS = 100_000
+# Parts that a task gathers before it passes on the distinct ones.
+GATHERED_PARTS = 250_000
 # Documents looked at for very common anchors, and how many of those are kept.
 PROBED_DOCUMENTS = 1000
 COMMON_ANCHORS = 100_000
@@ -171,6 +170,14 @@ def _anchored(window: int):
     return anchored
 
 
+def _binary(words: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of each run of 32-bit words, given its first place and length."""
+    ends = np.cumsum(lengths)
+    places = np.arange(ends[-1]) + np.repeat(begin - ends + lengths, lengths)
+    offsets = np.append(0, 4 * ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(words[places])])
+
+
 def _parts(window: int):
     """Cut out the parts of each text whose anchor is shared.
 
@@ -195,21 +202,20 @@ def _parts(window: int):
             starts = np.flatnonzero(_part_starts(first, anchors, owner) | crowded)
             anchors = np.where(crowded, gram_hashes(hashes, window)[first], anchors)
             passages = np.diff(np.append(starts, len(first)))
-            words = (hashes >> np.uint64(32)).astype("<u4").tobytes()
-            begin = first[starts]
-            text_start = np.searchsorted(owner, owner[begin])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id").take(pa.array(owner[begin])),
-                    pa.array(anchors[starts].view(np.int64)),
-                    pa.array(begin - text_start),
-                    pa.array(
-                        [words[4 * b : 4 * (b + n + window - 1)] for b, n in zip(begin.tolist(), passages.tolist())],
-                        pa.binary(),
-                    ),
-                ],
-                names=["id", "anchor", "start", "words"],
-            )
+            words = (hashes >> np.uint64(32)).astype("<u4")
+            for at in range(0, len(starts), GATHERED_PARTS):
+                some = starts[at : at + GATHERED_PARTS]
+                begin = first[some]
+                text_start = np.searchsorted(owner, owner[begin])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("id").take(pa.array(owner[begin])),
+                        pa.array(anchors[some].view(np.int64)),
+                        pa.array(begin - text_start),
+                        _binary(words, begin, passages[at : at + GATHERED_PARTS] + window - 1),
+                    ],
+                    names=["id", "anchor", "start", "words"],
+                )
 
     return cut
 
@@ -218,36 +224,49 @@ def _distinct_parts(window: int):
     """The parts of many texts at once, equal ones as one row with the lowest and highest id."""
     cut = _parts(window)
 
-    def gathered(found: dict) -> pa.RecordBatch:
-        keys, ids = zip(*found.items())
-        anchors, words = zip(*keys)
-        first, last = zip(*ids)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(anchors), pa.array(words, pa.binary()), pa.array(first), pa.array(last)],
-            names=["anchor", "words", "first_id", "last_id"],
-        )
+    def distinct(found: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(found).group_by(["anchor", "words"], use_threads=False)
+        lowest_highest = rows.aggregate([("id", "min"), ("id", "max")])
+        return lowest_highest.rename_columns(["anchor", "words", "first_id", "last_id"]).to_batches()
 
     def gather(batches):
-        found: dict[tuple[int, bytes], tuple[int, int]] = {}
+        found, count = [], 0
         for batch in cut(batches):
-            columns = (batch.column(name).to_pylist() for name in ("anchor", "words", "id"))
-            for anchor, words, doc in zip(*columns):
-                low, high = found.get((anchor, words), (doc, doc))
-                found[anchor, words] = min(low, doc), max(high, doc)
-            if len(found) > GATHERED_PARTS:
-                yield gathered(found)
-                found = {}
+            found.append(batch)
+            count += batch.num_rows
+            if count > GATHERED_PARTS:
+                yield from distinct(found)
+                found, count = [], 0
         if found:
-            yield gathered(found)
+            yield from distinct(found)
 
     return gather
 
 
+def _indexed_words(parts: pa.Table | pa.RecordBatch) -> int:
+    """Words that an index of these parts holds, with a mark after each part."""
+    return (pc.sum(pc.binary_length(parts.column("words"))).as_py() or 0) // 4 + parts.num_rows
+
+
+def _shards(parts: pa.Table) -> list[pa.Table]:
+    """Cut sorted parts between anchors, so that each shard fits an index or has one anchor."""
+    words = np.cumsum(pc.binary_length(parts.column("words")).to_numpy() // 4 + 1)
+    groups = np.flatnonzero(_new_runs(parts.column("anchor").to_numpy()))
+    before = np.where(groups > 0, words[groups - 1], 0)
+    after = np.append(before[1:], words[-1])
+    shards, group = [], 0
+    while group < len(groups):
+        end = max(group + 1, int(np.searchsorted(after, before[group] + SHARD_WORDS, side="right")))
+        rows = groups[end] if end < len(groups) else len(words)
+        shards.append(parts.slice(groups[group], rows - groups[group]))
+        group = end
+    return shards
+
+
 def _searched(window: int):
     """For each distinct part, the earliest document with each of its passages."""
 
-    def results(shard: list[pa.Table]) -> pa.RecordBatch:
-        parts = pa.concat_tables(shard).combine_chunks()
+    def results(parts: pa.Table) -> pa.RecordBatch:
         texts = parts.column("words").to_pylist()
         lengths = np.fromiter(map(len, texts), np.int64, len(texts)) // 4
         ends = np.cumsum(lengths + 1) - 1
@@ -271,16 +290,17 @@ def _searched(window: int):
         ).filter(pa.array(removes))
 
     def search(batches):
-        shard, size = [], 0
-        for group in runs(batches, "anchor"):
-            words = pc.sum(pc.binary_length(group.column("words"))).as_py() // 4 + group.num_rows
-            if shard and size + words > SHARD_WORDS:
-                yield results(shard)
-                shard, size = [], 0
-            shard.append(group)
-            size += words
-        if shard:
-            yield results(shard)
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += _indexed_words(batch)
+            if count > SHARD_WORDS:
+                # The last anchor may go on in the next batch.
+                *shards, rest = _shards(pa.Table.from_batches(held))
+                yield from map(results, shards)
+                held, count = rest.to_batches(), _indexed_words(rest)
+        if count:
+            yield from map(results, _shards(pa.Table.from_batches(held)))
 
     return search
 

@@ -10,10 +10,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from lakeload.llm import bpe, fingerprints, packing, pii, quality, similarity, substrings, vectors
+from lakeload.llm import bpe, fingerprints, packing, pii, quality, similarity, substrings, vectors, words
 from lakeload.llm.grouped import runs
 
 DOCS = "doc_id long, text string, low string, id string"
@@ -113,6 +115,36 @@ def test_texts_around_a_common_sentence_are_dealt_out(spark, monkeypatch, probed
     assert got == dict(enumerate(rows + [""] * 50))
 
 
+def test_words_are_hashed_at_once_as_the_library_does(monkeypatch):
+    rng = random.Random(9)
+    parts = ["".join(rng.choices("abé日\0\x85", k=size)) for size in range(70) for _ in range(3)]
+    made_up = [None, "", " \t", *("".join(p + rng.choice(" \t\n\v\f\r") for p in parts[n : n + 7]) for n in range(0, 210, 7))]
+    split = [(t or "").encode().split() for t in made_up]
+    expected = [xxhash.xxh64_intdigest(w) for text in split for w in text]
+    single, digest = [], xxhash.xxh64_intdigest
+    monkeypatch.setattr(xxhash, "xxh64_intdigest", lambda word: single.append(word) or digest(word))
+    hashes, owner = words.word_hashes(made_up)
+    assert hashes.tolist() == expected and owner.tolist() == [n for n, text in enumerate(split) for _ in text]
+    assert all(len(word) >= 32 for word in single)
+
+
+@pytest.mark.parametrize("rows_at_once", [1, 3, 100])
+def test_anchors_share_an_index_but_are_never_split(monkeypatch, rows_at_once):
+    monkeypatch.setattr(substrings, "SHARD_WORDS", 60)
+    built, index = [], substrings.PassageIndex
+    monkeypatch.setattr(substrings, "PassageIndex", lambda *a: built.append(len(a[0])) or index(*a))
+    # Anchors with one, five and two parts; each part is one passage of 13 words that two documents hold.
+    anchors = [1, 2, 3, 3, 3, 3, 3, 4, 5, 5, 6]
+    texts = [np.arange(13 * n, 13 * n + 13, dtype="<u4").tobytes() for n in range(len(anchors))]
+    ids = list(range(len(anchors)))
+    rows = pa.table(
+        {"anchor": anchors, "content": ids, "words": pa.array(texts, pa.binary()), "first_id": ids, "last_id": [99] * len(ids)}
+    )
+    found = pa.Table.from_batches(substrings._searched(13)(iter(rows.to_batches(rows_at_once))))
+    assert found.to_pydict() == {"anchor": anchors, "content": ids, "earliest": [[n] for n in ids]}
+    assert built == [28, 70, 56]
+
+
 def test_spacing_can_be_kept(spark):
     passage = " ".join(_words(random.Random(2), 20))
     rows = [(1, passage, None, None), (2, f"first\n\n{passage}\nlast  line", None, None)]
