@@ -42,9 +42,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace addresses and numbers of persons by their kind."""
-    spans, mask = pii.personal_data(spark, pii.fit_span_model(docs))
+    mask = pii.personal_data_masked(spark, pii.fit_span_model(docs))
     return (
-        docs.withColumn("text", mask("text", spans("text")))
+        docs.withColumn("text", mask("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
         .select(docs.columns)
     )

@@ -333,6 +333,25 @@ def personal_data(
     return spans, mask
 
 
+def personal_data_masked(spark: SparkSession, model: SpanModel) -> Callable[[Column], Column]:
+    """Column function that finds the spans of a text and masks them in one step.
+
+    It gives what the two functions of ``personal_data`` give one after the
+    other, but the texts pass through one Python process per task, not two.
+    """
+    model = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array) -> pa.Array:
+        def one(text: str | None) -> str | None:
+            spans = all_spans(text, model.value)
+            return masked(text, [{"kind": KINDS[kind], "start": start, "end": end} for kind, start, end, _ in spans])
+
+        return pa.array((one(t.as_py()) for t in texts), pa.string())
+
+    return mask
+
+
 def masked(text: str | None, spans: list[dict]) -> str | None:
     """The text with each span replaced by its kind."""
     if not text or not spans:

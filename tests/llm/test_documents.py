@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeload.llm import bpe, fingerprints, packing, pii, quality, similarity, substrings, vectors, words
 from lakeload.llm.grouped import runs
 
@@ -271,6 +272,18 @@ def test_personal_data_patterns_and_masking(spark):
     got = {r["doc_id"]: r["text"] for r in docs.select("doc_id", mask("text", spans(F.coalesce("text", F.lit("")))).alias("text")).collect()}
     assert got[1] == "é write to <email> or <phone>, host 10.0.0.256 or <ip>, <card>." and got[2] is None
     assert got[3] == "" and got[4] == "chapter 1. nothing 12 here"
+    at_once = docs.select("doc_id", pii.personal_data_masked(spark, model)("text").alias("text"))
+    assert {r["doc_id"]: r["text"] for r in at_once.collect()} == got
+
+
+def test_masking_in_the_pipeline_takes_one_python_step(spark, tmp_path):
+    # Made up for this test; the card number is a published test number.
+    rows = [(n, f"call +1 (017) 555-{7000 + n} or pay 4111 1111 1111 1111", 50) for n in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    masked = corpus_pipeline.mask_personal_data(spark, docs, str(tmp_path))
+    assert {r["text"] for r in masked.collect()} == {"call <phone> or pay <card>"}
+    plan = masked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def _card(rng):
