import_sql_dump: read only a table's own rows when loading it

Symptom: Importing a dump read the cut rows of all tables again for every table, twice each, and took statement heads apart anew each time.
Evidence: 56.1 million rows read for 4.1 million rows imported; the plan had 5 Python evaluations and 19 broadcast joins. The table's name was compared after a join, so no file could be skipped.
Fix: Rows whose statement is known keep out of that join, so the filter on the table reaches the Parquet files. The few pieces at the edges of splits are stored once, and one look at the statements replaces the checks for each table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2180 -> 1868 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 4.56 GB, longest task 41 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10501 -> 9130 s, shuffle 6.87 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 65.66 -> 28.35 GB, longest task 63 -> 69 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2317 -> 1810 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 10.37 -> 4.46 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.operators.keys import assign_surrogate_keys
+from lakeload.session import work_root
 from lakeload.sources import catalog, lake, storage
 from lakeload.spec import TableSpec
 
@@ -295,13 +296,14 @@ def read_rows(spark: SparkSession, script: str, work_folder: str) -> DataFrame:
     )
     schema = spark.createDataFrame([], _PIECES).schema
     path = storage.new_version_path(work_folder)
+    work_root(spark)
     with _same_splits(spark):
         starts = _start_states(lines.mapInArrow(_split_states, _SPLITS))
         lines.mapInArrow(_pieces(starts, _arrow(schema)), schema).write.parquet(path)
     pieces = spark.read.schema(schema).parquet(path)
 
     # Follow the open end of each split to the next cut.
-    edges = pieces.where("number is null")
+    edges = pieces.where("number is null").checkpoint()
     facts = edges.select("split", "ended", "open_starts", "last_table", "last_columns").orderBy("split").collect()
     owner, joined, first_piece = -1, {-1: True}, {}
     for fact in facts:
@@ -329,7 +331,7 @@ def read_rows(spark: SparkSession, script: str, work_folder: str) -> DataFrame:
     starting = [owner for owner, starts_here in joined.items() if starts_here]
     whole = whole.withColumn("starts", F.col("owner").isin(starting)).withColumn(
         "head", F.when(F.col("starts"), insert_into("text"))
-    )
+    ).checkpoint()
     heads = {r["owner"]: (r["table_name"], r["columns"]) for r in whole.where("starts").select("owner", "head.*").drop("row").collect()}
 
     # The statement that each joined piece, and each split after its first cut, is part of.
@@ -351,15 +353,18 @@ def read_rows(spark: SparkSession, script: str, work_folder: str) -> DataFrame:
         rows = [(k, *v) for k, v in of.items()]
         return F.broadcast(spark.createDataFrame(rows, f"{key} int, of_table string, of_columns string"))
 
-    inner = pieces.where("number is not null").join(statements(of_split, "split"), "split", "left").select(
-        "split", "number", F.coalesce("table_name", "of_table").alias("table_name"),
-        F.coalesce("columns", "of_columns").alias("columns"), "text",
+    # Kept apart from the rows below, so that a filter on the table reaches the files and skips other tables' rows.
+    inner = pieces.where("number is not null and table_name is not null").select(
+        "split", "number", "table_name", "columns", "text"
+    )
+    continued = pieces.where("number is not null and table_name is null").join(statements(of_split, "split"), "split").select(
+        "split", "number", F.col("of_table").alias("table_name"), F.col("of_columns").alias("columns"), "text"
     )
     between = whole.where(F.col("owner") != owner).join(statements(of_owner, "owner"), "owner").select(
         F.col("owner").alias("split"), F.lit(_LAST).alias("number"), F.col("of_table").alias("table_name"),
         F.col("of_columns").alias("columns"), F.when(F.col("starts"), F.col("head.row")).otherwise(F.col("text")).alias("text"),
     )
-    return inner.unionAll(between).where("table_name != ''")
+    return inner.unionAll(continued).unionAll(between).where("table_name != ''")
 
 
 def _arrow(schema: T.StructType) -> pa.Schema:
@@ -379,15 +384,16 @@ def import_dump(
     fit its declared type, or rows are added to a table without a spec.
     """
     rows = read_rows(spark, script, f"{lake_root}/_pieces")
-    unknown = rows.where(~F.col("table_name").isin(list(specs))).select("table_name").first()
-    if unknown:
-        raise UnreadableStatement(f"rows for undeclared table {unknown[0]}")
+    listed: dict[str, list[str]] = {}
+    for table, columns in rows.select("table_name", "columns").distinct().collect():
+        listed.setdefault(table, []).append(columns)
+    if unknown := listed.keys() - specs.keys():
+        raise UnreadableStatement(f"rows for undeclared table {min(unknown)}")
     paths = {}
     for name, spec in specs.items():
         own, key = rows.where(F.col("table_name") == name), spec.primary_key
         typed = _parsed_rows(own, spec)
-        listed = F.array_contains(F.split("columns", ","), key) | (F.col("columns") == "")
-        if key and not own.where(~listed).isEmpty():
+        if key and any(columns and key not in columns.split(",") for columns in listed.get(name, [])):
             largest = typed.agg(F.max(key)).first()[0] or 0
             unnumbered = typed.where(F.col(key).isNull()).drop(key)
             numbered = assign_surrogate_keys(unnumbered, key, ["split", "number"], start=largest + 1)

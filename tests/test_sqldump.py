@@ -115,6 +115,17 @@ def test_cores_may_come_while_a_script_is_read(spark, scratch_dir, monkeypatch):
         spark.conf.set("spark.sql.files.openCostInBytes", opening)
 
 
+def test_one_tables_rows_are_looked_up_in_the_files(spark, scratch_dir):
+    rng = random.Random(6)
+    folder = _write(f"{scratch_dir}/script", _script(rng), 4, rng)
+    people = sqldump.read_rows(spark, folder, f"{scratch_dir}/pieces").where("table_name = 'people'")
+    plan = people._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(table_name,people)" in plan
+    # Statements are read once, not again for each table.
+    assert "BatchEvalPython" not in plan
+    assert people.count() == len(PEOPLE)
+
+
 def test_rows_without_keys_are_numbered_in_order(spark, scratch_dir):
     lines = ["INSERT INTO people (name, joined) VALUES", "('b', '2024-01-02'),", "('a', NULL);", "INSERT INTO people VALUES (7, 'c', NULL);"]
     _write(f"{scratch_dir}/script", lines, 2, random.Random(0))
