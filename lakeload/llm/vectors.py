op1_near_duplicate_vectors: take vectors from Arrow columns as arrays

Symptom: Finding near-duplicate vectors took 3303 CPU seconds per GB of embeddings, 2809 of them in Python.
Evidence: Of 57 task seconds in the comparing stage 3 were spent in the JVM. A profile of that step shows the time in turning each vector into a Python list of numbers, 17 times per vector, as it is in about 17 leaves.
Fix: Vectors and their leaves go from Arrow columns to NumPy arrays directly. Whether two vectors met in an earlier leaf is looked up only among those that have a link, no longer for whole leaves.
Effect: at 0.6 GB of input CPU 341 -> 218 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4995 -> 1138 s, shuffle 11.41 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 59 -> 60 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 414 -> 252 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +28,11 @@ LEAF_ROWS = 500
 BLOCK_ROWS = 1000
 
 
-def unit_vectors(vectors: list, dimensions: int) -> np.ndarray:
+def unit_vectors(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Vectors of length one in double precision; short ones are padded with zeros."""
     table = np.zeros((len(vectors), dimensions))
-    for row, vector in enumerate(vectors):
-        table[row, : len(vector)] = vector
+    lengths = pc.list_value_length(vectors).to_numpy()
+    table[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     table /= np.abs(table).max(axis=1, keepdims=True)
     return table / np.linalg.norm(table, axis=1, keepdims=True)
 
@@ -86,7 +87,7 @@ def _indexed(forest, dimensions: int):
         for whole in batches:
             for start in range(0, whole.num_rows, 2000):
                 batch = whole.slice(start, 2000)
-                found = forest.value.leaves(unit_vectors(batch.column("vector").to_pylist(), dimensions))
+                found = forest.value.leaves(unit_vectors(batch.column("vector"), dimensions))
                 leaf = np.repeat([code for code, _ in found], [len(rows) for _, rows in found])
                 row = np.concatenate([rows for _, rows in found])
                 order = np.lexsort((leaf, row))
@@ -109,10 +110,10 @@ def _indexed(forest, dimensions: int):
     return index
 
 
-def _memberships(leaves: list[list[int]], before: int) -> np.ndarray:
+def _memberships(leaves: pa.ChunkedArray, before: int) -> np.ndarray:
     """Which of the leaves numbered below ``before`` each vector is in."""
-    lengths = [len(x) for x in leaves]
-    rows, codes = np.repeat(np.arange(len(leaves)), lengths), np.concatenate(leaves)
+    rows = np.repeat(np.arange(len(leaves)), pc.list_value_length(leaves).to_numpy())
+    codes = pc.list_flatten(leaves).to_numpy()
     earlier = codes < before
     _, column = np.unique(codes[earlier], return_inverse=True)
     table = np.zeros((len(leaves), column.max(initial=-1) + 1), np.float32)
@@ -126,11 +127,16 @@ def _compared(min_cosine: float, dimensions: int):
             first, second = cell_sides(cell.column("side").to_numpy())
             if cell.num_rows < 2 or not len(first) or not len(second):
                 continue
-            vectors = unit_vectors(cell.column("vector").to_pylist(), dimensions)
+            vectors = unit_vectors(cell.column("vector"), dimensions)
             linked = vectors[first] @ vectors[second].T >= min_cosine
-            if linked.any():
-                met = _memberships(cell.column("leaves").to_pylist(), cell.column("leaf")[0].as_py())
-                linked &= met[first] @ met[second].T == 0
+            if first is second:
+                np.fill_diagonal(linked, False)
+            # Only vectors with a link can have met their partner in an earlier leaf.
+            left, right = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            if not len(left):
+                continue
+            met = _memberships(cell.column("leaves"), cell.column("leaf")[0].as_py())
+            linked[np.ix_(left, right)] &= met[first[left]] @ met[second[right]].T == 0
             yield link_report(
                 cell.column("id").to_numpy(), cell.column("copies").to_numpy(), first, second, linked
             )
@@ -178,7 +184,7 @@ def near_duplicate_vectors(
     if total:
         sample = classes.orderBy(F.xxhash64("first_id", F.lit(seed))).select("vector").limit(fit_rows).toArrow()
         forest = Forest(
-            unit_vectors(sample.column("vector").to_pylist(), dimensions), total, trees, min_cosine, seed
+            unit_vectors(sample.column("vector"), dimensions), total, trees, min_cosine, seed
         )
         forest = spark.sparkContext.broadcast(forest)
     else:

@@ -179,6 +179,33 @@ def test_vectors_equal_brute_force(spark):
     assert all(got[1000 + i]["n_links"] == 0 and got[1000 + i]["kept"] for i in range(len(odd)))
 
 
+def test_vectors_that_meet_in_several_leaves_are_linked_once(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 40)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 12))
+    table = np.repeat(centres, 10, axis=0) + 0.03 * rng.normal(size=(400, 12))
+    # Short vectors stand for padded ones; ids may be null or come twice.
+    table[:10, 9:] = 0
+    rows = [(i, [float(x) for x in v[: 9 if i < 10 else 12]]) for i, v in enumerate(table)]
+    odd = [(None, rows[20][1]), rows[30]]
+    got = vectors.near_duplicate_vectors(
+        spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
+    ).collect()
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got}
+    units = table / np.linalg.norm(table, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    links[30:40] += 1
+    assert len(got) == 402 and found.pop(None) == (0, None)
+    assert found == {i: (n, i - i % 10) for i, n in enumerate(links.tolist())}
+
+
+def test_vectors_are_taken_from_columns():
+    column = pa.array([[9.0], [3.0, 4.0], [-2.0], [0.0, 5.0]], pa.list_(pa.float32()))
+    expected = [[0.6, 0.8], [-1, 0], [0, 1]]
+    assert np.allclose(vectors.unit_vectors(column.slice(1), 2), expected)
+    assert np.allclose(vectors.unit_vectors(pa.chunked_array([column.slice(1, 1), column.slice(2)]), 2), expected)
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     folder = os.environ.get("TOKENIZER_DIR")
