import_sql_dump: cut the script in one pass when no split starts within a row

Symptom: Every import read and tokenized the whole script twice, the first time only to learn in what state each split starts.
Evidence: Two stages read all 4.1 million lines; the first spent 21 task seconds and its answer was that every split starts outside of comments and rows. Dump tools end lines between rows, so this is the usual case.
Fix: The script is cut on that assumption, and each split notes whether it held. Only if one ends within a comment or row are the start states worked out and the script cut again, as before; such a script costs one pass more than it did.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2180 -> 1868 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 4.56 GB, longest task 41 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10501 -> 9130 s, shuffle 6.87 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 65.66 -> 28.35 GB, longest task 63 -> 69 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2317 -> 1810 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 10.37 -> 4.46 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,11 +5,13 @@ order of their names.  The rows of ``INSERT ... VALUES`` statements become typed
 tables; comments and other statements are passed over.  A row or statement may
 be spread over lines, files and the splits in which Spark reads them:
 
-1. one pass finds how each split leaves comments and parentheses, which tells
-   in what state the next one starts;
-2. a second pass cuts the script at the commas and semicolons outside of
-   parentheses, so that each piece holds one row, and notes the statement that
-   each row belongs to;
+1. one pass cuts the script at the commas and semicolons outside of parentheses,
+   so that each piece holds one row, and notes the statement that each row belongs
+   to.  It takes each split to start outside of comments and parentheses, as dump
+   tools end no line within a row;
+2. if a split turns out to end within them, another pass finds how each split
+   leaves them, which tells in what state the next one starts, and the script is
+   cut again;
 3. what stands before the first cut of a split is joined to the open end of the
    splits before it, and rows whose statement started in an earlier split get
    its table and columns.
@@ -64,8 +66,8 @@ _LAST = 1 << 62
 
 _SPLITS = "file string, start long, from_text string, from_comment string"
 _PIECES = (
-    "split int, number long, table_name string, columns string, text string, "
-    "ended string, open_text string, open_starts boolean, last_table string, last_columns string"
+    "split long, number long, table_name string, columns string, text string, ended string, "
+    "open_text string, open_starts boolean, last_table string, last_columns string, outside boolean"
 )
 
 
@@ -157,6 +159,7 @@ class _Split:
     starts: bool = False
     statement: tuple[str | None, str | None] = (None, None)
     cuts: int = 0
+    readable: bool = True
 
     def add(self, line: str) -> None:
         for cut, text in self.cutter.tokens(line):
@@ -184,10 +187,16 @@ class _Split:
         first, rest = (self.first, rest) if self.cuts else (rest, None)
         table, columns = self.statement
         return {"split": self.number, "text": first, "ended": self.ended, "open_text": rest,
-                "open_starts": self.starts, "last_table": table, "last_columns": columns}
+                "open_starts": self.starts, "last_table": table, "last_columns": columns,
+                "outside": self.readable and not (self.cutter.in_comment or self.cutter.depth)}
 
 
-def _pieces(starts: dict[tuple[str, int], tuple[int, bool, int]], schema: pa.Schema):
+def _pieces(files: dict[str, int], starts: dict[tuple[str, int], tuple[bool, int]] | None, schema: pa.Schema):
+    """Cut splits that start as ``starts`` says, or else outside of comments and parentheses.
+
+    ``files`` has the place of each file in the script, from which splits are numbered.
+    """
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, split = None, None
         for batch in batches:
@@ -196,9 +205,15 @@ def _pieces(starts: dict[tuple[str, int], tuple[int, bool, int]], schema: pa.Sch
                     if split:
                         yield pa.RecordBatch.from_pylist([*split.rows, split.edges()], schema)
                     # Fails if the files were split otherwise than in the first pass.
-                    number, in_comment, depth = starts[tuple(here)]
-                    key, split = here, _Split(number, _Cutter(in_comment, depth))
-                split.add(line)
+                    in_comment, depth = starts[tuple(here)] if starts else (False, 0)
+                    key, split = here, _Split(files[here[0]] + here[1], _Cutter(in_comment, depth))
+                try:
+                    if split.readable:
+                        split.add(line)
+                except UnreadableStatement:
+                    if starts:
+                        raise
+                    split.readable = False
             if split and split.rows:
                 yield pa.RecordBatch.from_pylist(split.rows, schema)
                 split.rows = []
@@ -208,11 +223,11 @@ def _pieces(starts: dict[tuple[str, int], tuple[int, bool, int]], schema: pa.Sch
     return cut
 
 
-def _start_states(states: DataFrame) -> dict[tuple[str, int], tuple[int, bool, int]]:
-    """Number, comment and depth with which each split starts; one small row for each."""
+def _start_states(states: DataFrame) -> dict[tuple[str, int], tuple[bool, int]]:
+    """Comment and depth with which each split starts; one small row for each."""
     starts, in_comment, depth = {}, False, 0
-    for number, row in enumerate(sorted(states.collect())):
-        starts[row["file"], row["start"]] = number, in_comment, depth
+    for row in sorted(states.collect()):
+        starts[row["file"], row["start"]] = in_comment, depth
         end = row["from_comment"] if in_comment else row["from_text"]
         if end is None:
             raise UnreadableStatement(f"quote without an end in {row['file']} after byte {row['start']}")
@@ -246,7 +261,7 @@ def _values(columns: list[str], listed: str, text: str) -> list[str | None]:
 
 def _parsed_rows(pieces: DataFrame, spec: TableSpec) -> DataFrame:
     columns = spec.column_names
-    schema = pa.schema([("split", pa.int32()), ("number", pa.int64()), *((f"v{i}", pa.string()) for i in range(len(columns)))])
+    schema = pa.schema([("split", pa.int64()), ("number", pa.int64()), *((f"v{i}", pa.string()) for i in range(len(columns)))])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,7 +270,7 @@ def _parsed_rows(pieces: DataFrame, spec: TableSpec) -> DataFrame:
             fields = [pa.array(column, pa.string()) for column in zip(*rows)] or [pa.array([], pa.string())] * len(columns)
             yield pa.RecordBatch.from_arrays([batch.column("split"), batch.column("number"), *fields], schema=schema)
 
-    ddl = "split int, number long, " + ", ".join(f"v{i} string" for i in range(len(columns)))
+    ddl = "split long, number long, " + ", ".join(f"v{i} string" for i in range(len(columns)))
     found = pieces.select("split", "number", "columns", "text").mapInArrow(parse, ddl)
     return found.select("split", "number", *(_strict(F.col(f"v{i}"), c) for i, c in enumerate(spec.columns)))
 
@@ -285,6 +300,16 @@ def _same_splits(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(setting)
 
 
+def _places(spark: SparkSession, script: str) -> dict[str, int]:
+    """How many bytes of the script stand before each file."""
+    files = spark.read.format("binaryFile").load(script).select("_metadata.file_path", "_metadata.file_size")
+    places, place = {}, 0
+    for path, size in sorted(files.collect()):
+        places[path] = place
+        place += size
+    return places
+
+
 def read_rows(spark: SparkSession, script: str, work_folder: str) -> DataFrame:
     """Every row in the script's INSERT statements, as text with its table and listed columns.
 
@@ -295,15 +320,21 @@ def read_rows(spark: SparkSession, script: str, work_folder: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value"
     )
     schema = spark.createDataFrame([], _PIECES).schema
-    path = storage.new_version_path(work_folder)
+    files = _places(spark, script)
     work_root(spark)
-    with _same_splits(spark):
-        starts = _start_states(lines.mapInArrow(_split_states, _SPLITS))
-        lines.mapInArrow(_pieces(starts, _arrow(schema)), schema).write.parquet(path)
-    pieces = spark.read.schema(schema).parquet(path)
+
+    def cut(starts=None) -> tuple[DataFrame, DataFrame]:
+        path = storage.new_version_path(work_folder)
+        lines.mapInArrow(_pieces(files, starts, _arrow(schema)), schema).write.parquet(path)
+        pieces = spark.read.schema(schema).parquet(path)
+        return pieces, pieces.where("number is null").checkpoint()
+
+    pieces, edges = cut()
+    if not edges.where("not outside").isEmpty():
+        with _same_splits(spark):
+            pieces, edges = cut(_start_states(lines.mapInArrow(_split_states, _SPLITS)))
 
     # Follow the open end of each split to the next cut.
-    edges = pieces.where("number is null").checkpoint()
     facts = edges.select("split", "ended", "open_starts", "last_table", "last_columns").orderBy("split").collect()
     owner, joined, first_piece = -1, {-1: True}, {}
     for fact in facts:
@@ -311,12 +342,12 @@ def read_rows(spark: SparkSession, script: str, work_folder: str) -> DataFrame:
         if fact["ended"]:
             owner = fact["split"]
             joined[owner] = fact["open_starts"]
-    owners = spark.createDataFrame(list(first_piece.items()), "split int, owner int")
+    owners = spark.createDataFrame(list(first_piece.items()), "split long, owner long")
     parts = edges.join(F.broadcast(owners), "split").select(
         F.explode(
             F.array(
                 F.struct(F.col("owner").alias("owner"), "split", F.col("text").alias("part")),
-                F.struct(F.col("split").alias("owner"), F.lit(-1).alias("split"), F.col("open_text").alias("part")),
+                F.struct(F.col("split").alias("owner"), F.lit(-1).cast("long").alias("split"), F.col("open_text").alias("part")),
             )
         ).alias("p")
     ).select("p.*").where("part is not null")
@@ -351,7 +382,7 @@ def read_rows(spark: SparkSession, script: str, work_folder: str) -> DataFrame:
 
     def statements(of: dict, key: str) -> DataFrame:
         rows = [(k, *v) for k, v in of.items()]
-        return F.broadcast(spark.createDataFrame(rows, f"{key} int, of_table string, of_columns string"))
+        return F.broadcast(spark.createDataFrame(rows, f"{key} long, of_table string, of_columns string"))
 
     # Kept apart from the rows below, so that a filter on the table reaches the files and skips other tables' rows.
     inner = pieces.where("number is not null and table_name is not null").select(

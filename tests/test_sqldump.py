@@ -115,6 +115,23 @@ def test_cores_may_come_while_a_script_is_read(spark, scratch_dir, monkeypatch):
         spark.conf.set("spark.sql.files.openCostInBytes", opening)
 
 
+@pytest.mark.parametrize("within_row, cuts", [(False, 1), (True, 2)])
+def test_script_is_cut_again_only_if_a_file_ends_within_a_row(spark, scratch_dir, monkeypatch, within_row, cuts):
+    rows = [f"({i}, 'it''s (', '2024-01-01')" for i in range(1, 9)]
+    lines = ["INSERT INTO people VALUES", *(r + "," for r in rows[:-1]), rows[-1] + ";"]
+    if within_row:
+        lines[4:5] = lines[4].split(" ", 1)
+    os.makedirs(f"{scratch_dir}/script")
+    for n, part in enumerate((lines[:5], lines[5:])):
+        with open(f"{scratch_dir}/script/{n}.sql", "w", encoding="utf-8") as file:
+            file.write("\n".join(part) + "\n")
+    calls, pieces = [], sqldump._pieces
+    monkeypatch.setattr(sqldump, "_pieces", lambda *a: calls.append(a) or pieces(*a))
+    people = _imported(spark, scratch_dir, "again")["people"].collect()
+    assert sorted((r["id"], r["name"]) for r in people) == [(i, "it's (") for i in range(1, 9)]
+    assert len(calls) == cuts
+
+
 def test_one_tables_rows_are_looked_up_in_the_files(spark, scratch_dir):
     rng = random.Random(6)
     folder = _write(f"{scratch_dir}/script", _script(rng), 4, rng)
